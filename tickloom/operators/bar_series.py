@@ -1,0 +1,23 @@
+"""The bars of the history and of the prediction store as one time series per symbol."""
+
+from pyspark.sql import Column, DataFrame
+
+from tickloom.operators.cleaning import final_bars, latest_versions, timed_rows
+from tickloom.operators.series import Series
+from tickloom.schemas import BAR_KEY
+
+
+def history_series(history: DataFrame) -> Series:
+    """Each symbol's final, complete bars in time order."""
+    return Series.of(history, ["symbol"], ["ts"], reduce=final_bars)
+
+
+def store_series(store: DataFrame, keep: Column) -> Series:
+    """Each symbol's stored bars in time order: the last version of each, if it passes `keep`."""
+    return Series.of(
+        timed_rows(store),
+        ["symbol"],
+        ["ts"],
+        reduce=lambda rows: latest_versions(rows, BAR_KEY, "pred_id").where(keep),
+        sized_by=store,
+    )
