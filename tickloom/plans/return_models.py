@@ -27,10 +27,10 @@ HUBER_THRESHOLD_BP = 20.0
 _TREE_LABEL_LIMIT_BP = 1_000
 
 
-def train_direction_model(history: DataFrame, model_path: str) -> DataFrame:
+def train_direction_model(spark: SparkSession, history_path: str, model_path: str) -> DataFrame:
     """Fit and save a logistic regression for the probability that the next close is higher."""
     return _train_linear(
-        history,
+        BAR_HISTORY.read(spark, history_path),
         model_path,
         F.expr("double(target > close)"),
         LOGISTIC,
@@ -40,12 +40,15 @@ def train_direction_model(history: DataFrame, model_path: str) -> DataFrame:
 
 
 def train_robust_model(
-    history: DataFrame, model_path: str, threshold_bp: float = HUBER_THRESHOLD_BP
+    spark: SparkSession,
+    history_path: str,
+    model_path: str,
+    threshold_bp: float = HUBER_THRESHOLD_BP,
 ) -> DataFrame:
     """Fit and save a linear model of the next return in which large errors count only linearly."""
     loss = huber(threshold_bp)
     return _train_linear(
-        history,
+        BAR_HISTORY.read(spark, history_path),
         model_path,
         basis_points("target", "close"),
         loss,
@@ -55,7 +58,12 @@ def train_robust_model(
 
 
 def train_forest(
-    history: DataFrame, model_path: str, n_trees: int = 8, max_depth: int = 5, seed: int = 7
+    spark: SparkSession,
+    history_path: str,
+    model_path: str,
+    n_trees: int = 8,
+    max_depth: int = 5,
+    seed: int = 7,
 ) -> DataFrame:
     """Fit and save a random forest of the next return, and predict the test rows with the copy.
 
@@ -63,7 +71,7 @@ def train_forest(
     trees in the same few passes, where boosting would need that many for each tree. Without
     training rows nothing is saved and the prediction is no change.
     """
-    spark = history.sparkSession
+    history = BAR_HISTORY.read(spark, history_path)
     series = in_load_order(tradable_bars(history)).with_previous(previous_close="close")
     last_return = basis_points("close", "coalesce(previous_close, close)")
     examples = materialize(
@@ -127,16 +135,16 @@ def _train_linear(
 
 def train_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights and log losses of one up-or-not classifier for all symbols."""
-    history = BAR_HISTORY.load(spark, data_dir)
-    return train_direction_model(history, scratch_folder(spark, "model")).drop("converged")
+    target = scratch_folder(spark, "model")
+    return train_direction_model(spark, BAR_HISTORY.path(data_dir), target).drop("converged")
 
 
 def train_robust_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights and errors of one outlier-resistant next-return model for all symbols."""
-    history = BAR_HISTORY.load(spark, data_dir)
-    return train_robust_model(history, scratch_folder(spark, "model")).drop("converged")
+    target = scratch_folder(spark, "model")
+    return train_robust_model(spark, BAR_HISTORY.path(data_dir), target).drop("converged")
 
 
 def train_tree_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out bar's next return beside a random forest's prediction, in basis points."""
-    return train_forest(BAR_HISTORY.load(spark, data_dir), scratch_folder(spark, "model"))
+    return train_forest(spark, BAR_HISTORY.path(data_dir), scratch_folder(spark, "model"))

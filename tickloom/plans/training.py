@@ -69,7 +69,8 @@ def train_symbol_models(
 
 
 def tune_symbol_models(
-    history: DataFrame,
+    spark: SparkSession,
+    history_path: str,
     models_path: str,
     exponents: Sequence[int] = PENALTY_EXPONENTS,
     min_rows: int = MIN_TRAIN_ROWS,
@@ -80,7 +81,7 @@ def tune_symbol_models(
     penalties are fitted and judged from the same pass over the history.
     """
     grid = (
-        moments.summarize_subsets(label_and_split(history), "symbol")
+        moments.summarize_subsets(label_and_split(BAR_HISTORY.read(spark, history_path)), "symbol")
         .where(f"train.n >= {min_rows}")
         .withColumn("penalty_exponent", F.explode(F.lit(sorted(set(exponents)))))
     )
@@ -156,7 +157,7 @@ def train_models_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_ridge_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's errors under five ridge penalties, with the best one marked."""
-    return tune_symbol_models(BAR_HISTORY.load(spark, data_dir), scratch_folder(spark, "models"))
+    return tune_symbol_models(spark, BAR_HISTORY.path(data_dir), scratch_folder(spark, "models"))
 
 
 def predict_holdout_bars(spark: SparkSession, data_dir: str) -> DataFrame:
