@@ -88,7 +88,9 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
 def deliver(folder: Path | str, table: Table, rows: Iterable[dict]) -> str:
     """Add one Parquet file of `rows` to a folder, and return the folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), Path(folder) / f"{uuid.uuid4().hex}.parquet")
+    hidden = Path(folder) / f".{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(table, rows), hidden)
+    hidden.rename(hidden.with_name(hidden.name.lstrip(".")))
     return str(folder)
 
 

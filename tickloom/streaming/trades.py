@@ -28,10 +28,20 @@ def is_late(lateness: int) -> Column:
     return F.col("received_at") > add_minutes("ts", lateness)
 
 
-def counted_trades(ticks: DataFrame, lateness: int) -> DataFrame:
-    """Each valid trade of a stream once, unless it is late. Only these move the watermark."""
-    on_time = valid_trades(ticks).where(~is_late(lateness)).drop("received_at")
-    return on_time.withWatermark("ts", f"{lateness} minutes").dropDuplicates(["tick_id", "ts"])
+def counted_trades(ticks: DataFrame, minutes: int, lateness: int) -> DataFrame:
+    """Each valid trade of a stream once, unless it is late, in its `slot` of `minutes`.
+
+    Only these trades move the watermark. The slot takes over from `ts` as their event time, so a
+    trade behind the watermark still counts for as long as its slot is open.
+    """
+    return (
+        valid_trades(ticks)
+        .where(~is_late(lateness))
+        .withWatermark("ts", f"{lateness} minutes")
+        .withColumn("slot", F.window("ts", f"{minutes} minutes"))
+        .selectExpr("slot", "tick_id", "symbol", "unix_micros(ts) AS ts", "price", "size")
+        .dropDuplicates(["tick_id", "slot"])
+    )
 
 
 def start_bar_building(
@@ -46,10 +56,10 @@ def start_bar_building(
     """Append each bar to `<target>/bars` once it is final; late ticks go to `<target>/late`."""
     ticks = source.stream(spark)
     bars = (
-        counted_trades(ticks, lateness)
-        .groupBy("symbol", F.window("ts", f"{minutes} minutes"))
+        counted_trades(ticks, minutes, lateness)
+        .groupBy("symbol", "slot")
         .agg(*trade_aggregates())
-        .selectExpr("symbol", "window.start AS ts", "* EXCEPT (symbol, window)")
+        .selectExpr("symbol", "slot.start AS ts", "* EXCEPT (symbol, slot)")
     )
     late = ticks.where(is_late(lateness))
     return [
@@ -73,9 +83,11 @@ def start_sliding_vwap(
     lateness: int = LATENESS_MINUTES,
 ) -> Job:
     """Keep the volume-weighted average price of overlapping windows current, open ones included."""
+    if minutes % step:
+        raise ValueError(f"a window of {minutes} minutes is no multiple of its step of {step}")
     windows = (
-        counted_trades(source.stream(spark), lateness)
-        .groupBy("symbol", F.window("ts", f"{minutes} minutes", f"{step} minutes"))
+        counted_trades(source.stream(spark), step, lateness)
+        .groupBy("symbol", F.window("slot", f"{minutes} minutes", f"{step} minutes"))
         .agg(
             F.expr("count(*) AS n_ticks"),
             F.expr("sum(size) AS volume"),
