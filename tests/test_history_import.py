@@ -40,13 +40,13 @@ def test_only_new_files_and_complete_rows_are_imported(run_import, tmp_path):
     assert days == ["day=2025-11-03", "day=2025-11-04"]
 
 
-def test_csv_columns_are_found_by_name(run_import):
+def test_csv_columns_are_found_by_name_and_the_ticker_is_optional(run_import):
     bars = run_import(
         "other.csv",
-        "Datetime,Adj Close,Close,High,Low,Open,Volume,Ticker",
-        "2025-11-03 10:00:00+00:00,9,1.5,2,0.5,1,7,A",
+        "Datetime,Adj Close,Close,High,Low,Open,Volume",
+        "2025-11-03 10:00:00+00:00,9,1.5,2,0.5,1,7",
     )
-    assert tuples(bars) == [(None, "A", at(0), 1.0, 2.0, 0.5, 1.5, 7)]
+    assert tuples(bars) == [(None, "ZQX1", at(0), 1.0, 2.0, 0.5, 1.5, 7)]
 
 
 def test_a_key_missing_from_the_first_record_only_drops_that_record(run_import):

@@ -2,13 +2,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import PySparkException
 
 from tests.support import frame, tuples
 from tickloom.schemas import LONG, STRING, schema
 from tickloom.sources.outputs import AppendTable, KeyedTable, SnapshotTable, save_table
 from tickloom.sources.tables import Table
-from tickloom.storage import materialize, scratch_folder
+from tickloom.storage import Location, materialize, scratch_folder, short_lived_scratch
 
 PAIRS = Table("pairs", schema(key=STRING, n=LONG))
 
@@ -20,23 +20,21 @@ def pairs(spark, **numbers):
 def test_a_save_replaces_the_table_without_deleting_anything(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("someone else's file")
     first = save_table(pairs(spark, a=1), str(tmp_path))
-    save_table(pairs(spark, b=2), str(tmp_path), partition_by=["key"])
+    save_table(pairs(spark, b=2), str(tmp_path), partition_by="key")
     assert tuples(PAIRS.read(spark, str(tmp_path))) == [("b", 2)]
     assert tuples(first) == [("a", 1)]
-    assert len(SnapshotTable(spark, str(tmp_path)).superseded()) == 1
+    assert len(SnapshotTable(spark, str(tmp_path), PAIRS.columns).superseded()) == 1
     assert (tmp_path / "notes.txt").exists()
 
 
 def test_an_interrupted_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS.columns, ["key"])
     table.upsert(pairs(spark, a=1), "first")
-
-    def write_and_fail(path):
-        pairs(spark, a=2).write.parquet(path)
-        raise InterruptedError
-
-    with pytest.raises(InterruptedError):
-        table.publish(write_and_fail, "second")
+    fails_at_the_end = spark.range(0, 4, 1, 4).selectExpr(
+        "string(id) AS key", "IF(id < 3, id, raise_error('lost')) AS n"
+    )
+    with pytest.raises(PySparkException, match="lost"):
+        table.upsert(fails_at_the_end, "second")
     assert tuples(table.read()) == tuples(PAIRS.read(spark, str(tmp_path))) == [("a", 1)]
     table.upsert(pairs(spark, a=2), "second")
     assert tuples(table.read()) == [("a", 2)]
@@ -53,7 +51,7 @@ def test_a_batch_is_appended_once(spark, tmp_path):
 def test_upserts_replace_insert_and_remove_by_key(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS.columns, ["key"])
     table.upsert(pairs(spark, a=5, b=5, c=5), "first")
-    table.upsert(pairs(spark, a=1, b=0, d=1), "second", remove=F.col("n") == 0)
+    table.upsert(pairs(spark, a=1, b=0, d=1), "second", remove="n = 0")
     table.upsert(pairs(spark, a=5, b=5, c=5), "first")
     assert tuples(table.read()) == [("a", 1), ("c", 5), ("d", 1)]
 
@@ -67,7 +65,7 @@ def test_a_higher_version_wins_in_any_order(spark, tmp_path):
 
 def test_changes_are_folded_once_they_pile_up(spark, tmp_path):
     table = KeyedTable(
-        spark, str(tmp_path), PAIRS.columns, ["key"], partition_by=["key"], compact_after=2
+        spark, str(tmp_path), PAIRS.columns, ["key"], partition_by="key", compact_after=3
     )
     for n in range(4):
         table.upsert(pairs(spark, a=n, **{f"k{n}": n}), f"batch-{n}")
@@ -83,6 +81,13 @@ def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside(spark):
+    before = scratch_folder(spark, "kept")
+    with short_lived_scratch():
+        inside = scratch_folder(spark, "removed")
+    assert [Location(spark, path).exists() for path in (before, inside)] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -68,27 +68,27 @@ def accumulate(rows: DataFrame, moments: str, keys: Sequence[str], order: str) -
     """Replace the column `moments` by the pooled moments of all rows up to the same `order`."""
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     so_far = f"OVER ({partition} ORDER BY {order})"
-
-    def pooled(value: str) -> str:
-        return f"(sum({moments}.n * ({value})) {so_far} / sum({moments}.n) {so_far})"
-
     # Means are measured from the first group's, so that constant terms stay exactly constant.
     shifts = [f"({moments}.mean[{i}] - _origin[{i}])" for i in range(len(_TERMS))]
-    means = [f"_origin[{i}] + {pooled(shift)}" for i, shift in enumerate(shifts)]
-    covariances = [
-        pooled(f"{moments}.cov[{k}] + {shifts[i]} * {shifts[j]}")
-        + f" - {pooled(shifts[i])} * {pooled(shifts[j])}"
-        for k, (i, j) in enumerate(_PAIRS)
-    ]
-    total = F.expr(
-        f"""struct(
-            sum({moments}.n) {so_far} AS n,
-            array({", ".join(means)}) AS mean,
-            array({", ".join(covariances)}) AS cov
-        )"""
+    squares = [f"({moments}.cov[{k}] + {shifts[i]} * {shifts[j]})" for k, (i, j) in enumerate(_PAIRS)]
+
+    def totals(values: Sequence[str]) -> str:
+        return f"array({', '.join(f'sum({moments}.n * {value}) {so_far}' for value in values)})"
+
+    means = [f"_origin[{i}] + _shifts[{i}] / _n" for i in range(len(_TERMS))]
+    covs = [f"(_squares[{k}] - _shifts[{i}] * _shifts[{j}] / _n) / _n" for k, (i, j) in enumerate(_PAIRS)]
+    pooled = f"struct(_n AS n, array({', '.join(means)}) AS mean, array({', '.join(covs)}) AS cov)"
+    return (
+        rows.selectExpr("*", f"first({moments}.mean, true) {so_far} AS _origin")
+        .selectExpr(
+            "*",
+            f"sum({moments}.n) {so_far} AS _n",
+            f"{totals(shifts)} AS _shifts",
+            f"{totals(squares)} AS _squares",
+        )
+        .withColumn(moments, F.expr(f"IF(_n > 0, {pooled}, NULL)"))
+        .select(rows.columns)
     )
-    origin = F.expr(f"first({moments}.mean, true) {so_far}")
-    return rows.withColumn("_origin", origin).withColumn(moments, total).drop("_origin")
 
 
 def fit(rows: DataFrame, moments: str, penalty: str | None = None) -> DataFrame:

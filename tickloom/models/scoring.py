@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.cleaning import latest_versions
 from tickloom.operators.skew import Transform, lookup
 from tickloom.schemas import BAR_VALUES, COEFFICIENTS
-from tickloom.sources.outputs import SnapshotTable, save_table
+from tickloom.sources.outputs import next_version, save_table
 from tickloom.sources.tables import SAVED_MODELS
 from tickloom.storage import materialize
 
@@ -32,7 +32,7 @@ def score_by_symbol(bars: DataFrame, models: DataFrame) -> DataFrame:
 
 def save_models(models: DataFrame, path: str) -> DataFrame:
     """Replace the models at `path`, stamped with an id and the time, and return them as loaded."""
-    model_id = SnapshotTable(models.sparkSession, path).next_number()
+    model_id = next_version(models.sparkSession, path)
     stamped = models.selectExpr("*", f"{model_id}L AS model_id", "current_timestamp() AS saved_at")
     return save_table(stamped, path).select(models.columns)
 

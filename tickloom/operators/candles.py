@@ -2,22 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTES_PER_DAY, floor_time, utc_date
-from tickloom.operators.cleaning import distinct_trades, drop_incomplete, latest_versions
+from tickloom.operators.cleaning import drop_incomplete, latest_versions, valid_trades
 from tickloom.operators.skew import within_keys
 
 
-def trade_aggregates() -> list[Column]:
+def trade_aggregates(order: str = "struct(ts, tick_id)") -> list[Column]:
     """The candle of a group of trades. Trades at the same instant are ordered by `tick_id`."""
-    order = F.struct("ts", "tick_id")
     return [
-        F.min_by("price", order).alias("open"),
+        F.min_by("price", F.expr(order)).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
+        F.max_by("price", F.expr(order)).alias("close"),
         F.sum("size").alias("volume"),
         F.count("*").alias("n_ticks"),
     ]
@@ -37,12 +36,21 @@ def bar_aggregates() -> list[Column]:
 
 def build_bars(ticks: DataFrame, minutes: int = 1) -> DataFrame:
     """One bar per symbol and interval with a valid trade; `ts` is the interval's start."""
+    keys = ["start", "symbol"]
 
-    def aggregate(part: DataFrame) -> DataFrame:
-        return distinct_trades(part).groupBy("start", "symbol").agg(*trade_aggregates())
+    def in_one_sort(trades: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(keys).orderBy("ts", "tick_id")
+        placed = trades.withColumns(
+            {"place": F.row_number().over(in_order), "previous": F.lag("tick_id").over(in_order)}
+        )
+        once = placed.where("previous IS DISTINCT FROM tick_id")
+        return once.groupBy(keys).agg(*trade_aggregates("place"))
+
+    def in_partial_aggregates(trades: DataFrame) -> DataFrame:
+        return trades.distinct().groupBy(keys).agg(*trade_aggregates())
 
-    bucketed = ticks.withColumn("start", floor_time("ts", minutes))
-    bars = within_keys(bucketed, ["start", "symbol"], aggregate)
+    bucketed = valid_trades(ticks).drop("received_at").withColumn("start", floor_time("ts", minutes))
+    bars = within_keys(bucketed, keys, in_one_sort, if_hot=in_partial_aggregates)
     return bars.selectExpr("symbol", "start AS ts", "* EXCEPT (symbol, start)")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite_or_null, is_finite, is_positive
 from tickloom.functions.times import parse_wire_time
-from tickloom.schemas import BAR_KEY, BAR_VALUES
+from tickloom.schemas import BAR_KEY, BAR_KEY_BY_TIME, BAR_VALUES
 
 
 def drop_incomplete(bars: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def latest_versions(rows: DataFrame, key: Sequence[str], *newest_by: str) -> Dat
 
 def stored_bars(store: DataFrame) -> DataFrame:
     """Each bar of the prediction store once, as it was stored last."""
-    return latest_versions(timed_rows(store), BAR_KEY, "pred_id")
+    return latest_versions(timed_rows(store), BAR_KEY_BY_TIME, "pred_id")
 
 
 def final_bars(history: DataFrame) -> DataFrame:
@@ -56,8 +56,3 @@ def final_bars(history: DataFrame) -> DataFrame:
 def valid_trades(ticks: DataFrame) -> DataFrame:
     """Keep the ticks with a finite positive price and a positive size."""
     return ticks.where(is_positive("price")).where("size > 0")
-
-
-def distinct_trades(ticks: DataFrame) -> DataFrame:
-    """Each valid trade once. Rows with the same `tick_id` are copies of each other."""
-    return valid_trades(ticks).drop("received_at").distinct()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite, narrow_price, narrow_volume
 from tickloom.functions.times import format_wire_time, parse_wire_time
+from tickloom.operators.skew import use_all_cores
 from tickloom.schemas import BAR_VALUES, PRICES, STRING, VALUE_FIELDS, schema
 from tickloom.session import default_symbol
 
@@ -33,9 +34,12 @@ def encode_bars(bars: DataFrame, msg_id: str, sent_at: str, *also_keep: str) ->
 
 def read_back(messages: DataFrame) -> DataFrame:
     """Show messages of our own making as text, beside their fields at full precision."""
-    text = messages.withColumn("payload", F.col("payload").cast("string"))
-    fields = F.inline(F.array(F.from_json("payload", WIRE_RECORD)))
-    return text.select("*", fields).withColumnRenamed("timestamp", "ts_text")
+    return (
+        messages.withColumn("payload", F.col("payload").cast("string"))
+        .withColumn("ts_text", F.split("payload", '"', limit=5)[3])
+        .withColumn("_values", F.from_json("payload", schema(**VALUE_FIELDS)))
+        .select(*messages.columns, "ts_text", "_values.*")
+    )
 
 
 def with_default_symbol(messages: DataFrame) -> DataFrame:
@@ -52,11 +56,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("payload").cast("string")
     fields = F.when(F.col("_plain"), _split_fields()).otherwise(_parsed_fields())
-    # The parser hands bare NaN and Infinity over in quotes.
-    prices = [
-        narrow_price(f"""try_cast(btrim(_fields.{name}, '"') AS DOUBLE)""").alias(name)
-        for name in PRICES
-    ]
+    prices = [narrow_price(f"try_cast(_fields.{name} AS DOUBLE)").alias(name) for name in PRICES]
     decoded = F.struct(
         F.expr("_fields IS NOT NULL AS is_object"),
         F.expr("_fields.timestamp AS ts_text"),
@@ -65,10 +65,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         narrow_volume("_fields.volume").alias("volume"),
     )
     return (
-        with_default_symbol(messages)
+        with_default_symbol(use_all_cores(messages, "msg_id"))
         .withColumn("_plain", text.rlike(_PRODUCER_LAYOUT))
         .withColumn("_seal", F.when(~F.col("_plain") & F.is_valid_utf8(text), F.md5("payload")))
         .withColumn("_parsed", F.when(F.col("_seal").isNotNull(), _parse_sealed(text)))
+        .withColumn("_parts", F.when(F.col("_plain"), F.split(text, ",")))
         .withColumn("_fields", fields)
         # Filters are not pushed through a generator, so each payload is decoded only once.
         .select(*messages.columns, F.inline(F.array(decoded)))
@@ -95,13 +96,10 @@ def usable_bars(messages: DataFrame, *also_keep: str) -> DataFrame:
 
 def _split_fields() -> Column:
     """The field texts of a payload in the producer's own layout, which needs no JSON parser."""
-    body = "rtrim('}', CAST(payload AS STRING))"
-    time = f"""substring_index(substring_index({body}, '"', 4), '"', -1) AS timestamp"""
-    values = [
-        f"substring_index(substring_index({body}, ',', {place}), ':', -1) AS {name}"
-        for place, name in enumerate(BAR_VALUES, start=2)
-    ]
-    return F.expr(f"struct({time}, {', '.join(values)})")
+    time = """substring_index(substring_index(_parts[0], '"', -2), '"', 1) AS timestamp"""
+    prices = [f"substring_index(_parts[{i}], ':', -1) AS {name}" for i, name in enumerate(PRICES, 1)]
+    volume = "substring_index(substring_index(_parts[5], ':', -1), '}', 1) AS volume"
+    return F.expr(f"struct({time}, {', '.join(prices)}, {volume})")
 
 
 def _parse_sealed(text: Column) -> Column:
@@ -125,7 +123,8 @@ def _parse_sealed(text: Column) -> Column:
 
 def _parsed_fields() -> Column:
     """The field texts found by `_parse_sealed`, or null unless the payload was one object."""
-    values = ", ".join(f"get(_parsed.items, 1).{name} AS {name}" for name in BAR_VALUES)
+    # The parser hands bare NaN and Infinity over in quotes.
+    values = ", ".join(f"""btrim(get(_parsed.items, 1).{v}, '"') AS {v}""" for v in BAR_VALUES)
     return F.expr(
         f"""CASE WHEN _parsed.corrupt IS NULL
                   AND size(_parsed.items) = 3

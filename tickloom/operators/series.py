@@ -63,7 +63,6 @@ class Series:
     order: tuple[str, ...]
     whole: DataFrame
     sliced: DataFrame | None = None
-    shortest_slice: int = 1
 
     @classmethod
     def of(
@@ -88,9 +87,7 @@ class Series:
         ranged = reduce(rows.where(hot.condition)).repartitionByRange(hot.pieces, *keys, *order)
         # Range bounds come from a sample, so they have to be fixed before the slices are reused.
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        shortest = sliced.groupBy(_SLICE).count().agg(F.min("count")).first()[0]
-        whole = reduce(rows.where(~hot.condition).repartition(*keys))
-        return cls(keys, order, whole, sliced, shortest or 1)
+        return cls(keys, order, reduce(rows.where(~hot.condition).repartition(*keys)), sliced)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -156,13 +153,16 @@ class Series:
         return replace(self, whole=whole, sliced=sliced)
 
     def _window(self, *also_by: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *also_by).orderBy(*self.order)
+        return Window.partitionBy(*also_by, *self.keys).orderBy(*self.order)
+
+    def _shortest_slice(self) -> int:
+        return self.sliced.groupBy(_SLICE).count().agg(F.min("count")).first()[0] or 1
 
     def _lend_edges(self, count: int, step: int) -> DataFrame:
         """Copy `count` rows at one end of each slice to the later (+1) or earlier (-1) slices."""
         inwards = map(F.desc if step > 0 else F.asc, self.order)
         depth = F.row_number().over(Window.partitionBy(_SLICE, *self.keys).orderBy(*inwards))
-        reach = math.ceil(count / self.shortest_slice)
+        reach = 1 if count == 1 else math.ceil(count / self._shortest_slice())
         borrowers = f"sequence({_SLICE} + {step}, {_SLICE} + {step * reach})"
         return (
             self.sliced.withColumn("_depth", depth)

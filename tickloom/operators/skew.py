@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.session import broadcast_limit, hot_key_rows, shuffle_partitions
-from tickloom.storage import estimated_bytes, materialize, scanned_bytes
+from tickloom.storage import estimated_bytes, is_plain_scan, materialize, scanned_bytes
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _BUCKETS_PER_TASK = 16
 _PIECES_PER_TASK = 4
 _STORED_BYTES_PER_ROW = 16
+_SMALLEST_SPLIT = 4 * 2**20
+_WORTH_SPREADING = 256 * 2**10
 
 
 @dataclass(frozen=True)
@@ -48,20 +50,33 @@ class HotKeys:
         return cls(bucket.isin(list(hot)), pieces)
 
 
+def use_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
+    """Spread `rows` ahead of costly per-row work, if their scan is too small to use every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not _WORTH_SPREADING < scanned_bytes(rows) < cores * _SMALLEST_SPLIT / 2:
+        return rows
+    return rows.repartition(cores, row_id)
+
+
 def within_keys(
-    rows: DataFrame, keys: Sequence[str], steps: Transform, sized_by: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    steps: Transform,
+    *,
+    if_hot: Transform | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Run several grouping `steps`, all keyed by at least `keys`, on one shared shuffle.
 
-    Hot keys stay out of that shuffle and go through the steps on their own, where each step
-    aggregates before it shuffles. They are looked for in `sized_by` if given, which saves
-    recomputing `rows` just to count them.
+    Hot keys stay out of that shuffle. They go through `if_hot`, or else through the same steps,
+    each of which then aggregates before it shuffles. They are looked for in `sized_by` if given,
+    which saves recomputing `rows` just to count them.
     """
     hot = HotKeys.find(rows if sized_by is None else sized_by, keys)
     if not hot:
         return steps(rows.repartition(*keys))
     ordinary = steps(rows.where(~hot.condition).repartition(*keys))
-    return ordinary.unionByName(steps(rows.where(hot.condition)))
+    return ordinary.unionByName((if_hot or steps)(rows.where(hot.condition)))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -75,11 +90,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     The table is broadcast if it is within the session's broadcast limit. Where the estimate says
     otherwise, it is computed and measured; if it really is too large, the join is salted instead.
     """
-    if not fits_broadcast(table):
+    if not fits_broadcast(table) and not is_plain_scan(table):
         table = materialize(table)
-        if not fits_broadcast(table):
-            return salted_join(rows, table, keys, how)
-    return rows.join(F.broadcast(table), list(keys), how)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
 
 
 def salted_join(

@@ -17,7 +17,7 @@ from tickloom.operators.cleaning import (
 )
 from tickloom.operators.messages import with_default_symbol
 from tickloom.operators.series import Running, Series
-from tickloom.schemas import BAR_KEY, BAR_VALUES, PRICES
+from tickloom.schemas import BAR_KEY, BAR_KEY_BY_TIME, BAR_VALUES, PRICES
 from tickloom.sources.tables import BAR_HISTORY, BAR_MESSAGES, PREDICTIONS, SAVED_MODELS
 
 
@@ -102,9 +102,9 @@ def reconcile(store: DataFrame, history: DataFrame) -> DataFrame:
         return null_non_finite(bars).select(*BAR_KEY, values.alias(side))
 
     live = comparable(stored_bars(store), "live")
-    vendor = comparable(latest_versions(history, BAR_KEY, "bar_id"), "vendor")
+    vendor = comparable(latest_versions(history, BAR_KEY_BY_TIME, "bar_id"), "vendor")
     return (
-        live.join(vendor, list(BAR_KEY), "full")
+        live.join(vendor, list(BAR_KEY_BY_TIME), "full")
         .withColumn("paired", F.expr("live IS NOT NULL AND vendor IS NOT NULL"))
         .groupBy("symbol", utc_date("ts").alias("day"))
         .agg(

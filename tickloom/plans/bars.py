@@ -52,27 +52,25 @@ def select_period(
 
 def unpack_polls(polls: DataFrame) -> DataFrame:
     """Every complete bar that any poll held, in its latest version, with how it was seen."""
-    elements = polls.selectExpr(
-        "poll_id",
-        "symbol",
-        "polled_at",
-        "size(bars) - 1 AS last_place",
-        "posexplode(bars) AS (place, bar)",
-    ).selectExpr("* EXCEPT (bar)", "bar.*")
-    once_per_poll = (
-        drop_incomplete(elements.where("ts IS NOT NULL"))
-        .groupBy("ts", "symbol", "poll_id", "polled_at")
-        .agg(
+
+    def aggregate(elements: DataFrame) -> DataFrame:
+        once_per_poll = elements.groupBy("symbol", "ts", "poll_id", "polled_at").agg(
             *[F.expr(f"max_by({name}, place) AS {name}") for name in BAR_VALUES],
             F.expr("bool_or(place = last_place) AS was_last"),
         )
-    )
-    return once_per_poll.groupBy("symbol", "ts").agg(
-        *[F.expr(f"max_by({name}, poll_id) AS {name}") for name in BAR_VALUES],
-        F.expr("count(*) AS n_polls"),
-        F.expr("min(polled_at) AS first_seen"),
-        F.expr("bool_or(was_last) AS was_last"),
-    )
+        return once_per_poll.groupBy("symbol", "ts").agg(
+            *[F.expr(f"max_by({name}, poll_id) AS {name}") for name in BAR_VALUES],
+            F.expr("count(*) AS n_polls"),
+            F.expr("min(polled_at) AS first_seen"),
+            F.expr("bool_or(was_last) AS was_last"),
+        )
+
+    unpacked = polls.selectExpr(
+        "* EXCEPT (bars)", "size(bars) - 1 AS last_place", "posexplode(bars) AS (place, bar)"
+    ).selectExpr("* EXCEPT (bar)", "bar.*")
+    complete = drop_incomplete(unpacked).where("ts IS NOT NULL")
+    sizes = polls.select("symbol", F.explode("bars.ts"))
+    return within_keys(complete, ["symbol"], aggregate, sized_by=sizes)
 
 
 def fill_gaps(history: DataFrame) -> DataFrame:
@@ -114,7 +112,7 @@ def load_history_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_bars_from_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars and revisions in the vendor's answers, including those never published."""
-    return within_keys(VENDOR_POLLS.load(spark, data_dir), ["symbol"], unpack_polls)
+    return unpack_polls(VENDOR_POLLS.load(spark, data_dir))
 
 
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import direction, is_finite
 from tickloom.functions.times import utc_date
 from tickloom.operators.cleaning import null_non_finite, timed_rows
-from tickloom.operators.skew import HotKeys, lookup, salted_join
+from tickloom.operators.skew import lookup, within_keys
 from tickloom.operators.temporal import look_back_in_blocks, preceding_minutes
 from tickloom.schemas import BAR_KEY, PRICES
 from tickloom.sources.tables import PREDICTIONS
@@ -62,25 +62,32 @@ def with_recent_range(store: DataFrame, minutes: int = 15) -> DataFrame:
             ),
         }
 
-    rows = null_non_finite(timed_rows(store)).selectExpr(
-        "*", "1L AS n_rows", "bigint(volume IS NOT NULL) AS n_volumes"
-    )
-    in_one_window = recent(preceding_minutes(minutes, "symbol"))
-    kept = ["pred_id", *BAR_KEY, "close"]
-    hot = HotKeys.find(store, ["symbol"])
-    ordinary = rows.where(~hot.condition) if hot else rows
-    compared = ordinary.withColumns(in_one_window).select(*kept, *in_one_window)
-    if hot:
-        crowded = rows.where(hot.condition)
-        instants = crowded.groupBy(*BAR_KEY).agg(
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(recent(preceding_minutes(minutes, "symbol")))
+
+    def per_instant(rows: DataFrame) -> DataFrame:
+        summed = ("n_rows", "volume", "n_volumes")
+        instants = rows.groupBy(*BAR_KEY).agg(
             F.max("high").alias("high"),
             F.min("low").alias("low"),
-            *[F.sum(name).alias(name) for name in ("n_rows", "volume", "n_volumes")],
+            *[F.sum(name).alias(name) for name in summed],
         )
-        ranges = look_back_in_blocks(instants, minutes, recent).select(*BAR_KEY, *in_one_window)
-        compared = compared.unionByName(salted_join(crowded.select(kept), ranges, BAR_KEY))
-    is_breakout = F.expr("coalesce(close > recent_high, false)")
-    return compared.withColumn("is_breakout", is_breakout).drop("close")
+        ranges = look_back_in_blocks(instants, minutes, recent).drop("high", "low", *summed)
+        return lookup(rows, ranges, BAR_KEY)
+
+    counted = null_non_finite(timed_rows(store)).selectExpr(
+        "*", "1L AS n_rows", "bigint(volume IS NOT NULL) AS n_volumes"
+    )
+    compared = within_keys(counted, ["symbol"], in_one_window, if_hot=per_instant, sized_by=store)
+    return compared.selectExpr(
+        "pred_id",
+        *BAR_KEY,
+        "n_recent",
+        "recent_high",
+        "recent_low",
+        "recent_mean_volume",
+        "coalesce(close > recent_high, false) AS is_breakout",
+    )
 
 
 def to_long_form(store: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import elapsed, floor_time, utc_date
-from tickloom.operators.cleaning import distinct_trades, timed_rows
+from tickloom.operators.cleaning import timed_rows, valid_trades
 from tickloom.operators.messages import usable_bars
 from tickloom.operators.skew import within_keys
 from tickloom.sources.outputs import save_table
@@ -22,7 +22,7 @@ def price_quantiles(ticks: DataFrame) -> DataFrame:
 
     def aggregate(part: DataFrame) -> DataFrame:
         quantiles = F.percentile_approx("price", [0.05, 0.5, 0.95], _QUANTILE_ACCURACY)
-        days = distinct_trades(part).groupBy("symbol", "day")
+        days = valid_trades(part).distinct().groupBy("symbol", "day")
         return days.agg(F.count("*").alias("n_ticks"), quantiles.alias("q"))
 
     dated = ticks.select("symbol", utc_date("ts").alias("day"), "tick_id", "price", "size")

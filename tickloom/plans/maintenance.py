@@ -29,7 +29,7 @@ def migrate_store(spark: SparkSession, store_path: str, target_path: str) -> Dat
     typed = null_non_finite(series.numbered().rows()).select(
         "pred_id", "symbol", "ts", utc_date("ts").alias("day"), "position", *_STORED_VALUES
     )
-    return save_table(typed, target_path, partition_by=["day"])
+    return save_table(typed, target_path, partition_by="day")
 
 
 def collapse_versions(rows: DataFrame) -> DataFrame:

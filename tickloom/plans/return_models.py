@@ -16,7 +16,7 @@ from tickloom.models.dataset import (
     split_series,
     tradable_bars,
 )
-from tickloom.sources.outputs import SnapshotTable, save_table
+from tickloom.sources.outputs import save_table, save_version
 from tickloom.sources.tables import BAR_HISTORY
 from tickloom.storage import materialize, scratch_folder
 
@@ -98,7 +98,7 @@ def train_forest(
             featureSubsetStrategy="all",
             seed=seed,
         ).fit(train.withColumn("label", F.expr(f"greatest(-{limit}, least(actual_bp, {limit}))")))
-        saved = SnapshotTable(spark, model_path).publish(forest.save)
+        saved = save_version(spark, model_path, forest.save)
         predicted = RandomForestRegressionModel.load(saved).transform(test)
     return predicted.select("bar_id", "symbol", "ts", "actual_bp", "predicted_bp")
 

@@ -12,6 +12,8 @@ STRING = T.StringType()
 TIMESTAMP = T.TimestampType()
 
 BAR_KEY = ("symbol", "ts")
+# Feeds arrive roughly in time order, so sorting them by this form of the key is cheaper.
+BAR_KEY_BY_TIME = ("ts", "symbol")
 PRICES = ("open", "high", "low", "close")
 BAR_VALUES = (*PRICES, "volume")
 WEIGHTS = tuple(f"w_{name}" for name in BAR_VALUES)
@@ -25,3 +27,8 @@ COEFFICIENT_FIELDS = dict.fromkeys(COEFFICIENTS, DOUBLE)
 def schema(**fields: T.DataType) -> T.StructType:
     """A struct of nullable fields, in the order given."""
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+
+
+def extended(base: T.StructType, **fields: T.DataType) -> T.StructType:
+    """`base` followed by more fields."""
+    return T.StructType([*base, *schema(**fields)])

@@ -1,6 +1,7 @@
 """A recommended Spark session, and the settings that the library reads from any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +9,7 @@ DEFAULT_SYMBOL = "spark.tickloom.defaultSymbol"
 HOT_KEY_ROWS = "spark.tickloom.hotKeyRows"
 BATCH_BYTES = "spark.tickloom.batchBytes"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, these carry statistics, so time filters skip row groups.
@@ -49,7 +51,23 @@ def batch_bytes(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share the work after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Shuffle into one partition per core for a while, unless the session sets a number itself.
+
+    Stateful streams cannot merge small partitions, so Spark's default of 200 rarely suits them.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

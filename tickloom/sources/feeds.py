@@ -21,12 +21,12 @@ _MAX_TOPIC_PARTITIONS = 2**16
 class Folder:
     """Parquet files of one kind of table that arrive in a folder, or a single such file.
 
-    A backlog is read in micro-batches of bounded size. `options` go to the stream reader.
+    A backlog is read oldest file first, in micro-batches of bounded size, unless `at_once` is set.
     """
 
     path: str
     table: Table = BAR_MESSAGES
-    options: Mapping[str, str] = field(default_factory=dict)
+    at_once: bool = False
 
     @classmethod
     def recorded(cls, table: Table, data_dir: str) -> "Folder":
@@ -49,15 +49,15 @@ class Folder:
             parent, name = posixpath.split(path)
             path = posixpath.join(parent, "{" + name + "}")
         reader = spark.readStream.schema(self.table.columns).option("recursiveFileLookup", True)
-        if "maxFilesPerTrigger" not in self.options:
+        if not self.at_once:
             reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
-        return reader.options(**self.options).parquet(path)
+        return reader.parquet(path)
 
     def stream_new(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """A stream of the rows whose ids follow those present when `checkpoint` was first used."""
         row_id = self.table.columns.names[0]
         start = SnapshotTable(spark, f"{checkpoint}/start", schema(last_id=LONG))
-        if start.current_path() is None:
+        if start.read().isEmpty():
             start.replace(self.read(spark).select(F.max(row_id).alias("last_id")))
         last_id = start.read().first().last_id
         rows = self.stream(spark)

@@ -1,4 +1,4 @@
-"""Parquet outputs that can be replaced, appended to and upserted safely.
+"""Parquet outputs that can be appended to, replaced and upserted safely.
 
 A write goes to a hidden folder and is renamed into place once it is complete, so readers never see
 half of one and a crash leaves the table as it was. Like streaming checkpoints, this needs a file
@@ -8,7 +8,9 @@ deletes data: `superseded` lists the folders that a retention job may expire.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,106 +18,83 @@ from pyspark.sql.types import StructType
 
 from tickloom.operators.cleaning import latest_versions
 from tickloom.operators.skew import fits_broadcast
-from tickloom.schemas import BOOLEAN, LONG, schema
+from tickloom.schemas import BOOLEAN, LONG, extended
 from tickloom.storage import Location, empty_frame
 
 
-class _NumberedFolders:
-    """A table whose writes are subfolders named `<prefix>=<number>_<batch>`."""
+class _Write(NamedTuple):
+    """A subfolder named `<prefix>=<number>_<batch>`."""
 
-    prefix = "commit"
+    prefix: str
+    number: int
+    batch: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.prefix}={self.number:010d}_{self.batch}"
+
+
+class _Output:
+    """A folder with one subfolder per completed write."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: StructType | None = None,
-        partition_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, columns: StructType, partition_by: str | None = None
     ):
         self.spark = spark
         self.root = Location(spark, path)
         self.columns = columns
-        self.partition_by = list(partition_by)
-
-    def has_batch(self, batch: str) -> bool:
-        return any(_batch_of(name) == batch for name in self._names())
-
-    def next_number(self) -> int:
-        """The number that the next write will get, counted from 1."""
-        names = self._names()
-        return _number_of(names[-1]) + 1 if names else 1
-
-    def publish(self, write: Callable[[str], None], batch: str = "") -> str:
-        """Let `write` fill a hidden folder, make it the newest one and return its path."""
-        pending = self.root / f"_pending-{uuid.uuid4().hex}"
-        target = self.root / f"{self.prefix}={self.next_number():010d}_{batch}"
-        write(pending.path)
-        pending.rename(target)
-        return target.path
-
-    def _write(self, rows: DataFrame, batch: str) -> str:
-        return self.publish(rows.write.partitionBy(*self.partition_by).parquet, batch)
-
-    def _write_once(self, rows: DataFrame, batch: str) -> None:
-        if batch and self.has_batch(batch):
-            # A stateful stream saves its state only if its replayed batch is read to the end.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self._write(rows, batch)
-
-    def _names(self) -> list[str]:
-        return self.root.children(f"{self.prefix}={'[0-9]' * 10}_*")
-
-    def _paths(self, names: Sequence[str]) -> list[str]:
-        return [f"{self.root.path}/{name}" for name in names]
+        self.partition_by = partition_by
 
+    def _write(self, rows: DataFrame, name: str) -> str:
+        return _publish(
+            self.root, name, lambda path: rows.write.parquet(path, partitionBy=self.partition_by)
+        )
 
-class SnapshotTable(_NumberedFolders):
-    """A table, or a saved model, that every write replaces as a whole."""
+    def _read(self, path: str | None) -> DataFrame:
+        if path is None:
+            return empty_frame(self.spark, self.columns)
+        return self.spark.read.schema(self.columns).parquet(path).selectExpr(*self.columns.names)
 
-    prefix = "version"
 
-    def replace(self, rows: DataFrame, batch: str = "") -> None:
-        self._write_once(rows, batch)
+class AppendTable(_Output):
+    """A table that only grows. Any Parquet reader or file stream can read its folder."""
 
-    def current_path(self) -> str | None:
-        """The plain folder that holds the newest version, if there is one."""
-        paths = self._paths(self._names())
-        return paths[-1] if paths else None
+    def append(self, rows: DataFrame, batch: str) -> None:
+        if (self.root / f"batch={batch}").exists():
+            _discard(rows)
+        else:
+            self._write(rows.selectExpr(*self.columns.names), f"batch={batch}")
 
     def read(self) -> DataFrame:
-        path = self.current_path()
-        if path is None:
-            return empty_frame(self.spark, self.columns)
-        return self.spark.read.schema(self.columns).parquet(path).select(self.columns.names)
+        return self._read(self.root.path if self.root.exists() else None)
 
-    def superseded(self) -> list[str]:
-        return self._paths(self._names()[:-1])
 
+class SnapshotTable(_Output):
+    """A table that every write replaces as a whole."""
 
-class AppendTable(_NumberedFolders):
-    """A table that only grows. Any Parquet reader or file stream can read its folder."""
-
-    def append(self, rows: DataFrame, batch: str) -> None:
-        self._write_once(rows.select(self.columns.names), batch)
+    def replace(self, rows: DataFrame, batch: str = "") -> None:
+        if batch and batch in {version.batch for version in _list_writes(self.root, "version")}:
+            _discard(rows)
+        else:
+            self._write(rows, _next_write(self.root, "version", batch).name)
 
     def read(self) -> DataFrame:
-        if not self.root.exists():
-            return empty_frame(self.spark, self.columns)
-        reader = self.spark.read.schema(self.columns)
-        return reader.parquet(self.root.path).select(self.columns.names)
+        return self._read(_newest_version(self.root))
+
+    def superseded(self) -> list[str]:
+        return [f"{self.root.path}/{old.name}" for old in _list_writes(self.root, "version")[:-1]]
 
 
-class KeyedTable(_NumberedFolders):
+class KeyedTable(_Output):
     """A table with one row per key, where an upsert costs as much as its changes.
 
     Changes are appended, and reading keeps each key's newest: the one with the highest `version`
-    column if the table has one, and among equals the one written last. Once many changes have
-    piled up and outweigh the rest of the table, they are folded into one folder.
+    column if the table has one, and among equals the one written last. After every
+    `compact_after` writes, the changes are folded into one folder if they outweigh the rest of the
+    table. A `partition_by` column must follow from the key.
     """
 
     _COMPACTED = "compacted"
-    _BOOKKEEPING = schema(_commit=LONG, _removed=BOOLEAN)
 
     def __init__(
         self,
@@ -125,7 +104,7 @@ class KeyedTable(_NumberedFolders):
         key: Sequence[str],
         *,
         version: str | None = None,
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
         compact_after: int = 30,
     ):
         super().__init__(spark, path, columns, partition_by)
@@ -133,69 +112,127 @@ class KeyedTable(_NumberedFolders):
         self.newest_by = [version, "_commit"] if version else ["_commit"]
         self.compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, batch: str, remove: Column | None = None) -> None:
-        """Insert or replace `rows` by key. Rows for which `remove` holds delete their key."""
-        self._write_once(self._as_changes(rows, remove), batch)
-        names = self._live_names()
-        if len(names) > self.compact_after:
-            oldest, *later = [(self.root / name).size() for name in names]
+    def has_batch(self, batch: str) -> bool:
+        return batch in {commit.batch for commit in self._commits()}
+
+    def upsert(self, rows: DataFrame, batch: str, remove: str = "false") -> None:
+        """Insert or replace `rows`, one per key. Those that pass `remove` delete their key."""
+        if self.has_batch(batch):
+            _discard(rows)
+            return
+        self._commit(rows, batch, remove)
+        live = self._live()
+        if len(live) % self.compact_after == 0:
+            oldest, *later = [(self.root / commit.name).size() for commit in live]
             if sum(later) >= oldest:
                 self.compact()
 
     def read(self, where: Column | None = None, needed: DataFrame | None = None) -> DataFrame:
-        """The current rows.
+        """The current rows. Partitions that only one write has touched are not shuffled.
 
         `where` prunes the scan before versions are compared, so it must not fail a version of a key
         while passing an older one. If `needed`, a table of key columns, is small enough to
         broadcast, rows that match none of it are left out as well.
         """
-        paths = self._paths(self._live_names())
-        if not paths:
-            return empty_frame(self.spark, self.columns)
-        stored = StructType([*self.columns, *self._BOOKKEEPING])
-        rows = self.spark.read.schema(stored).option("basePath", self.root.path).parquet(*paths)
-        if where is not None:
-            rows = rows.where(where)
-        if needed is not None and fits_broadcast(needed):
-            rows = rows.join(F.broadcast(needed), needed.columns, "left_semi")
-        if len(paths) > 1:
-            rows = latest_versions(rows, self.key, *self.newest_by)
-        return rows.where("NOT _removed").select(self.columns.names)
+        stored = extended(self.columns, _commit=LONG, _removed=BOOLEAN)
+
+        def scan(paths: list[str]) -> DataFrame:
+            if not paths:
+                return empty_frame(self.spark, stored)
+            rows = self.spark.read.schema(stored).option("basePath", self.root.path).parquet(*paths)
+            if where is not None:
+                rows = rows.where(where)
+            if needed is not None and fits_broadcast(needed):
+                rows = rows.join(F.broadcast(needed), needed.columns, "left_semi")
+            return rows
+
+        partitions = self._live_partitions()
+        settled = scan([paths[0] for paths in partitions if len(paths) == 1])
+        revised = scan([path for paths in partitions if len(paths) > 1 for path in paths])
+        current = settled.unionByName(
+            latest_versions(revised, self.key, *self.newest_by), allowMissingColumns=True
+        )
+        return current.where("NOT _removed").selectExpr(*self.columns.names)
 
     def compact(self) -> str:
         """Fold all changes into one folder of plain Parquet, and return its path."""
-        return self._write(self._as_changes(self.read(), None), self._COMPACTED)
+        return self._commit(self.read(), self._COMPACTED, remove="false")
 
     def superseded(self) -> list[str]:
-        live = set(self._live_names())
-        return self._paths([name for name in self._names() if name not in live])
-
-    def _as_changes(self, rows: DataFrame, remove: Column | None) -> DataFrame:
-        removed = F.lit(False) if remove is None else remove
-        commit = F.lit(self.next_number()).cast("long")
-        return rows.select(*self.columns.names, commit.alias("_commit"), removed.alias("_removed"))
-
-    def _live_names(self) -> list[str]:
-        names = self._names()
-        folded = [i for i, name in enumerate(names) if _batch_of(name) == self._COMPACTED]
-        return names[max(folded, default=0) :]
-
-
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        live = self._live()
+        return [f"{self.root.path}/{old.name}" for old in self._commits() if old < live[0]]
+
+    def _commit(self, rows: DataFrame, batch: str, remove: str) -> str:
+        commit = _next_write(self.root, "commit", batch)
+        bookkeeping = (f"{commit.number}L AS _commit", f"{remove} AS _removed")
+        return self._write(rows.selectExpr(*self.columns.names, *bookkeeping), commit.name)
+
+    def _commits(self) -> list[_Write]:
+        return _list_writes(self.root, "commit")
+
+    def _live(self) -> list[_Write]:
+        commits = self._commits()
+        folded = [i for i, commit in enumerate(commits) if commit.batch == self._COMPACTED]
+        return commits[max(folded, default=0) :]
+
+    def _live_partitions(self) -> list[list[str]]:
+        """For each partition, the folders that hold its rows."""
+        live = {commit.name for commit in self._live()}
+        pattern = f"commit=*/{self.partition_by}=*" if self.partition_by else "commit=*"
+        folders = defaultdict(list)
+        for folder in self.root.glob(pattern):
+            commit, _, partition = folder.partition("/")
+            if commit in live:
+                folders[partition].append(f"{self.root.path}/{folder}")
+        return list(folders.values())
+
+
+def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at `path` with `rows`, and return it as read back."""
     table = SnapshotTable(rows.sparkSession, path, rows.schema, partition_by)
     table.replace(rows)
     return table.read()
 
 
+def save_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Replace what is at `path` with any folder that `write` fills, and return that folder."""
+    root = Location(spark, path)
+    return _publish(root, _next_write(root, "version").name, write)
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    """The number that the next version at `path` will get, counted from 1."""
+    return _next_write(Location(spark, path), "version").number
+
+
 def current_path(spark: SparkSession, path: str) -> str:
-    """The newest version if `path` is a replaceable table, otherwise `path` itself."""
-    return SnapshotTable(spark, path).current_path() or path
+    """The plain folder of the newest version if `path` has versions, otherwise `path` itself."""
+    return _newest_version(Location(spark, path)) or path
+
+
+def _list_writes(root: Location, prefix: str) -> list[_Write]:
+    names = root.glob(f"{prefix}={'[0-9]' * 10}_*")
+    parts = [name.removeprefix(f"{prefix}=").split("_", 1) for name in names]
+    return [_Write(prefix, int(number), batch) for number, batch in parts]
+
+
+def _next_write(root: Location, prefix: str, batch: str = "") -> _Write:
+    earlier = _list_writes(root, prefix)
+    return _Write(prefix, earlier[-1].number + 1 if earlier else 1, batch)
+
+
+def _newest_version(root: Location) -> str | None:
+    versions = _list_writes(root, "version")
+    return f"{root.path}/{versions[-1].name}" if versions else None
 
 
-def _number_of(name: str) -> int:
-    return int(name.partition("=")[2].partition("_")[0])
+def _publish(root: Location, name: str, write: Callable[[str], None]) -> str:
+    pending, target = root / f"_pending-{uuid.uuid4().hex}", root / name
+    write(pending.path)
+    pending.rename(target)
+    return target.path
 
 
-def _batch_of(name: str) -> str:
-    return name.partition("_")[2]
+def _discard(rows: DataFrame) -> None:
+    """Read a replayed batch to its end, because a stateful stream saves its state only then."""
+    rows.write.format("noop").mode("append").save()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.schemas import PRICES, STRING, schema
+from tickloom.session import default_symbol
 from tickloom.sources.tables import BAR_HISTORY, require_columns
 
 # The vendor's column names, and ours.
@@ -30,7 +31,8 @@ def stream_vendor_files(
 ) -> DataFrame:
     """A stream of the bars in a folder of vendor files; values that do not parse are null.
 
-    Files that lack the time or a price column are refused with a `ValueError`.
+    Files that lack the time or a price column are refused with a `ValueError`. Those without a
+    ticker column hold the default symbol.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FILE_FORMATS)}")
@@ -49,7 +51,7 @@ def stream_vendor_files(
     rows = spark.readStream.format(file_format).schema(declared).options(**options).load(path)
     absent = {name: F.lit(None).cast(kind) for name, kind in _TYPES.items() if name not in names}
     bars = rows.withColumns(absent).select(*VENDOR_COLUMNS).toDF(*VENDOR_COLUMNS.values())
-    return bars.fillna({"symbol": ""})
+    return bars.fillna({"symbol": "" if "Ticker" in present else default_symbol(spark)})
 
 
 def _json_keys(spark: SparkSession, path: str) -> list[str]:
@@ -58,7 +60,7 @@ def _json_keys(spark: SparkSession, path: str) -> list[str]:
     first = keys.first()
     if first is None:
         return []
-    if set(_REQUIRED) <= set(first["keys"]):
+    if set(VENDOR_COLUMNS) <= set(first["keys"]):
         return first["keys"]
-    known = keys.select(F.explode("keys").alias("key")).where(F.col("key").isin(_REQUIRED))
+    known = keys.select(F.explode("keys").alias("key")).where(F.col("key").isin(*VENDOR_COLUMNS))
     return first["keys"] + known.select(F.collect_set("key")).first()[0]

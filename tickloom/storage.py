@@ -3,10 +3,15 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_SHORT_LIVED: ContextVar[list["Location"] | None] = ContextVar("short_lived_scratch", default=None)
+
 
 class Location:
     """A file or folder on any file system that the session can reach."""
@@ -30,12 +35,18 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
-    def children(self, pattern: str) -> list[str]:
-        """The sorted names in this folder that match a glob; none if it is not a folder."""
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted relative paths below this folder that match; none if it is not a folder."""
         if not self._fs.isDirectory(self._hadoop_path):
             return []
         matches = self._fs.globStatus((self / pattern)._hadoop_path)
-        return sorted(status.getPath().getName() for status in matches or [])
+        if not matches:
+            return []
+        # One string, "{path,path}", crosses from the JVM, rather than two calls for every match.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+        return sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
@@ -47,13 +58,33 @@ class Location:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared checkpoint directory that lasts as long as the application."""
+    """A new folder in the shared checkpoint directory.
+
+    It lasts until the enclosing `short_lived_scratch` block ends, or else the application does.
+    """
     folder = Location(spark, _checkpoint_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
     folder.make_folder()
-    folder._fs.deleteOnExit(folder._hadoop_path)
+    short_lived = _SHORT_LIVED.get()
+    if short_lived is None:
+        folder._fs.deleteOnExit(folder._hadoop_path)
+    else:
+        short_lived.append(folder)
     return folder.path
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that a stream does not pile them up."""
+    made: list[Location] = []
+    token = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for folder in made:
+            folder._fs.delete(folder._hadoop_path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared scratch space, where they outlive any executor."""
     spark = rows.sparkSession
@@ -79,6 +110,12 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether `rows` only selects columns of stored files, so that its size is no guess."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return (plan.child() if plan.nodeName() == "Project" else plan).nodeName() == "LogicalRelation"
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

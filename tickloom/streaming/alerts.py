@@ -10,15 +10,14 @@ from tickloom.functions.text import ascii_lower
 from tickloom.functions.times import floor_time
 from tickloom.operators.messages import usable_bars
 from tickloom.operators.ranking import top_per_group
-from tickloom.operators.series import Running, Series
 from tickloom.operators.skew import lookup
-from tickloom.schemas import BAR_KEY, DOUBLE, LONG, STRING, TIMESTAMP, schema
+from tickloom.schemas import BAR_KEY_BY_TIME, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from tickloom.sources.feeds import Feed
 from tickloom.sources.outputs import AppendTable, save_table
 from tickloom.sources.tables import ALERT_RULES, BAR_MESSAGES
 from tickloom.storage import materialize
 from tickloom.streaming.replay import replay
-from tickloom.streaming.runner import LIVE, Job, cached, sink_micro_batches
+from tickloom.streaming.runner import LIVE, Job, sink_micro_batches
 
 ALERTS = schema(
     rule_id=LONG, symbol=STRING, threshold=DOUBLE, msg_id=LONG, ts=TIMESTAMP, close=DOUBLE
@@ -40,16 +39,15 @@ def split_rules(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
 def record_quotes(bars: DataFrame) -> DataFrame:
     """The messages that gave their bar a new highest or lowest close.
 
-    No other message can be the first to reach a threshold, however often a bar is sent.
+    No other message can be the first to reach a threshold. A bar's window holds each of its
+    closes once, however often the bar is sent.
     """
-
-    def first_per_close(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*BAR_KEY, "close").agg(F.min("msg_id").alias("msg_id"))
-
+    so_far = Window.partitionBy(*BAR_KEY_BY_TIME).orderBy("msg_id")
+    extremes = {"highest": F.max("close").over(so_far), "lowest": F.min("close").over(so_far)}
     return (
-        Series.of(bars, BAR_KEY, ["msg_id"], reduce=first_per_close)
-        .running(highest=Running("max", "close"), lowest=Running("min", "close"))
-        .rows()
+        bars.groupBy(*BAR_KEY_BY_TIME, "close")
+        .agg(F.min("msg_id").alias("msg_id"))
+        .withColumns(extremes)
         .where("close IN (highest, lowest)")
         .select("symbol", floor_time("ts", 60).alias("hour"), "ts", "msg_id", "close")
     )
@@ -111,9 +109,8 @@ def start_alerts(
 
     def write(messages: DataFrame, batch: str) -> None:
         pending = valid.join(alerts.read().select("rule_id"), "rule_id", "left_anti")
-        with cached(usable_bars(messages).select("msg_id", *BAR_KEY, "close")) as bars:
-            with cached(record_quotes(bars)) as quotes:
-                alerts.append(first_matches(pending, quotes), batch)
+        quotes = materialize(record_quotes(usable_bars(messages)))
+        alerts.append(first_matches(pending, quotes), batch)
 
     return [sink_micro_batches(source.stream(spark), write, checkpoint, every)]
 

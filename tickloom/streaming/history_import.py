@@ -5,22 +5,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickloom.functions.times import utc_date
 from tickloom.operators.cleaning import drop_incomplete
-from tickloom.schemas import DATE, STRING, schema
+from tickloom.schemas import DATE, STRING, extended
 from tickloom.sources.outputs import AppendTable
 from tickloom.sources.tables import BAR_HISTORY
 from tickloom.sources.vendor_files import stream_vendor_files
 from tickloom.streaming.runner import sink_micro_batches, wait_for
 
-IMPORTED_BARS = StructType([*BAR_HISTORY.columns, *schema(file_format=STRING, day=DATE)])
+IMPORTED_BARS = extended(BAR_HISTORY.columns, file_format=STRING, day=DATE)
 
 
 def imported_bars(spark: SparkSession, path: str) -> AppendTable:
     """The bar table that imports append to. Training can read its folder as history."""
-    return AppendTable(spark, path, IMPORTED_BARS, partition_by=["day"])
+    return AppendTable(spark, path, IMPORTED_BARS, partition_by="day")
 
 
 def import_history(

@@ -90,7 +90,7 @@ def start_chart(
     table = chart_table(spark, target)
 
     def write(arrived: DataFrame, batch: str) -> None:
-        table.upsert(chart_changes(table.read(), arrived, minutes), batch, remove=F.col("expired"))
+        table.upsert(chart_changes(table.read(), arrived, minutes), batch, remove="expired")
 
     return [sink_micro_batches(source.stream(spark), write, checkpoint, every)]
 

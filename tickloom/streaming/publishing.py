@@ -2,21 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tickloom.functions.numbers import is_finite
 from tickloom.models.dataset import in_load_order
 from tickloom.operators.cleaning import drop_incomplete
 from tickloom.operators.messages import encode_bars, read_back
-from tickloom.schemas import BAR_VALUES, LONG
+from tickloom.schemas import BAR_VALUES, LONG, extended
 from tickloom.sources.feeds import Feed, Folder
 from tickloom.sources.tables import BAR_HISTORY, BAR_MESSAGES, VENDOR_POLLS, Table
 from tickloom.storage import scratch_folder
 from tickloom.streaming.runner import LIVE, Job, start, wait_for
 
-BACKFILLED_MESSAGES = Table(
-    "backfilled_messages", StructType([*BAR_MESSAGES.columns, StructField("position", LONG)])
-)
+BACKFILLED_MESSAGES = Table("backfilled_messages", extended(BAR_MESSAGES.columns, position=LONG))
 
 
 def newest_bars(polls: DataFrame) -> DataFrame:

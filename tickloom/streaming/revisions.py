@@ -16,9 +16,10 @@ from tickloom.models.scoring import load_scorer
 from tickloom.operators.candles import bar_aggregates
 from tickloom.operators.cleaning import final_bars, latest_versions
 from tickloom.operators.messages import usable_bars
-from tickloom.operators.skew import Transform
+from tickloom.operators.skew import Transform, within_keys
 from tickloom.schemas import (
     BAR_KEY,
+    BAR_KEY_BY_TIME,
     BAR_VALUES,
     DATE,
     DOUBLE,
@@ -61,18 +62,18 @@ class _Touched:
 
 
 def _newest_bars(messages: DataFrame) -> DataFrame:
-    bars = latest_versions(usable_bars(messages), BAR_KEY, "msg_id")
+    bars = latest_versions(usable_bars(messages), BAR_KEY_BY_TIME, "msg_id")
     return bars.withColumn("day", utc_date("ts"))
 
 
 def _bar_table(spark: SparkSession, path: str, **extra: DataType) -> KeyedTable:
     """One row per bar, in which a higher `msg_id` wins whenever it is written."""
     columns = schema(**_LIVE_BAR, **extra)
-    return KeyedTable(spark, path, columns, BAR_KEY, version="msg_id", partition_by=["day"])
+    return KeyedTable(spark, path, columns, BAR_KEY, version="msg_id", partition_by="day")
 
 
 def first_occurrences_table(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(spark, path, schema(**_LIVE_BAR), partition_by=["day"])
+    return AppendTable(spark, path, schema(**_LIVE_BAR), partition_by="day")
 
 
 def start_dropping_repeats(
@@ -111,7 +112,7 @@ def start_history_merge(
     """
     table = merged_history_table(spark, target)
     if not table.has_batch("history"):
-        untouched = final_bars(history).withColumns(
+        untouched = within_keys(history, ["symbol"], final_bars).withColumns(
             {"msg_id": F.lit(None).cast("long"), "day": utc_date("ts"), "origin": F.lit("history")}
         )
         table.upsert(untouched, "history")

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.storage import short_lived_scratch
+
 LIVE = "60 seconds"
 
 BatchWriter = Callable[[DataFrame, str], None]
@@ -34,7 +36,8 @@ def sink_micro_batches(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("micro-batches cannot be named unless PYSPARK_PIN_THREAD is true")
-        write(rows, f"{query_id}-{number}")
+        with short_lived_scratch():
+            write(rows, f"{query_id}-{number}")
 
     return start(stream.writeStream.outputMode(mode).foreachBatch(write_named), checkpoint, every)
 

@@ -76,7 +76,7 @@ def start_sessions(
         # A session's end only ever moves later, so this filter is safe for all its versions.
         stored = table.read(F.col("ended_at") >= F.timestamp_micros(horizon))
         changes = session_changes(stored, messages, gap_minutes)
-        table.upsert(changes, batch, remove=F.col("absorbed"))
+        table.upsert(changes, batch, remove="absorbed")
 
     return [sink_micro_batches(source.stream(spark), write, checkpoint, every)]
 
