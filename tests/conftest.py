@@ -4,6 +4,8 @@ from tests import awkward_data
 from tests.support import AS_IF_HUGE, sample_dir, settings, write_data_dir
 from tickloom.session import build_session
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -12,7 +14,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

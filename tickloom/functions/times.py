@@ -28,11 +28,6 @@ def utc_date(ts: str) -> Column:
     return F.expr(f"date_from_unix_date(CAST({_periods(ts, MINUTES_PER_DAY)} AS INT))")
 
 
-def epoch_minute(ts: str) -> Column:
-    """Whole minutes since 1970-01-01 00:00 UTC."""
-    return F.expr(_periods(ts, 1))
-
-
 def minute_of_day(ts: str) -> Column:
     """Whole minutes since the last UTC midnight."""
     return F.expr(f"CAST(pmod({_periods(ts, 1)}, {MINUTES_PER_DAY}) AS INT)")

@@ -1,4 +1,4 @@
-"""Fitting and judging linear next-close models from one aggregation.
+"""Fitting and evaluating linear next-close models from one aggregation.
 
 The means and covariances of a group of labelled bars determine its least-squares model, and also
 the squared error of any linear model on it. So one partially aggregated pass trains and evaluates
@@ -70,13 +70,18 @@ def accumulate(rows: DataFrame, moments: str, keys: Sequence[str], order: str) -
     so_far = f"OVER ({partition} ORDER BY {order})"
     # Means are measured from the first group's, so that constant terms stay exactly constant.
     shifts = [f"({moments}.mean[{i}] - _origin[{i}])" for i in range(len(_TERMS))]
-    squares = [f"({moments}.cov[{k}] + {shifts[i]} * {shifts[j]})" for k, (i, j) in enumerate(_PAIRS)]
+    squares = [
+        f"({moments}.cov[{k}] + {shifts[i]} * {shifts[j]})" for k, (i, j) in enumerate(_PAIRS)
+    ]
 
     def totals(values: Sequence[str]) -> str:
         return f"array({', '.join(f'sum({moments}.n * {value}) {so_far}' for value in values)})"
 
     means = [f"_origin[{i}] + _shifts[{i}] / _n" for i in range(len(_TERMS))]
-    covs = [f"(_squares[{k}] - _shifts[{i}] * _shifts[{j}] / _n) / _n" for k, (i, j) in enumerate(_PAIRS)]
+    covs = [
+        f"(_squares[{k}] - _shifts[{i}] * _shifts[{j}] / _n) / _n"
+        for k, (i, j) in enumerate(_PAIRS)
+    ]
     pooled = f"struct(_n AS n, array({', '.join(means)}) AS mean, array({', '.join(covs)}) AS cov)"
     return (
         rows.selectExpr("*", f"first({moments}.mean, true) {so_far} AS _origin")

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MINUTES_PER_DAY, floor_time, utc_date
-from tickloom.operators.cleaning import drop_incomplete, latest_versions, valid_trades
+from tickloom.functions.times import MINUTES_PER_DAY, floor_time
+from tickloom.operators.cleaning import drop_incomplete, latest_versions, valid_trades, with_day
 from tickloom.operators.skew import within_keys
 
 
@@ -47,9 +47,9 @@ def build_bars(ticks: DataFrame, minutes: int = 1) -> DataFrame:
         return once.groupBy(keys).agg(*trade_aggregates("place"))
 
     def in_partial_aggregates(trades: DataFrame) -> DataFrame:
-        return trades.distinct().groupBy(keys).agg(*trade_aggregates())
+        return trades.drop("received_at").distinct().groupBy(keys).agg(*trade_aggregates())
 
-    bucketed = valid_trades(ticks).drop("received_at").withColumn("start", floor_time("ts", minutes))
+    bucketed = valid_trades(ticks).withColumn("start", floor_time("ts", minutes))
     bars = within_keys(bucketed, keys, in_one_sort, if_hot=in_partial_aggregates)
     return bars.selectExpr("symbol", "start AS ts", "* EXCEPT (symbol, start)")
 
@@ -71,7 +71,7 @@ def resample(history: DataFrame, lengths: Sequence[int]) -> DataFrame:
             .agg(*bar_aggregates())
         )
 
-    candles = within_keys(history.withColumn("day", utc_date("ts")), ["symbol", "day"], aggregate)
+    candles = within_keys(with_day(history), ["symbol", "day"], aggregate)
     return candles.selectExpr(
         "minutes", "symbol", "start AS ts", "* EXCEPT (minutes, symbol, day, start)"
     )

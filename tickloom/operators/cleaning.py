@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite_or_null, is_finite, is_positive
-from tickloom.functions.times import parse_wire_time
-from tickloom.schemas import BAR_KEY, BAR_KEY_BY_TIME, BAR_VALUES
+from tickloom.functions.times import parse_wire_time, utc_date
+from tickloom.schemas import BAR_KEY, BAR_VALUES
 
 
 def drop_incomplete(bars: DataFrame) -> DataFrame:
@@ -32,6 +32,11 @@ def timed_rows(store: DataFrame) -> DataFrame:
     return with_parsed_time(store).where("ts IS NOT NULL").drop("ts_text")
 
 
+def with_day(rows: DataFrame) -> DataFrame:
+    """Add `day`, the UTC date of `ts`."""
+    return rows.withColumn("day", utc_date("ts"))
+
+
 def latest_versions(rows: DataFrame, key: Sequence[str], *newest_by: str) -> DataFrame:
     """Keep, for each key, the whole row that is highest in `newest_by`.
 
@@ -43,9 +48,9 @@ def latest_versions(rows: DataFrame, key: Sequence[str], *newest_by: str) -> Dat
     return ranked.where("_age = 1").drop("_age")
 
 
-def stored_bars(store: DataFrame) -> DataFrame:
-    """Each bar of the prediction store once, as it was stored last."""
-    return latest_versions(timed_rows(store), BAR_KEY_BY_TIME, "pred_id")
+def last_stored(rows: DataFrame) -> DataFrame:
+    """Each bar among the store's `timed_rows` once, as it was stored last."""
+    return latest_versions(rows, BAR_KEY, "pred_id")
 
 
 def final_bars(history: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def usable_bars(messages: DataFrame, *also_keep: str) -> DataFrame:
 def _split_fields() -> Column:
     """The field texts of a payload in the producer's own layout, which needs no JSON parser."""
     time = """substring_index(substring_index(_parts[0], '"', -2), '"', 1) AS timestamp"""
-    prices = [f"substring_index(_parts[{i}], ':', -1) AS {name}" for i, name in enumerate(PRICES, 1)]
+    prices = [f"substring_index(_parts[{i}], ':', -1) AS {p}" for i, p in enumerate(PRICES, 1)]
     volume = "substring_index(substring_index(_parts[5], ':', -1), '}', 1) AS volume"
     return F.expr(f"struct({time}, {', '.join(prices)}, {volume})")
 

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite, narrow_price, narrow_volume
@@ -11,23 +11,25 @@ from tickloom.operators.cleaning import (
     drop_incomplete,
     latest_versions,
     null_non_finite,
-    stored_bars,
     timed_rows,
+    with_day,
     with_parsed_time,
 )
 from tickloom.operators.messages import with_default_symbol
 from tickloom.operators.series import Running, Series
-from tickloom.schemas import BAR_KEY, BAR_KEY_BY_TIME, BAR_VALUES, PRICES
+from tickloom.operators.skew import within_keys
+from tickloom.schemas import BAR_KEY, BAR_VALUES, PRICES
 from tickloom.sources.tables import BAR_HISTORY, BAR_MESSAGES, PREDICTIONS, SAVED_MODELS
+from tickloom.storage import materialize
 
 
 def check_history(history: DataFrame) -> DataFrame:
     """Count repeated, incomplete and inconsistent bars per symbol and UTC day."""
     out_of_range = "least(open, close) < low OR greatest(open, close) > high"
-    return (
-        history.withColumn("complete", is_finite(*BAR_VALUES))
-        .groupBy("symbol", utc_date("ts").alias("day"))
-        .agg(
+
+    def count_faults(bars: DataFrame) -> DataFrame:
+        checked = with_day(bars).withColumn("complete", is_finite(*BAR_VALUES))
+        return checked.groupBy("symbol", "day").agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count(*) - count(DISTINCT ts) AS n_repeats"),
             F.expr(f"count_if(unix_micros(ts) % {MICROS_PER_MINUTE} != 0) AS n_off_minute"),
@@ -36,13 +38,14 @@ def check_history(history: DataFrame) -> DataFrame:
             F.expr("count_if(complete AND least(open, high, low, close) <= 0) AS n_bad_price"),
             F.expr("count_if(complete AND volume < 0) AS n_bad_volume"),
         )
-    )
+
+    return within_keys(history, ["symbol"], count_faults)
 
 
 def measure_freshness(store: DataFrame) -> DataFrame:
     """How far each symbol lags behind the whole store, and how many rows came out of order."""
     rows = timed_rows(store).select("symbol", "pred_id", "ts")
-    return (
+    symbols = materialize(
         Series.of(rows, ["symbol"], ["pred_id"], sized_by=store)
         .running(newest_so_far=Running("max", "ts"))
         .rows()
@@ -52,7 +55,9 @@ def measure_freshness(store: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_rows"),
             F.expr("count_if(ts < newest_so_far) AS n_out_of_order"),
         )
-        .withColumn("store_ts", rows.select(F.max("ts")).scalar())
+    )
+    return (
+        symbols.withColumn("store_ts", symbols.select(F.max("newest_ts")).scalar())
         .withColumn("behind_seconds", elapsed("newest_ts", "store_ts", unit_micros=1_000_000))
         .select("symbol", "newest_ts", "behind_seconds", "n_rows", "n_out_of_order")
     )
@@ -74,9 +79,8 @@ def find_outages(history: DataFrame, store: DataFrame) -> DataFrame:
         return sides.where("expected")
 
     both = stored.selectExpr("*", "true AS in_store").union(expected.selectExpr("*", "false"))
-    symbols = store.select("symbol").union(history.select("symbol"))
     return (
-        Series.of(both, ["symbol"], ["ts"], reduce=mark_expected, sized_by=symbols)
+        Series.of(both, ["symbol"], ["ts"], reduce=mark_expected, sized_by=_symbols(store, history))
         .running(run=Running("sum", "int(was_stored)"))
         .rows()
         .where("NOT was_stored")
@@ -96,25 +100,34 @@ def reconcile(store: DataFrame, history: DataFrame) -> DataFrame:
     Prices are compared as 32-bit floats, because that is all the precision the store ever had.
     """
 
-    def comparable(bars: DataFrame, side: str) -> DataFrame:
-        prices = F.struct(*[narrow_price(name).alias(name) for name in PRICES])
-        values = F.struct(prices.alias("prices"), "volume")
-        return null_non_finite(bars).select(*BAR_KEY, values.alias(side))
+    def comparable(rows: DataFrame, version: str, is_live: bool) -> DataFrame:
+        return null_non_finite(rows).select(
+            *BAR_KEY,
+            F.lit(is_live).alias("is_live"),
+            F.col(version).alias("version"),
+            *[F.col(name).cast("float") for name in PRICES],
+            "volume",
+        )
 
-    live = comparable(stored_bars(store), "live")
-    vendor = comparable(latest_versions(history, BAR_KEY_BY_TIME, "bar_id"), "vendor")
-    return (
-        live.join(vendor, list(BAR_KEY_BY_TIME), "full")
-        .withColumn("paired", F.expr("live IS NOT NULL AND vendor IS NOT NULL"))
-        .groupBy("symbol", utc_date("ts").alias("day"))
-        .agg(
-            F.expr("count_if(vendor IS NULL) AS n_store_only"),
-            F.expr("count_if(live IS NULL) AS n_history_only"),
+    def compare(rows: DataFrame) -> DataFrame:
+        sides = Window.partitionBy(*BAR_KEY).orderBy("is_live")
+        values = F.struct(F.struct(*PRICES).alias("prices"), "volume")
+        paired = (
+            latest_versions(rows, [*BAR_KEY, "is_live"], "version")
+            .withColumns({"own": values, "vendor": F.lag(values).over(sides)})
+            .withColumn("paired", F.expr("vendor IS NOT NULL"))
+        )
+        return paired.groupBy("symbol", utc_date("ts").alias("day")).agg(
+            F.expr("count_if(is_live) - count_if(paired) AS n_store_only"),
+            F.expr("count_if(NOT is_live) - count_if(paired) AS n_history_only"),
             F.expr("count_if(paired) AS n_matched"),
-            F.expr("count_if(paired AND NOT live.prices <=> vendor.prices) AS n_price_differs"),
-            F.expr("count_if(paired AND NOT live.volume <=> vendor.volume) AS n_volume_differs"),
+            F.expr("count_if(paired AND NOT own.prices <=> vendor.prices) AS n_price_differs"),
+            F.expr("count_if(paired AND NOT own.volume <=> vendor.volume) AS n_volume_differs"),
         )
-    )
+
+    live = comparable(timed_rows(store), "pred_id", is_live=True)
+    vendor = comparable(history, "bar_id", is_live=False)
+    return within_keys(live.union(vendor), ["symbol"], compare, sized_by=_symbols(store, history))
 
 
 def measure_narrowing(history: DataFrame) -> DataFrame:
@@ -136,7 +149,7 @@ def measure_narrowing(history: DataFrame) -> DataFrame:
 
 
 def profile_time_texts(store: DataFrame) -> DataFrame:
-    """Group the stored time texts by date and offset, counting where the date is not the UTC day."""
+    """Group stored time texts by date and offset, counting where the date is not the UTC day."""
     problem = "IF(coalesce(ts_text, '') = '', 'missing', 'invalid')"
     texts = store.groupBy("ts_text").agg(F.count("*").alias("n_rows"))
     return (
@@ -177,6 +190,10 @@ def check_coverage(
     return sightings.groupBy("symbol").agg(*flags).withColumn("status", F.expr(status))
 
 
+def _symbols(store: DataFrame, history: DataFrame) -> DataFrame:
+    return store.select("symbol").union(history.select("symbol"))
+
+
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of faulty history bars per symbol and day."""
     return check_history(BAR_HISTORY.load(spark, data_dir))

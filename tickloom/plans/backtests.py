@@ -7,8 +7,8 @@ from tickloom.functions.numbers import direction, finite_or_null, is_finite, is_
 from tickloom.functions.times import utc_date
 from tickloom.models import moments
 from tickloom.models.dataset import label
-from tickloom.operators.bar_series import store_series
 from tickloom.operators.series import Running
+from tickloom.operators.symbols import store_series
 from tickloom.plans.training import MIN_TRAIN_ROWS
 from tickloom.sources.tables import BAR_HISTORY, PREDICTIONS
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import MICROS_PER_MINUTE, add_minutes, elapsed, floor_time, utc_date
 from tickloom.operators.candles import build_bars, resample
-from tickloom.operators.cleaning import drop_incomplete, latest_versions
+from tickloom.operators.cleaning import drop_incomplete, latest_versions, with_day
 from tickloom.operators.ranking import top_per_group
 from tickloom.operators.skew import lookup, within_keys
 from tickloom.schemas import BAR_VALUES
@@ -42,7 +42,7 @@ def select_period(
         history = history.where(F.col("ts") >= start)
     if end is not None:
         history = history.where(F.col("ts") < end)
-    dated = history.withColumn("day", utc_date("ts"))
+    dated = with_day(history)
     days = dated.select("symbol", "day").distinct()
     latest = top_per_group(days, ["symbol"], [F.desc("day")], trading_days)
     return lookup(dated, latest, ["symbol", "day"], "inner").selectExpr(

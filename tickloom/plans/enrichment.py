@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import direction, is_finite
 from tickloom.functions.times import utc_date
 from tickloom.operators.cleaning import null_non_finite, timed_rows
-from tickloom.operators.skew import lookup, within_keys
+from tickloom.operators.skew import lookup
+from tickloom.operators.symbols import per_stored_symbol
 from tickloom.operators.temporal import look_back_in_blocks, preceding_minutes
 from tickloom.schemas import BAR_KEY, PRICES
 from tickloom.sources.tables import PREDICTIONS
@@ -75,10 +76,10 @@ def with_recent_range(store: DataFrame, minutes: int = 15) -> DataFrame:
         ranges = look_back_in_blocks(instants, minutes, recent).drop("high", "low", *summed)
         return lookup(rows, ranges, BAR_KEY)
 
-    counted = null_non_finite(timed_rows(store)).selectExpr(
+    counted = null_non_finite(store).selectExpr(
         "*", "1L AS n_rows", "bigint(volume IS NOT NULL) AS n_volumes"
     )
-    compared = within_keys(counted, ["symbol"], in_one_window, if_hot=per_instant, sized_by=store)
+    compared = per_stored_symbol(counted, in_one_window, if_hot=per_instant)
     return compared.selectExpr(
         "pred_id",
         *BAR_KEY,

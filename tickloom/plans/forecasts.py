@@ -1,7 +1,6 @@
 """Applying saved models in batch."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.models.scoring import current_models, predicted_price, score_by_symbol
 from tickloom.operators.cleaning import (

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import add_minutes, utc_date
-from tickloom.operators.bar_series import history_series, store_series
-from tickloom.operators.cleaning import drop_incomplete, final_bars, latest_versions
+from tickloom.operators.cleaning import drop_incomplete, final_bars, latest_versions, with_day
 from tickloom.operators.series import Running, Series
 from tickloom.operators.skew import lookup, within_keys
 from tickloom.operators.smoothing import decaying_sums
+from tickloom.operators.symbols import history_series, store_series
 from tickloom.sources.tables import BAR_HISTORY, PREDICTIONS
 from tickloom.storage import materialize
 
@@ -172,7 +172,7 @@ def measure_volatility(history: DataFrame) -> DataFrame:
         latest = latest_versions(rows, ["symbol", "day", "ts"], "bar_id")
         return drop_incomplete(latest).where("close > 0")
 
-    dated = history.withColumn("day", utc_date("ts"))
+    dated = with_day(history)
     return (
         Series.of(dated, ["symbol", "day"], ["ts"], reduce=priced_bars)
         .with_previous(previous="close")

@@ -7,7 +7,7 @@ from tickloom.functions.numbers import finite_or_null
 from tickloom.functions.times import utc_date
 from tickloom.operators.cleaning import null_non_finite, timed_rows, with_parsed_time
 from tickloom.operators.series import Series
-from tickloom.operators.skew import within_keys
+from tickloom.operators.symbols import per_stored_symbol
 from tickloom.schemas import BAR_KEY, BAR_VALUES
 from tickloom.sources.outputs import save_table
 from tickloom.sources.tables import PREDICTIONS
@@ -51,8 +51,7 @@ def collapse_versions(rows: DataFrame) -> DataFrame:
 
 def compact_store(spark: SparkSession, store_path: str, target_path: str) -> DataFrame:
     """Replace `target_path` with one row for each bar of the store."""
-    store = PREDICTIONS.read(spark, store_path)
-    compacted = within_keys(timed_rows(store), ["symbol"], collapse_versions, sized_by=store)
+    compacted = per_stored_symbol(PREDICTIONS.read(spark, store_path), collapse_versions)
     return save_table(compacted, target_path)
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import minute_of_day, utc_date
-from tickloom.operators.cleaning import latest_versions, null_non_finite, stored_bars, timed_rows
+from tickloom.operators.cleaning import last_stored, null_non_finite, timed_rows, with_day
 from tickloom.operators.ranking import interpolated_quantiles, value_distribution
-from tickloom.operators.skew import within_keys
+from tickloom.operators.symbols import per_stored_symbol
 from tickloom.sources.tables import PREDICTIONS
 
 PRICE_BANDS = (0, 1, 5, 10, 20, 50, 100, 200, 500, 1000)
@@ -20,19 +20,31 @@ def summarize_days(store: DataFrame) -> DataFrame:
     """Counts, extremes and means per symbol and UTC day, in which every stored row counts."""
 
     def aggregate(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("symbol", "day").agg(
+        bars = rows.groupBy("symbol", "ts").agg(
             F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT ts) AS n_bars"),
-            F.expr("min_by(open, struct(ts, pred_id)) AS first_open"),
-            F.expr("max_by(close, struct(ts, pred_id)) AS last_close"),
+            F.expr("min_by(open, pred_id) AS open"),
+            F.expr("max_by(close, pred_id) AS close"),
+            F.expr("max(high) AS high"),
+            F.expr("min(low) AS low"),
+            F.expr("sum(close) AS closes"),
+            F.expr("count(close) AS n_closes"),
+            F.expr("sum(predicted_price) AS predictions"),
+            F.expr("count(predicted_price) AS n_predictions"),
+            F.expr("sum(volume) AS volume"),
+        )
+        return bars.groupBy("symbol", utc_date("ts").alias("day")).agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("count(*) AS n_bars"),
+            F.expr("min_by(open, ts) AS first_open"),
+            F.expr("max_by(close, ts) AS last_close"),
             F.expr("max(high) AS max_high"),
             F.expr("min(low) AS min_low"),
-            F.expr("avg(close) AS mean_close"),
-            F.expr("avg(predicted_price) AS mean_predicted"),
+            F.expr("try_divide(sum(closes), sum(n_closes)) AS mean_close"),
+            F.expr("try_divide(sum(predictions), sum(n_predictions)) AS mean_predicted"),
             F.expr("sum(volume) AS total_volume"),
         )
 
-    return within_keys(_dated(null_non_finite(store)), ["symbol"], aggregate, sized_by=store)
+    return per_stored_symbol(null_non_finite(store), aggregate)
 
 
 def describe_store(store: DataFrame) -> DataFrame:
@@ -55,11 +67,12 @@ def describe_store(store: DataFrame) -> DataFrame:
 
 def rank_trading_days(store: DataFrame) -> DataFrame:
     """Exact counts of rows, bars and symbols per UTC day, with the busiest day at `position` 1."""
-    symbol_days = (
-        _dated(store)
-        .groupBy("day", "symbol")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT ts) AS n_bars"))
-    )
+
+    def count_bars(rows: DataFrame) -> DataFrame:
+        symbol_days = with_day(rows).groupBy("symbol", "day")
+        return symbol_days.agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT ts) AS n_bars"))
+
+    symbol_days = per_stored_symbol(store, count_bars)
     days = symbol_days.groupBy("day").agg(
         F.expr("sum(n_rows) AS n_rows"),
         F.expr("sum(n_bars) AS n_bars"),
@@ -100,7 +113,7 @@ def group_by_volume(store: DataFrame, n_groups: int = 10) -> DataFrame:
 def summarize_facets(store: DataFrame) -> DataFrame:
     """Totals by symbol, by UTC day and overall, from one pass over the store."""
     cells = (
-        _dated(null_non_finite(store))
+        with_day(timed_rows(null_non_finite(store)))
         .groupBy("symbol", "day")
         .agg(
             F.expr("count(*) AS n_rows"),
@@ -130,7 +143,7 @@ def summarize_facets(store: DataFrame) -> DataFrame:
 def summarize_calendar(store: DataFrame) -> DataFrame:
     """Bars and volume by month, weekday (1 is Monday) and hour, all in UTC."""
     hours = (
-        stored_bars(store)
+        per_stored_symbol(store, last_stored)
         .withColumns({"day": utc_date("ts"), "minute": minute_of_day("ts")})
         .groupBy("day", F.expr("int(minute DIV 60) AS hour"))
         .agg(
@@ -159,13 +172,13 @@ def pack_days(store: DataFrame) -> DataFrame:
     def pack(rows: DataFrame) -> DataFrame:
         point = F.struct("ts", "close", minute_of_day("ts").alias("minute"))
         return (
-            latest_versions(rows, ["symbol", "day", "ts"], "pred_id")
+            with_day(last_stored(rows))
             .where(is_finite("close"))
             .groupBy("symbol", "day")
             .agg(F.sort_array(F.collect_list(point)).alias("points"))
         )
 
-    return within_keys(_dated(store), ["symbol"], pack, sized_by=store).selectExpr(
+    return per_stored_symbol(store, pack).selectExpr(
         "symbol",
         "day",
         "size(points) AS n_bars",
@@ -175,10 +188,6 @@ def pack_days(store: DataFrame) -> DataFrame:
     )
 
 
-def _dated(store: DataFrame) -> DataFrame:
-    return timed_rows(store).withColumn("day", utc_date("ts"))
-
-
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store summarised per symbol and day."""
     return summarize_days(PREDICTIONS.load(spark, data_dir))

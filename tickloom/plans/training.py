@@ -23,7 +23,7 @@ _RMSE_TIE = 1e-9
 
 
 def fit_and_evaluate(subsets: DataFrame, *keys: str) -> DataFrame:
-    """Fit each row's `train` moments, and judge the model on them and on its `test` moments."""
+    """Fit each row's `train` moments, and evaluate the model on them and its `test` moments."""
     return moments.fit(subsets, "train").select(
         *keys,
         *COEFFICIENTS,
@@ -78,7 +78,7 @@ def tune_symbol_models(
     """Try a ridge penalty of ten to each exponent per symbol, and save each symbol's best model.
 
     The best has the lowest test error; among practically equal ones, the weakest penalty. All
-    penalties are fitted and judged from the same pass over the history.
+    penalties are fitted and evaluated in the same pass over the history.
     """
     grid = (
         moments.summarize_subsets(label_and_split(BAR_HISTORY.read(spark, history_path)), "symbol")
@@ -96,13 +96,13 @@ def tune_symbol_models(
     symbol = Window.partitionBy("symbol")
     ties_best = F.col("test_rmse") <= F.min("test_rmse").over(symbol) + _RMSE_TIE
     winner = F.expr("min(IF(ties_best, penalty_exponent, NULL))").over(symbol)
-    judged = materialize(
+    ranked = materialize(
         trials.withColumn("ties_best", ties_best)
         .withColumn("is_best", F.col("penalty_exponent") == winner)
         .drop("ties_best")
     )
-    save_models(judged.where("is_best").drop("is_best"), models_path)
-    return judged.select("symbol", "penalty_exponent", "train_rmse", "test_rmse", "is_best")
+    save_models(ranked.where("is_best").drop("is_best"), models_path)
+    return ranked.select("symbol", "penalty_exponent", "train_rmse", "test_rmse", "is_best")
 
 
 def predict_holdout(history: DataFrame, min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
@@ -116,7 +116,7 @@ def predict_holdout(history: DataFrame, min_rows: int = MIN_TRAIN_ROWS) -> DataF
 
 
 def evaluate_models(history: DataFrame, models: DataFrame) -> DataFrame:
-    """Judge any number of models on their symbols' test rows, beside predicting no change.
+    """Evaluate any number of models on their symbols' test rows, beside predicting no change.
 
     Each model meets one row of moments, so more versions cost no more passes over the bars.
     """

@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 from tickloom.functions.times import add_minutes, utc_date
 from tickloom.models.scoring import load_scorer
 from tickloom.operators.candles import bar_aggregates
-from tickloom.operators.cleaning import final_bars, latest_versions
+from tickloom.operators.cleaning import final_bars, latest_versions, with_day
 from tickloom.operators.messages import usable_bars
 from tickloom.operators.skew import Transform, within_keys
 from tickloom.schemas import (
@@ -63,7 +63,7 @@ class _Touched:
 
 def _newest_bars(messages: DataFrame) -> DataFrame:
     bars = latest_versions(usable_bars(messages), BAR_KEY_BY_TIME, "msg_id")
-    return bars.withColumn("day", utc_date("ts"))
+    return with_day(bars)
 
 
 def _bar_table(spark: SparkSession, path: str, **extra: DataType) -> KeyedTable:
@@ -87,7 +87,7 @@ def start_dropping_repeats(
         earliest = usable_bars(messages).groupBy(version).agg(F.min("msg_id").alias("msg_id"))
         with cached(earliest) as bars:
             unseen = bars.join(table.read().where(_Touched.by(bars).span), version, "left_anti")
-            table.append(unseen.withColumn("day", utc_date("ts")), batch)
+            table.append(with_day(unseen), batch)
 
     return [sink_micro_batches(source.stream(spark), write, checkpoint, every)]
 
