@@ -1,11 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import json
 import math
 import os
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -116,6 +117,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in chosen), key=_nulls_first)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
@@ -162,6 +169,8 @@ def _nulls_first(row: Sequence) -> list[tuple]:
 
 
 def _close(got, wanted, rel_tol: float) -> bool:
+    if got == wanted:
+        return True
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=rel_tol, abs_tol=1e-9)

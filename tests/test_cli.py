@@ -36,3 +36,15 @@ def test_from_polls_to_the_dashboard(run):
 def test_a_named_query_can_be_saved_whole(run, spark, tmp_path):
     run("--rows 1 --output {out}/sample query sample_bars --data {data}")
     assert spark.read.parquet(current_path(spark, str(tmp_path / "sample"))).count() == 200
+
+
+def test_published_messages_can_be_previewed(run):
+    shown = run("backfill --history {data}/bar_history.parquet --target console")
+    assert shown.count('{"timestamp":"2025-') == 20
+
+
+def test_a_single_question_is_answered(run):
+    store = "--store {data}/predictions.parquet"
+    highest = run(f"sql {store}", "SELECT max(high) FROM predictions WHERE high < 1e300")
+    answer = run(f"ask {store}", "What is the highest high?")
+    assert highest.splitlines()[3].strip("|") in answer

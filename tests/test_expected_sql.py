@@ -1,8 +1,10 @@
 """Every named query that has a plain SQL statement must return exactly what that returns."""
 
+import re
+
 import pytest
 
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import assert_same_rows, duckdb_over, physical_plan
 from tickloom import catalog
 
 QUERIES = catalog.named_queries()
@@ -15,7 +17,9 @@ def test_every_statement_belongs_to_a_query():
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), duckdb_over(data_dir).sql(EXPECTED_SQL[name]))
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result, duckdb_over(data_dir).sql(EXPECTED_SQL[name]))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"publish_train_and_score"}))

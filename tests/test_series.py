@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, assert_same_rows, frame, records, settings, tuples
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    records,
+    settings,
+    tuples,
+)
 from tickloom.operators.ranking import interpolated_quantiles, value_distribution
 from tickloom.operators.series import Running, Series
 from tickloom.operators.skew import HotKeys, lookup, salted_join
@@ -82,7 +90,7 @@ def test_a_table_too_large_to_broadcast_joins_the_same(spark, as_if_huge, how):
     rows = points(spark, 300)
     table = rows.where("position % 3 = 0").groupBy("key").agg(F.max("time").alias("newest"))
     joined = lookup(rows, table, ["key"], how)
-    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in physical_plan(joined)
     assert_same_rows(joined, records(rows.join(table, "key", how)))
 
 

@@ -169,6 +169,11 @@ def test_closed_minutes_leave_no_state_and_late_ticks_are_set_aside(spark, paths
     assert [state.numRowsTotal for state in job[0].lastProgress.stateOperators] == [2, 2]
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    ticks = frame(spark, TICKS, [tick(1, 0), tick(2, 1)] * 500).coalesce(1)
+    assert tuples(trades.thin_out_copies(ticks), "tick_id", "ts") == [(1, at(0)), (2, at(1))]
+
+
 def test_invalid_rules_are_set_aside(spark, paths):
     topic, target, checkpoint = paths("topic", "target", "checkpoint")
     rule = {"symbol": "A", "side": " ABOVE", "threshold": 10.0, "valid_from": at(0)}

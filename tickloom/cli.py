@@ -11,7 +11,7 @@ from tickloom.models.scoring import load_scorer
 from tickloom.operators.cleaning import with_parsed_time
 from tickloom.plans import answers, bars, dashboard, forecasts, maintenance, return_models, training
 from tickloom.session import build_session
-from tickloom.sources.feeds import Folder, message_feed
+from tickloom.sources.feeds import Folder, message_feed, message_target
 from tickloom.sources.outputs import save_table
 from tickloom.sources.tables import (
     ALERT_RULES,
@@ -66,7 +66,7 @@ _LIVE_TABLES = {
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the newest bar of every vendor poll."""
-    polls, target = Folder(args.polls, VENDOR_POLLS), message_feed(args.target)
+    polls, target = Folder(args.polls, VENDOR_POLLS), message_target(args.target)
     job = publishing.start_publishing(
         spark, polls, target, args.incomplete, args.checkpoint, args.every
     )
@@ -124,7 +124,7 @@ def _import_history(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Send the whole bar history as messages."""
-    publishing.backfill(BAR_HISTORY.read(spark, args.history), message_feed(args.target))
+    publishing.backfill(BAR_HISTORY.read(spark, args.history), message_target(args.target))
 
 
 def _build_bars(spark: SparkSession, args: Arguments) -> DataFrame:

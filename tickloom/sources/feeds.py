@@ -102,7 +102,26 @@ class Topic:
         return {"kafka.bootstrap.servers": self.servers, role: self.name, **self.options}
 
 
+@dataclass(frozen=True)
+class Console:
+    """A target that prints the first messages of each batch instead of sending them."""
+
+    n_rows: int = 20
+
+    def write(self, messages: DataFrame) -> None:
+        self._as_text(messages).show(self.n_rows, truncate=False)
+
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        writer = self._as_text(messages).writeStream.format("console")
+        return writer.options(numRows=self.n_rows, truncate=False)
+
+    @staticmethod
+    def _as_text(messages: DataFrame) -> DataFrame:
+        return messages.selectExpr("symbol", "string(payload) AS payload")
+
+
 Feed = Folder | Topic
+Target = Feed | Console
 
 
 def message_feed(address: str) -> Feed:
@@ -115,6 +134,11 @@ def message_feed(address: str) -> Feed:
     return Topic(servers, name)
 
 
+def message_target(address: str) -> Target:
+    """The `message_feed` at an address, or the console for the word 'console'."""
+    return Console() if address == "console" else message_feed(address)
+
+
 def to_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records."""
     return messages.selectExpr("binary(symbol) AS key", "payload AS value")

@@ -8,7 +8,7 @@ from tickloom.models.dataset import in_load_order
 from tickloom.operators.cleaning import drop_incomplete
 from tickloom.operators.messages import encode_bars, read_back
 from tickloom.schemas import BAR_VALUES, LONG, extended
-from tickloom.sources.feeds import Feed, Folder
+from tickloom.sources.feeds import Folder, Target
 from tickloom.sources.tables import BAR_HISTORY, BAR_MESSAGES, VENDOR_POLLS, Table
 from tickloom.storage import scratch_folder
 from tickloom.streaming.runner import LIVE, Job, start, wait_for
@@ -28,7 +28,7 @@ def newest_bars(polls: DataFrame) -> DataFrame:
 def start_publishing(
     spark: SparkSession,
     polls: Folder,
-    target: Feed,
+    target: Target,
     incomplete_path: str,
     checkpoint: str,
     every: str | None = LIVE,
@@ -46,7 +46,7 @@ def start_publishing(
     ]
 
 
-def backfill(history: DataFrame, target: Feed) -> None:
+def backfill(history: DataFrame, target: Target) -> None:
     """Send every complete bar as a message. A folder also gets its `position` within its symbol."""
     bars = in_load_order(drop_incomplete(history)).numbered().rows()
     target.write(encode_bars(bars, "bar_id", "ts", "position"))

@@ -1,5 +1,9 @@
 """Event-time windows over the live trade feed, with state bounded by a watermark."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,15 +32,29 @@ def is_late(lateness: int) -> Column:
     return F.col("received_at") > add_minutes("ts", lateness)
 
 
+def thin_out_copies(ticks: DataFrame) -> DataFrame:
+    """Drop the copies of a tick that share an Arrow batch with it.
+
+    Streaming deduplication does nothing before its shuffle, so a flood of copies of one tick would
+    all reach one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["tick_id"].unique(), batch["tick_id"]))
+
+    return ticks.mapInArrow(first_of_each, ticks.schema)
+
+
 def counted_trades(ticks: DataFrame, minutes: int, lateness: int) -> DataFrame:
     """Each valid trade of a stream once, unless it is late, in its `slot` of `minutes`.
 
     Only these trades move the watermark. The slot takes over from `ts` as their event time, so a
     trade behind the watermark still counts for as long as its slot is open.
     """
+    on_time = valid_trades(ticks).where(~is_late(lateness)).drop("received_at")
     return (
-        valid_trades(ticks)
-        .where(~is_late(lateness))
+        thin_out_copies(on_time)
         .withWatermark("ts", f"{lateness} minutes")
         .withColumn("slot", F.window("ts", f"{minutes} minutes"))
         .selectExpr("slot", "tick_id", "symbol", "unix_micros(ts) AS ts", "price", "size")
