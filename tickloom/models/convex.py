@@ -108,7 +108,8 @@ def minimise(
             optimum = best.coefficients + newton
             return Fit(tuple(features), tuple(optimum.tolist()), True, n_passes)
         trial = _evaluate(rows, features, loss, best.coefficients + best.step(caution))
-        if trial.loss < best.loss:
+        # Close to the optimum, a real gain can be smaller than the noise in a long sum.
+        if trial.loss < best.loss * (1 + tolerance):
             best, caution = trial, max(caution / _CAUTION_FACTOR, _LEAST_CAUTION)
         else:
             caution = min(caution * _CAUTION_FACTOR, 1)

@@ -13,10 +13,12 @@ from tickloom.storage import estimated_bytes, is_plain_scan, materialize, scanne
 Transform = Callable[[DataFrame], DataFrame]
 
 _BUCKETS_PER_TASK = 16
+# Pieces are assigned to tasks by hash, so several small ones balance better than one large one.
 _PIECES_PER_TASK = 4
 _STORED_BYTES_PER_ROW = 16
-_SMALLEST_SPLIT = 4 * 2**20
-_WORTH_SPREADING = 256 * 2**10
+# Spark makes no splits under 4 MiB, so below this most cores get none.
+_IDLE_BELOW_BYTES_PER_CORE = 2 * 2**20
+_WORTH_SPREADING_BYTES = 256 * 2**10
 
 
 @dataclass(frozen=True)
@@ -53,9 +55,10 @@ class HotKeys:
 def use_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
     """Spread `rows` ahead of costly per-row work, if their scan is too small to use every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not _WORTH_SPREADING < scanned_bytes(rows) < cores * _SMALLEST_SPLIT / 2:
-        return rows
-    return rows.repartition(cores, row_id)
+    size = 0 if rows.isStreaming else scanned_bytes(rows)
+    if _WORTH_SPREADING_BYTES < size < cores * _IDLE_BELOW_BYTES_PER_CORE:
+        return rows.repartition(cores, row_id)
+    return rows
 
 
 def within_keys(
@@ -68,6 +71,9 @@ def within_keys(
 ) -> DataFrame:
     """Run several grouping `steps`, all keyed by at least `keys`, on one shared shuffle.
 
+    This pays when the first step has about as many groups as rows, as deduplication does, so that
+    aggregating ahead of its shuffle would save nothing.
+
     Hot keys stay out of that shuffle. They go through `if_hot`, or else through the same steps,
     each of which then aggregates before it shuffles. They are looked for in `sized_by` if given,
     which saves recomputing `rows` just to count them.

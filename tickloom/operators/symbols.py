@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 
-from tickloom.operators.cleaning import final_bars, last_stored, timed_rows
+from tickloom.operators.cleaning import final_bars, last_stored, latest_versions, timed_rows
 from tickloom.operators.series import Series
 from tickloom.operators.skew import Transform, within_keys
 
@@ -12,6 +12,13 @@ def history_series(history: DataFrame) -> Series:
     return Series.of(history, ["symbol"], ["ts"], reduce=final_bars)
 
 
+def newest_final_bars(history: DataFrame) -> DataFrame:
+    """Each symbol's newest bar among those whose final version is complete."""
+    return within_keys(
+        history, ["symbol"], lambda bars: latest_versions(final_bars(bars), ["symbol"], "ts")
+    )
+
+
 def store_series(store: DataFrame, keep: Column) -> Series:
     """Each symbol's stored bars in time order: the last version of each, if it passes `keep`."""
     return Series.of(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite, narrow_price, narrow_volume
 from tickloom.functions.times import MICROS_PER_MINUTE, elapsed, utc_date
+from tickloom.models.scoring import current_models
 from tickloom.operators.cleaning import (
     drop_incomplete,
     latest_versions,
@@ -17,7 +18,7 @@ from tickloom.operators.cleaning import (
 )
 from tickloom.operators.messages import with_default_symbol
 from tickloom.operators.series import Running, Series
-from tickloom.operators.skew import within_keys
+from tickloom.operators.skew import lookup, within_keys
 from tickloom.schemas import BAR_KEY, BAR_VALUES, PRICES
 from tickloom.sources.tables import BAR_HISTORY, BAR_MESSAGES, PREDICTIONS, SAVED_MODELS
 from tickloom.storage import materialize
@@ -148,6 +149,27 @@ def measure_narrowing(history: DataFrame) -> DataFrame:
     )
 
 
+def measure_serving_skew(history: DataFrame, models: DataFrame) -> DataFrame:
+    """How far 32-bit prices move each symbol's predictions from those made at full precision.
+
+    Collinear prices can give a model large weights of opposite sign, which magnify the rounding.
+    Bars whose volume does not fit are counted as rejected, because scoring would refuse them.
+    """
+    shift = sum(F.col(f"w_{name}") * (narrow_price(name) - F.col(name)) for name in PRICES)
+    return (
+        lookup(drop_incomplete(history), current_models(models), ["symbol"], "inner")
+        .withColumn("shift", F.when(narrow_volume("volume").isNotNull(), F.abs(shift)))
+        .groupBy("symbol", "model_id")
+        .agg(
+            F.expr("count(shift) AS n_scored"),
+            F.expr("count(*) - count(shift) AS n_rejected"),
+            F.expr("avg(shift) AS mean_shift"),
+            F.expr("max(shift) AS max_shift"),
+            F.expr("max(10000 * try_divide(shift, abs(close))) AS max_shift_bp"),
+        )
+    )
+
+
 def profile_time_texts(store: DataFrame) -> DataFrame:
     """Group stored time texts by date and offset, counting where the date is not the UTC day."""
     problem = "IF(coalesce(ts_text, '') = '', 'missing', 'invalid')"
@@ -219,6 +241,12 @@ def narrowing_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_narrowing(BAR_HISTORY.load(spark, data_dir))
 
 
+def serving_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much scoring's 32-bit values change the predictions of each symbol's current model."""
+    history, models = BAR_HISTORY.load(spark, data_dir), SAVED_MODELS.load(spark, data_dir)
+    return measure_serving_skew(history, models)
+
+
 def timestamp_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored time texts by date prefix and offset."""
     return profile_time_texts(PREDICTIONS.load(spark, data_dir))

@@ -11,6 +11,7 @@ from tickloom.operators.candles import build_bars, resample
 from tickloom.operators.cleaning import drop_incomplete, latest_versions, with_day
 from tickloom.operators.ranking import top_per_group
 from tickloom.operators.skew import lookup, within_keys
+from tickloom.operators.symbols import newest_final_bars
 from tickloom.schemas import BAR_VALUES
 from tickloom.sources.outputs import save_table
 from tickloom.sources.tables import BAR_HISTORY, TICKS, VENDOR_POLLS
@@ -110,6 +111,11 @@ def load_history_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_period(BAR_HISTORY.load(spark, data_dir))
 
 
+def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's newest complete bar in the history: where a live feed has to take over."""
+    return newest_final_bars(BAR_HISTORY.load(spark, data_dir))
+
+
 def recover_bars_from_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars and revisions in the vendor's answers, including those never published."""
     return unpack_polls(VENDOR_POLLS.load(spark, data_dir))

@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models.scoring import current_models, predicted_price, score_by_symbol
-from tickloom.operators.cleaning import (
-    drop_incomplete,
-    final_bars,
-    latest_versions,
-    null_non_finite,
-)
-from tickloom.operators.skew import within_keys
+from tickloom.operators.cleaning import drop_incomplete, null_non_finite
+from tickloom.operators.symbols import newest_final_bars
 from tickloom.operators.temporal import as_of_join
 from tickloom.sources.outputs import save_table
 from tickloom.sources.tables import BAR_HISTORY, PREDICTIONS, SAVED_MODELS
@@ -46,9 +41,6 @@ def forecast(history: DataFrame, models: DataFrame, steps: int) -> DataFrame:
     """
     if steps < 1:
         raise ValueError(f"a forecast needs at least one step: {steps}")
-    newest = within_keys(
-        history, ["symbol"], lambda bars: latest_versions(final_bars(bars), ["symbol"], "ts")
-    )
     opened, closed = "element_at(closes, -2)", "element_at(closes, -1)"
     path = f"""aggregate(
         array_repeat(0, {steps - 1}),
@@ -60,7 +52,8 @@ def forecast(history: DataFrame, models: DataFrame, steps: int) -> DataFrame:
         )
     )"""
     return (
-        newest.join(current_models(models), "symbol")
+        newest_final_bars(history)
+        .join(current_models(models), "symbol")
         .withColumn("first_prediction", predicted_price())
         .selectExpr("symbol", "ts", "model_id", f"posexplode({path}) AS (step, predicted_price)")
         .where("step > 0")

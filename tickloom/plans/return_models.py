@@ -23,8 +23,9 @@ from tickloom.storage import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 HUBER_THRESHOLD_BP = 20.0
-# Trees average their labels, so one bad print would otherwise shift a whole leaf.
-_TREE_LABEL_LIMIT_BP = 1_000
+# Trees average their labels. Holding those within these quantiles keeps one bad print from
+# shifting a whole leaf.
+_TREE_LABEL_RANGE = [0.001, 0.999]
 
 
 def train_direction_model(spark: SparkSession, history_path: str, model_path: str) -> DataFrame:
@@ -86,10 +87,11 @@ def train_forest(
     ).withColumn("features", array_to_vector("features"))
     train, test = examples.where("subset = 'train'"), examples.where("subset = 'test'")
 
-    if train.isEmpty():
+    bounds = train.approxQuantile("actual_bp", _TREE_LABEL_RANGE, relativeError=2e-4)
+    if not bounds:
         predicted = test.withColumn("predicted_bp", F.lit(0.0))
     else:
-        limit = _TREE_LABEL_LIMIT_BP
+        label = F.greatest(F.lit(bounds[0]), F.least("actual_bp", F.lit(bounds[1])))
         forest = RandomForestRegressor(
             predictionCol="predicted_bp",
             numTrees=n_trees,
@@ -97,7 +99,7 @@ def train_forest(
             minInstancesPerNode=200,
             featureSubsetStrategy="all",
             seed=seed,
-        ).fit(train.withColumn("label", F.expr(f"greatest(-{limit}, least(actual_bp, {limit}))")))
+        ).fit(train.withColumn("label", label))
         saved = save_version(spark, model_path, forest.save)
         predicted = RandomForestRegressionModel.load(saved).transform(test)
     return predicted.select("bar_id", "symbol", "ts", "actual_bp", "predicted_bp")
