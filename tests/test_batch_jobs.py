@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import at, bar, deliver, frame, model, stored, tick, tuples
+from tests.support import at, bar, deliver, frame, model, physical_plan, stored, tick, tuples
 from tickloom.operators.candles import resample
-from tickloom.plans import bars, forecasts, maintenance, screens
+from tickloom.plans import bars, dashboard, forecasts, maintenance, screens
 from tickloom.sources.tables import BAR_HISTORY, PREDICTIONS, SAVED_MODELS, TICKS, open_store
 
 STORE = [stored(1, 0, 5.0), stored(2, 0, 6.0), stored(3, 1440), stored(4, 0, ts_text="NaT")]
@@ -35,6 +35,15 @@ def test_migration_partitions_by_day_and_sets_invalid_times_aside(spark, tmp_pat
     assert tuples(invalid, "pred_id", "ts_text") == [(4, "NaT")]
 
 
+@pytest.mark.parametrize("job", [maintenance.migrate_store, maintenance.compact_store])
+def test_the_dashboard_reads_a_rewritten_store_without_parsing_times(spark, tmp_path, job):
+    raw, typed = deliver(tmp_path / "store", PREDICTIONS, STORE), str(tmp_path / "typed")
+    job(spark, raw, typed)
+    before, after = (dashboard.latest_insight(open_store(spark, path)) for path in (raw, typed))
+    assert tuples(after) == tuples(before)
+    assert "RLIKE" not in physical_plan(after)
+
+
 def test_a_rescored_store_is_a_store(spark, tmp_path):
     store = deliver(tmp_path / "store", PREDICTIONS, [stored(1, 0, predicted_price=3.0)])
     models = deliver(tmp_path / "models", SAVED_MODELS, [model(1, intercept=1.0)])

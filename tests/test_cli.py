@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import sample_dir
@@ -48,3 +49,24 @@ def test_a_single_question_is_answered(run):
     highest = run(f"sql {store}", "SELECT max(high) FROM predictions WHERE high < 1e300")
     answer = run(f"ask {store}", "What is the highest high?")
     assert highest.splitlines()[3].strip("|") in answer
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "build-bars --ticks {data}/ticks.parquet --minutes 5",
+        "migrate --store {data}/predictions.parquet",
+        "compact --store {data}/predictions.parquet",
+        "rescore --store {data}/predictions.parquet --models {data}/saved_models.parquet",
+        "follow chart --source {data}/predictions.parquet",
+        "follow sessions --source {data}/bar_messages.parquet",
+        "alerts --source {data}/bar_messages.parquet --rules {data}/alert_rules.parquet",
+        "outcomes --source {data}/bar_messages.parquet --models {data}/saved_models.parquet",
+        "merge-history --source {data}/bar_messages.parquet --history {data}/bar_history.parquet",
+    ],
+    ids=lambda command: command.split(" --")[0],
+)
+def test_each_writing_command_fills_its_target(run, tmp_path, command):
+    once = " --checkpoint {out}/checkpoint --once" if "--source" in command else ""
+    run(command + " --target {out}/target" + once)
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) > 0

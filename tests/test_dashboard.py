@@ -63,6 +63,12 @@ def test_a_store_without_required_columns_is_refused(spark, tmp_path):
         open_store(spark, path)
 
 
+def test_a_store_without_symbols_holds_the_default_one(spark, tmp_path):
+    path = str(tmp_path / "store")
+    frame(spark, PREDICTIONS, [stored(1, 0)]).drop("symbol").write.parquet(path)
+    assert tuples(dashboard.chart_candles(open_store(spark, path)), "symbol") == [("ZQX1",)]
+
+
 def test_optional_columns_read_as_null(spark, tmp_path):
     path = str(tmp_path / "store")
     frame(spark, PREDICTIONS, [stored(1, 0)]).drop("volume", "predicted_price").write.parquet(path)

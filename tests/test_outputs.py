@@ -70,7 +70,7 @@ def test_changes_are_folded_once_they_pile_up(spark, tmp_path):
     for n in range(4):
         table.upsert(pairs(spark, a=n, **{f"k{n}": n}), f"batch-{n}")
     assert tuples(table.read()) == [("a", 3), ("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3)]
-    assert len(table.superseded()) == 3
+    assert [path.rpartition("_")[2] for path in table.superseded()] == ["batch-0", "batch-1"]
     read = " ".join(table.read().inputFiles())
     assert not any(Path(path).name in read for path in table.superseded())
 

@@ -22,7 +22,9 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
 
 
 def with_parsed_time(store: DataFrame) -> DataFrame:
-    """Add `ts`, the instant in `ts_text`, or null where the text is not a valid time."""
+    """Add `ts`, the instant in `ts_text` or null if that is invalid, unless the store has it."""
+    if "ts" in store.columns:
+        return store
     # Filters are not pushed through a generator, so each text is parsed once, not once per filter.
     return store.withColumn("ts", F.explode(F.array(parse_wire_time("ts_text"))))
 

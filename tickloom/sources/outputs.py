@@ -112,12 +112,12 @@ class KeyedTable(_Output):
         self.newest_by = [version, "_commit"] if version else ["_commit"]
         self.compact_after = compact_after
 
-    def has_batch(self, batch: str) -> bool:
-        return batch in {commit.batch for commit in self._commits()}
+    def exists(self) -> bool:
+        return bool(self._commits())
 
     def upsert(self, rows: DataFrame, batch: str, remove: str = "false") -> None:
         """Insert or replace `rows`, one per key. Those that pass `remove` delete their key."""
-        if self.has_batch(batch):
+        if batch in {commit.batch for commit in self._commits()}:
             _discard(rows)
             return
         self._commit(rows, batch, remove)
@@ -159,8 +159,9 @@ class KeyedTable(_Output):
         return self._commit(self.read(), self._COMPACTED, remove="false")
 
     def superseded(self) -> list[str]:
-        live = self._live()
-        return [f"{self.root.path}/{old.name}" for old in self._commits() if old < live[0]]
+        """The folded writes, except the last, by whose name a replay is still recognised."""
+        folded = self._commits()[: -len(self._live()) - 1]
+        return [f"{self.root.path}/{old.name}" for old in folded]
 
     def _commit(self, rows: DataFrame, batch: str, remove: str) -> str:
         commit = _next_write(self.root, "commit", batch)

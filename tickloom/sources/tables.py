@@ -16,8 +16,10 @@ from tickloom.schemas import (
     STRING,
     TIMESTAMP,
     VALUE_FIELDS,
+    extended,
     schema,
 )
+from tickloom.session import default_symbol
 from tickloom.sources.outputs import current_path
 from tickloom.storage import Location, empty_frame
 
@@ -65,6 +67,7 @@ PREDICTIONS = Table(
     "predictions",
     schema(pred_id=LONG, symbol=STRING, ts_text=STRING, **VALUE_FIELDS, predicted_price=DOUBLE),
 )
+TYPED_PREDICTIONS = Table("predictions", extended(PREDICTIONS.columns, ts=TIMESTAMP))
 SAVED_MODELS = Table(
     "saved_models",
     schema(model_id=LONG, symbol=STRING, saved_at=TIMESTAMP, **COEFFICIENT_FIELDS, n_train=LONG),
@@ -116,7 +119,8 @@ def open_store(spark: SparkSession, path: str) -> DataFrame:
     """Read a prediction store that scoring may not have written to yet.
 
     An absent or empty store has no rows. One without the time or a price column is refused; the
-    volume and the prediction are optional and read as null.
+    time may be `ts_text` or, as after migration, a typed `ts` that needs no parsing. The volume and
+    the prediction are optional and read as null, and a store without symbols holds the default one.
     """
     if not Location(spark, path).exists():
         return empty_frame(spark, PREDICTIONS.columns)
@@ -126,5 +130,7 @@ def open_store(spark: SparkSession, path: str) -> DataFrame:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return empty_frame(spark, PREDICTIONS.columns)
-    require_columns(present, ("ts_text", *PRICES), f"the store at {path}")
-    return PREDICTIONS.read(spark, path)
+    table, time = (TYPED_PREDICTIONS, "ts") if "ts" in present else (PREDICTIONS, "ts_text")
+    require_columns(present, (time, *PRICES), f"the store at {path}")
+    store = table.read(spark, path)
+    return store if "symbol" in present else store.fillna({"symbol": default_symbol(spark)})

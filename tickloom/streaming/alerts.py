@@ -25,6 +25,7 @@ ALERTS = schema(
 
 
 def alerts_table(spark: SparkSession, target: str) -> AppendTable:
+    """One row per rule that has fired."""
     return AppendTable(spark, f"{target}/alerts", ALERTS)
 
 

@@ -26,10 +26,12 @@ CHART_CANDLES = schema(symbol=STRING, ts=TIMESTAMP, pred_id=LONG, **PRICE_FIELDS
 
 
 def latest_values_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Each symbol's newest stored row, and how many rows it has."""
     return KeyedTable(spark, path, LATEST_VALUES, ["symbol"])
 
 
 def chart_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The candles within each symbol's trailing window, each in its latest version."""
     return KeyedTable(spark, path, CHART_CANDLES, BAR_KEY)
 
 

@@ -25,6 +25,7 @@ REFITTED_MODEL = schema(
 
 
 def refitted_model_table(spark: SparkSession, target: str) -> SnapshotTable:
+    """The pooled model so far, with the moments that the next refit starts from."""
     return SnapshotTable(spark, f"{target}/model", REFITTED_MODEL)
 
 

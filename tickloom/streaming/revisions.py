@@ -73,6 +73,7 @@ def _bar_table(spark: SparkSession, path: str, **extra: DataType) -> KeyedTable:
 
 
 def first_occurrences_table(spark: SparkSession, path: str) -> AppendTable:
+    """Each distinct version of each live bar, with the first message that held it."""
     return AppendTable(spark, path, schema(**_LIVE_BAR), partition_by="day")
 
 
@@ -93,6 +94,7 @@ def start_dropping_repeats(
 
 
 def merged_history_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The history with live bars merged in. Training can read the folder that `compact` gives."""
     return _bar_table(spark, path, origin=STRING)
 
 
@@ -111,7 +113,7 @@ def start_history_merge(
     for a bar that only messages know.
     """
     table = merged_history_table(spark, target)
-    if not table.has_batch("history"):
+    if not table.exists():
         untouched = within_keys(history, ["symbol"], final_bars).withColumns(
             {"msg_id": F.lit(None).cast("long"), "day": utc_date("ts"), "origin": F.lit("history")}
         )
@@ -128,6 +130,7 @@ def start_history_merge(
 
 
 def daily_candles_table(spark: SparkSession, target: str) -> KeyedTable:
+    """One candle per symbol and UTC day."""
     return KeyedTable(spark, f"{target}/candles", DAILY_CANDLES, ["symbol", "day"])
 
 
@@ -150,6 +153,7 @@ def start_daily_candles(
 
 
 def outcomes_table(spark: SparkSession, target: str) -> KeyedTable:
+    """One row per live bar whose next minute has arrived."""
     return KeyedTable(spark, f"{target}/outcomes", OUTCOMES, BAR_KEY)
 
 

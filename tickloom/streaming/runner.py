@@ -19,6 +19,7 @@ Job = Sequence[StreamingQuery]
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start a query from its checkpoint."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 

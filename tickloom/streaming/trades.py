@@ -87,6 +87,7 @@ def start_bar_building(
 
 
 def vwap_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per symbol and window with a counted trade."""
     return KeyedTable(spark, path, VWAP_WINDOWS, ["symbol", "window_start"])
 
 
