@@ -169,6 +169,16 @@ def test_closed_minutes_leave_no_state_and_late_ticks_are_set_aside(spark, paths
     assert [state.numRowsTotal for state in job[0].lastProgress.stateOperators] == [2, 2]
 
 
+def test_a_tick_stamped_in_the_future_closes_no_minute_early(spark, paths):
+    feed, target, checkpoint = paths("feed", "target", "checkpoint")
+    arrivals = [[tick(1, 0), tick(2, 600, delay=-599)], [tick(3, 0.5, delay=2)], [tick(4, 11)]]
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        for ticks in arrivals:
+            source = Folder(deliver(feed, TICKS, ticks), TICKS)
+            wait_for(trades.start_bar_building(spark, source, target, checkpoint, None))
+    assert tuples(trades.LIVE_BARS.read(spark, f"{target}/bars"), "ts", "n_ticks") == [(at(0), 2)]
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     ticks = frame(spark, TICKS, [tick(1, 0), tick(2, 1)] * 500).coalesce(1)
     assert tuples(trades.thin_out_copies(ticks), "tick_id", "ts") == [(1, at(0)), (2, at(1))]

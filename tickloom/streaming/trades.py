@@ -1,6 +1,7 @@
 """Event-time windows over the live trade feed, with state bounded by a watermark."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,10 +23,6 @@ LATENESS_MINUTES = 10
 LIVE_BARS = Table("live_bars", schema(symbol=STRING, ts=TIMESTAMP, **VALUE_FIELDS, n_ticks=LONG))
 VWAP_WINDOWS = schema(symbol=STRING, window_start=TIMESTAMP, n_ticks=LONG, volume=LONG, vwap=DOUBLE)
 
-# A tick stamped ahead of its arrival is replayed at its own time. Otherwise it could move the
-# watermark past trades that are still on time, and the result would depend on the batches.
-_REPLAY_ORDER = "greatest(received_at, ts)"
-
 
 def is_late(lateness: int) -> Column:
     """Whether a tick arrived more than `lateness` minutes after it was traded."""
@@ -46,16 +43,23 @@ def thin_out_copies(ticks: DataFrame) -> DataFrame:
     return ticks.mapInArrow(first_of_each, ticks.schema)
 
 
-def counted_trades(ticks: DataFrame, minutes: int, lateness: int) -> DataFrame:
+def counted_trades(
+    ticks: DataFrame, minutes: int, lateness: int, arrival: str = "received_at"
+) -> DataFrame:
     """Each valid trade of a stream once, unless it is late, in its `slot` of `minutes`.
 
-    Only these trades move the watermark. The slot takes over from `ts` as their event time, so a
-    trade behind the watermark still counts for as long as its slot is open.
+    The slot takes over from `ts` as the event time, so a trade counts for as long as its slot is
+    open. It closes once both the counted trades and the feed's `arrival` time are `lateness` past
+    its end. Without the second condition, one tick stamped in the future would close slots early.
     """
+    delay = f"{lateness} minutes"
     on_time = valid_trades(ticks).where(~is_late(lateness)).drop("received_at")
+    # This adds no rows, only a second watermark, and Spark follows the lower of the two.
+    clock = ticks.selectExpr(f"{arrival} AS ts").withWatermark("ts", delay).where("ts IS NULL")
     return (
         thin_out_copies(on_time)
-        .withWatermark("ts", f"{lateness} minutes")
+        .withWatermark("ts", delay)
+        .unionByName(clock, allowMissingColumns=True)
         .withColumn("slot", F.window("ts", f"{minutes} minutes"))
         .selectExpr("slot", "tick_id", "symbol", "unix_micros(ts) AS ts", "price", "size")
         .dropDuplicates(["tick_id", "slot"])
@@ -70,11 +74,12 @@ def start_bar_building(
     every: str | None = LIVE,
     minutes: int = 1,
     lateness: int = LATENESS_MINUTES,
+    arrival: str = "received_at",
 ) -> Job:
     """Append each bar to `<target>/bars` once it is final; late ticks go to `<target>/late`."""
     ticks = source.stream(spark)
     bars = (
-        counted_trades(ticks, minutes, lateness)
+        counted_trades(ticks, minutes, lateness, arrival)
         .groupBy("symbol", "slot")
         .agg(*trade_aggregates())
         .selectExpr("symbol", "slot.start AS ts", "* EXCEPT (symbol, slot)")
@@ -119,12 +124,15 @@ def start_sliding_vwap(
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute bars that the trade feed has closed."""
-    target = replay(spark, TICKS, data_dir, start_bar_building, _REPLAY_ORDER)
+    """The one-minute bars that end at least ten minutes before the newest counted trade."""
+    # A recording's clock stops at its end. Replaying each early tick at its own time lets the clock
+    # reach the newest trade, as it would live.
+    arrival = "greatest(received_at, ts)"
+    target = replay(spark, TICKS, data_dir, partial(start_bar_building, arrival=arrival), arrival)
     return LIVE_BARS.read(spark, f"{target}/bars")
 
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's volume-weighted average price over 15 minutes, every 5 minutes."""
-    target = replay(spark, TICKS, data_dir, start_sliding_vwap, _REPLAY_ORDER)
+    target = replay(spark, TICKS, data_dir, start_sliding_vwap, order="received_at")
     return vwap_table(spark, target).read()
