@@ -71,3 +71,10 @@ def test_a_screen_takes_any_condition_and_columns_and_can_show_itself(spark, cap
 def test_candles_that_would_cross_midnight_are_refused(spark):
     with pytest.raises(ValueError, match="must divide"):
         resample(frame(spark, BAR_HISTORY, []), [5, 7])
+
+
+def test_a_bar_gets_the_last_model_saved_by_its_time(spark):
+    saves = [model(2, saved_at=at(5)), model(3, saved_at=at(5)), model(1, saved_at=at(7))]
+    history = frame(spark, BAR_HISTORY, [bar(i, i) for i in (0, 5, 6, 7)] + [bar(9, 9, symbol="B")])
+    scored = forecasts.score_without_look_ahead(history, frame(spark, SAVED_MODELS, saves))
+    assert tuples(scored, "bar_id", "model_id") == [(0, None), (5, 3), (6, 3), (7, 1), (9, None)]
