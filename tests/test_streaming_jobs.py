@@ -80,6 +80,15 @@ def test_backfill_sends_every_complete_bar_in_order(spark, data_dir):
         assert list(json.loads(got["payload"]).items()) == wire_fields(sent)
 
 
+def test_backfilled_and_published_messages_can_share_a_folder(spark, paths):
+    polls, topic, incomplete, checkpoint = paths("polls", "topic", "incomplete", "checkpoint")
+    publishing.backfill(frame(spark, BAR_HISTORY, [bar(1, 0)]), Folder(topic))
+    source = Folder(deliver(polls, VENDOR_POLLS, [poll(2, bar(0, 1))]), VENDOR_POLLS)
+    job = publishing.start_publishing(spark, source, Folder(topic), incomplete, checkpoint, None)
+    wait_for(job)
+    assert tuples(Folder(topic).read(spark), "msg_id") == [(1,), (2,)]
+
+
 def test_the_scheduled_run_scores_narrowed_polls_with_the_fresh_model(spark, data_dir):
     train, _ = plain.pooled_split(plain.labelled_by_symbol(read_rows(BAR_HISTORY, data_dir)))
     fitted, expected = plain.least_squares(train), []

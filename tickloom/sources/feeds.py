@@ -6,11 +6,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.schemas import LONG, schema
 from tickloom.session import batch_bytes
-from tickloom.sources.outputs import SnapshotTable
+from tickloom.sources.outputs import AppendTable, SnapshotTable
 from tickloom.sources.tables import BAR_MESSAGES, Table
 from tickloom.storage import Location
 
@@ -63,12 +62,9 @@ class Folder:
         rows = self.stream(spark)
         return rows if last_id is None else rows.where(F.col(row_id) > last_id)
 
-    def write(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path)
-
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that delivers every row exactly once."""
-        return rows.writeStream.format("parquet").option("path", self.path)
+    def send(self, rows: DataFrame, batch: str) -> None:
+        """Add a batch, all at once and exactly once."""
+        AppendTable(rows.sparkSession, self.path, self.table.columns).append(rows, batch)
 
 
 @dataclass(frozen=True)
@@ -87,13 +83,10 @@ class Topic:
         """A stream of the messages sent after the job's first start, which Spark records itself."""
         return self._subscribe(spark, "latest")
 
-    def write(self, messages: DataFrame) -> None:
+    def send(self, messages: DataFrame, batch: str) -> None:
+        """Send a batch at least once, which is all that the connector offers."""
         to_records(messages).write.format("kafka").options(**self._options("topic")).save()
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that delivers every message at least once, which is all the connector offers."""
-        return to_records(messages).writeStream.format("kafka").options(**self._options("topic"))
-
     def _subscribe(self, spark: SparkSession, offsets: str) -> DataFrame:
         reader = spark.readStream.format("kafka").option("startingOffsets", offsets)
         return from_records(reader.options(**self._options("subscribe")).load())
@@ -108,16 +101,9 @@ class Console:
 
     n_rows: int = 20
 
-    def write(self, messages: DataFrame) -> None:
-        self._as_text(messages).show(self.n_rows, truncate=False)
-
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        writer = self._as_text(messages).writeStream.format("console")
-        return writer.options(numRows=self.n_rows, truncate=False)
-
-    @staticmethod
-    def _as_text(messages: DataFrame) -> DataFrame:
-        return messages.selectExpr("symbol", "string(payload) AS payload")
+    def send(self, messages: DataFrame, batch: str) -> None:
+        as_text = messages.selectExpr("symbol", "string(payload) AS payload")
+        as_text.show(self.n_rows, truncate=False)
 
 
 Feed = Folder | Topic

@@ -1,5 +1,7 @@
 """The producer side: publishing polled bars, and filling a topic from the history."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,16 @@ from tickloom.functions.numbers import is_finite
 from tickloom.models.dataset import in_load_order
 from tickloom.operators.cleaning import drop_incomplete
 from tickloom.operators.messages import encode_bars, read_back
-from tickloom.schemas import BAR_VALUES, LONG, extended
+from tickloom.schemas import BAR_VALUES, LONG, STRING, TIMESTAMP, VALUE_FIELDS, extended, schema
 from tickloom.sources.feeds import Folder, Target
+from tickloom.sources.outputs import AppendTable
 from tickloom.sources.tables import BAR_HISTORY, BAR_MESSAGES, VENDOR_POLLS, Table
 from tickloom.storage import scratch_folder
-from tickloom.streaming.runner import LIVE, Job, start, wait_for
+from tickloom.streaming.runner import LIVE, Job, cached, sink_micro_batches, wait_for
 
+INCOMPLETE_POLLS = schema(
+    poll_id=LONG, symbol=STRING, polled_at=TIMESTAMP, ts=TIMESTAMP, **VALUE_FIELDS
+)
 BACKFILLED_MESSAGES = Table("backfilled_messages", extended(BAR_MESSAGES.columns, position=LONG))
 
 
@@ -37,19 +43,20 @@ def start_publishing(
 
     Polls whose newest bar is incomplete are set aside in `incomplete_path`.
     """
-    bars = newest_bars(polls.stream(spark))
-    messages = encode_bars(bars.where("complete"), "poll_id", "polled_at")
-    incomplete = bars.where("NOT complete").drop("complete")
-    return [
-        start(target.stream_writer(messages), f"{checkpoint}/messages", every),
-        start(Folder(incomplete_path).stream_writer(incomplete), f"{checkpoint}/incomplete", every),
-    ]
+    incomplete = AppendTable(spark, incomplete_path, INCOMPLETE_POLLS)
+
+    def write(arrived: DataFrame, batch: str) -> None:
+        with cached(newest_bars(arrived)) as bars:
+            incomplete.append(bars.where("NOT complete"), batch)
+            target.send(encode_bars(bars.where("complete"), "poll_id", "polled_at"), batch)
+
+    return [sink_micro_batches(polls.stream(spark), write, checkpoint, every)]
 
 
 def backfill(history: DataFrame, target: Target) -> None:
     """Send every complete bar as a message. A folder also gets its `position` within its symbol."""
     bars = in_load_order(drop_incomplete(history)).numbered().rows()
-    target.write(encode_bars(bars, "bar_id", "ts", "position"))
+    target.send(encode_bars(bars, "bar_id", "ts", "position"), f"backfill-{uuid.uuid4()}")
 
 
 def publish_polled_bars(spark: SparkSession, data_dir: str) -> DataFrame:

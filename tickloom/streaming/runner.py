@@ -18,10 +18,11 @@ BatchWriter = Callable[[DataFrame, str], None]
 Job = Sequence[StreamingQuery]
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a query from its checkpoint."""
-    trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+def sink_to_folder(
+    stream: DataFrame, path: str, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Append a stream exactly once to a Parquet folder that nothing else writes to."""
+    return _start(stream.writeStream.format("parquet").option("path", path), checkpoint, every)
 
 
 def sink_micro_batches(
@@ -40,7 +41,7 @@ def sink_micro_batches(
         with short_lived_scratch():
             write(rows, f"{query_id}-{number}")
 
-    return start(stream.writeStream.outputMode(mode).foreachBatch(write_named), checkpoint, every)
+    return _start(stream.writeStream.outputMode(mode).foreachBatch(write_named), checkpoint, every)
 
 
 def wait_for(job: Job) -> None:
@@ -61,3 +62,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

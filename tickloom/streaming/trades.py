@@ -16,7 +16,7 @@ from tickloom.sources.feeds import Folder
 from tickloom.sources.outputs import KeyedTable
 from tickloom.sources.tables import TICKS, Table
 from tickloom.streaming.replay import replay
-from tickloom.streaming.runner import LIVE, Job, sink_micro_batches, start
+from tickloom.streaming.runner import LIVE, Job, sink_micro_batches, sink_to_folder
 
 LATENESS_MINUTES = 10
 
@@ -86,8 +86,8 @@ def start_bar_building(
     )
     late = ticks.where(is_late(lateness))
     return [
-        start(Folder(f"{target}/bars").stream_writer(bars), f"{checkpoint}/bars", every),
-        start(Folder(f"{target}/late").stream_writer(late), f"{checkpoint}/late", every),
+        sink_to_folder(bars, f"{target}/bars", f"{checkpoint}/bars", every),
+        sink_to_folder(late, f"{target}/late", f"{checkpoint}/late", every),
     ]
 
 
