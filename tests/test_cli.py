@@ -1,7 +1,8 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import sample_dir
+from tests.support import assert_same_rows, duckdb_over, sample_dir
+from tickloom.catalog import expected_sql
 from tickloom.cli import main
 from tickloom.sources.outputs import current_path
 
@@ -70,3 +71,13 @@ def test_each_writing_command_fills_its_target(run, tmp_path, command):
     once = " --checkpoint {out}/checkpoint --once" if "--source" in command else ""
     run(command + " --target {out}/target" + once)
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) > 0
+
+
+def test_an_upserted_table_can_be_read_back(run, spark, tmp_path):
+    run(
+        "follow daily-candles --source {data}/bar_messages.parquet --target {out}/days"
+        " --checkpoint {out}/checkpoint --once"
+    )
+    run("--output {out}/copy read daily-candles --target {out}/days")
+    expected = duckdb_over(sample_dir("sf0.001")).sql(expected_sql()["stream_daily_candles"])
+    assert_same_rows(spark.read.parquet(current_path(spark, str(tmp_path / "copy"))), expected)

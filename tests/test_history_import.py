@@ -1,8 +1,9 @@
 import json
+import os
 
 import pytest
 
-from tests.support import at, tuples, wire_time
+from tests.support import at, settings, tuples, wire_time
 from tickloom.sources.tables import BAR_HISTORY
 from tickloom.streaming.history_import import import_history
 
@@ -13,9 +14,10 @@ HEADER = "Id,Ticker,Datetime,Open,High,Low,Close,Volume"
 def run_import(spark, tmp_path):
     """Add a file to a download folder, import the folder and return the whole table."""
 
-    def run(name, *lines):
+    def run(name, *lines, modified=None):
         (tmp_path / "files").mkdir(exist_ok=True)
         (tmp_path / "files" / name).write_text("\n".join(lines))
+        os.utime(tmp_path / "files" / name, modified and (modified, modified))
         import_history(spark, str(tmp_path / "files"), name.split(".")[1], str(tmp_path / "bars"))
         return BAR_HISTORY.read(spark, str(tmp_path / "bars"))
 
@@ -40,6 +42,18 @@ def test_only_new_files_and_complete_rows_are_imported(run_import, tmp_path):
     assert days == ["day=2025-11-03", "day=2025-11-04"]
 
 
+def test_a_file_copied_in_with_an_old_date_is_imported(run_import):
+    run_import("new.csv", HEADER, "1,A,2025-11-03 10:00:00+00:00,1,1,1,1,1")
+    bars = run_import("old.csv", HEADER, "2,A,2001-11-05 10:00:00+00:00,1,1,1,1,1", modified=10**9)
+    assert tuples(bars, "bar_id") == [(1,), (2,)]
+
+
+def test_times_without_an_offset_are_read_as_utc_in_any_session(spark, run_import):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        bars = run_import("plain.csv", HEADER, "1,A,2025-11-03 10:00:00,1,1,1,1,1")
+    assert tuples(bars, "ts") == [(at(0),)]
+
+
 def test_csv_columns_are_found_by_name_and_the_ticker_is_optional(run_import):
     bars = run_import(
         "other.csv",

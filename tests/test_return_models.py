@@ -6,6 +6,7 @@ import pytest
 from tests import brute_force as plain
 from tests.support import bar, deliver, read_rows, records, sample_dir, tuples
 from tickloom.models.convex import LOGISTIC, huber, minimise
+from tickloom.models.scoring import load_scorer
 from tickloom.plans import return_models
 from tickloom.schemas import PRICES
 from tickloom.sources.tables import BAR_HISTORY
@@ -92,3 +93,9 @@ def test_forest_copes_with_next_to_no_training_rows(spark, tmp_path, n_bars):
     history = deliver(tmp_path / "history", BAR_HISTORY, [bar(i, i) for i in range(n_bars)])
     result = return_models.train_forest(spark, history, str(tmp_path / "model"))
     assert tuples(result, "actual_bp", "predicted_bp") == [(0.0, 0.0)]
+
+
+def test_scoring_refuses_a_model_that_does_not_predict_the_close(spark, awkward_dir, tmp_path):
+    return_models.train_robust_model(spark, BAR_HISTORY.path(awkward_dir), str(tmp_path))
+    with pytest.raises(ValueError, match="w_open"):
+        load_scorer(spark, str(tmp_path))

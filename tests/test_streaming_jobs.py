@@ -24,7 +24,8 @@ from tests.support import (
     wire_time,
 )
 from tickloom import session
-from tickloom.plans import dashboard
+from tickloom.models.scoring import load_scorer
+from tickloom.plans import dashboard, training
 from tickloom.schemas import BAR_VALUES, PRICES
 from tickloom.sources.feeds import Folder, Topic, from_records, message_feed, to_records
 from tickloom.sources.tables import (
@@ -37,7 +38,16 @@ from tickloom.sources.tables import (
     VENDOR_POLLS,
     open_store,
 )
-from tickloom.streaming import alerts, live_views, publishing, scheduled_run, scoring, trades
+from tickloom.streaming import (
+    alerts,
+    live_views,
+    model_updates,
+    publishing,
+    revisions,
+    scheduled_run,
+    scoring,
+    trades,
+)
 from tickloom.streaming.replay import deliveries
 from tickloom.streaming.runner import sink_micro_batches, wait_for
 
@@ -205,6 +215,27 @@ def test_invalid_rules_are_set_aside(spark, paths):
     assert tuples(invalid, "rule_id") == [(1,), (2,), (3,)]
 
 
+def test_training_can_read_the_merged_history(spark, paths):
+    topic, target, checkpoint, saved = paths("topic", "target", "checkpoint", "model")
+    history = frame(spark, BAR_HISTORY, [bar(i, i, 10.0 + i) for i in range(6)])
+    live = [message(i, i, 10.0 + i) for i in range(4, 11)]
+    source = Folder(deliver(topic, BAR_MESSAGES, live))
+    job = revisions.start_history_merge(spark, source, target, checkpoint, None, history=history)
+    wait_for(job)
+    merged = revisions.merged_history_table(spark, target).compact()
+    fitted = training.train_pooled_model(spark, merged, saved)
+    assert tuples(fitted, "n_train", "n_test") == [(8, 2)]
+
+
+def test_scoring_can_load_the_serving_table(spark, paths):
+    loads, serving, checkpoint = paths("loads", "serving", "checkpoint")
+    for saved in (model(2, intercept=2.0), model(1, intercept=1.0)):
+        source = Folder(deliver(loads, SAVED_MODELS, [saved]), SAVED_MODELS)
+        wait_for(model_updates.start_deployment(spark, source, serving, checkpoint, None))
+    scored = load_scorer(spark, serving)(frame(spark, BAR_HISTORY, [bar(1, 0)]))
+    assert tuples(scored, "predicted_price") == [(12.0,)]
+
+
 def test_a_failing_query_stops_the_rest_of_its_job(spark, paths):
     topic, first, second = paths("topic", "first", "second")
     stream = Folder(deliver(topic, BAR_MESSAGES, [message(1, 0)])).stream(spark)

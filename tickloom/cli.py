@@ -62,6 +62,17 @@ _LIVE_TABLES = {
     "refitted-model": (BAR_HISTORY, model_updates.start_refitting),
     "serving-models": (SAVED_MODELS, model_updates.start_deployment),
 }
+# The upserted tables, whose folders hold changes that have to be resolved on reading.
+_UPSERTED_TABLES = {
+    "vwap": trades.vwap_table,
+    "latest-values": live_views.latest_values_table,
+    "chart": live_views.chart_table,
+    "daily-candles": revisions.daily_candles_table,
+    "outcomes": revisions.outcomes_table,
+    "merged-history": revisions.merged_history_table,
+    "sessions": sessions.sessions_table,
+    "serving-models": model_updates.serving_table,
+}
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -172,6 +183,11 @@ def _merge_history(spark: SparkSession, args: Arguments) -> None:
     wait_for(revisions.start_history_merge(spark, *_stream_arguments(args), history=history))
 
 
+def _read(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the current rows of an upserted live table; with --output, save a plain copy."""
+    return _UPSERTED_TABLES[args.table](spark, args.target).read()
+
+
 def _stream_arguments(args: Arguments) -> tuple:
     return message_feed(args.source), args.target, args.checkpoint, args.every
 
@@ -229,6 +245,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream(_alerts, "source", "rules", "target")
     stream(_outcomes, "source", "models", "target")
     stream(_merge_history, "source", "history", "target")
+    command(_read, "target").add_argument("table", choices=_UPSERTED_TABLES)
     return parser
 
 

@@ -10,7 +10,7 @@ from tickloom.operators.cleaning import latest_versions
 from tickloom.operators.skew import Transform, lookup
 from tickloom.schemas import BAR_VALUES, COEFFICIENTS
 from tickloom.sources.outputs import next_version, save_table
-from tickloom.sources.tables import SAVED_MODELS
+from tickloom.sources.tables import SAVED_MODELS, require_columns
 from tickloom.storage import materialize
 
 
@@ -48,6 +48,8 @@ def load_scorer(spark: SparkSession, path: str) -> Transform:
     if pooled is None:
         return lambda bars: score_by_symbol(bars, models).drop("model_id")
 
+    present = [name for name in COEFFICIENTS if pooled[name] is not None]
+    require_columns(present, COEFFICIENTS, f"the model at {path}")
     coefficients = {name: F.lit(pooled[name]) for name in COEFFICIENTS}
     return lambda bars: bars.withColumns(coefficients).select(
         *bars.columns, predicted_price().alias("predicted_price")

@@ -22,6 +22,8 @@ VENDOR_COLUMNS = {
 }
 FILE_FORMATS = ("csv", "json")
 
+# A file stream would otherwise skip files dated a week before the newest one it has seen.
+_READ_OPTIONS = {"maxFileAge": "36500d", "timeZone": "UTC"}
 _TYPES = {theirs: BAR_HISTORY.columns[ours].dataType for theirs, ours in VENDOR_COLUMNS.items()}
 _REQUIRED = [theirs for theirs, ours in VENDOR_COLUMNS.items() if ours in ("ts", *PRICES)]
 
@@ -36,7 +38,7 @@ def stream_vendor_files(
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FILE_FORMATS)}")
-    options = dict(options or {})
+    options = {**_READ_OPTIONS, **(options or {})}
     if file_format == "csv":
         # CSV columns are matched by position, so Spark has to check every file's header.
         options = {"header": "true", "enforceSchema": "false", **options}
