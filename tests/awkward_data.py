@@ -34,6 +34,28 @@ QUESTIONS = [
     "average volume per day",
     "ÜBER\tall",
 ]
+TABLE_QUESTIONS = [
+    " Show\feverything\v",
+    "show everything",
+    "show everything now",
+    "show the top 7 bars by volume",
+    "show the top 007 bars by volume",
+    "show the top 0 bars by volume",
+    "show the top 3 bars by predicted price",
+    "show the top 1001 bars by low",
+    f"show the top {10**30} bars by close",
+    'how far is the "forecast" from volume for B',
+    'how far is the "forecast" from close for zqx1',
+    'how far is the "forecast" from high for low',
+    "moving average close over 1 bars",
+    "moving average close over 20 bars",
+    "MOVING average close over 20 bars 📉",
+    "moving average volume over 3 bars",
+    "moving highest predicted price over 3 bars",
+    "moving lowest open over 333 bars",
+    f"moving highest high over {10**30} bars",
+    "moving lowest open over 0 bars",
+]
 REPLIES = [
     None,
     "",
@@ -211,4 +233,6 @@ def _chat(rng: random.Random) -> list[dict]:
                 "content": rng.choice(QUESTIONS if role == "user" else REPLIES),
             }
         )
-    return entries
+    turn = {"session_id": 99, "agent": "web", "role": "user", "logged_at": SESSION_STARTS[-1]}
+    asked = enumerate(TABLE_QUESTIONS, start=len(entries))
+    return entries + [{"entry_id": entry_id, "content": text, **turn} for entry_id, text in asked]

@@ -33,6 +33,11 @@ def empty_dir(tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def paths(tmp_path):
+    return lambda *names: [str(tmp_path / name) for name in names]
+
+
 @pytest.fixture
 def as_if_huge(spark):
     with settings(spark, AS_IF_HUGE):

@@ -4,6 +4,7 @@ import io
 import json
 import math
 import os
+import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -31,6 +32,8 @@ AS_IF_HUGE = {
 
 
 def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -71,6 +74,10 @@ def tick(tick_id: int, minute: float, price: float | None = 10.0, delay: float =
     return {"tick_id": tick_id, "symbol": "A", **times, "price": price, "size": 1, **more}
 
 
+def poll(poll_id: int, *bars: dict, symbol: str = "A") -> dict:
+    return {"poll_id": poll_id, "symbol": symbol, "polled_at": at(poll_id), "bars": list(bars)}
+
+
 def model(model_id: int, symbol: str = "A", **more) -> dict:
     """A saved model that predicts no change, unless coefficients are overridden."""
     weights = {"w_open": 0.0, "w_high": 0.0, "w_low": 0.0, "w_close": 1.0, "w_volume": 0.0}
@@ -86,11 +93,13 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows), table.columns)
 
 
-def deliver(folder: Path | str, table: Table, rows: Iterable[dict]) -> str:
+def deliver(folder: Path | str, table: Table, rows: Iterable[dict], days_old: float = 0) -> str:
     """Add one Parquet file of `rows` to a folder, and return the folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     hidden = Path(folder) / f".{uuid.uuid4().hex}.parquet"
     pq.write_table(arrow_table(table, rows), hidden)
+    if days_old:
+        os.utime(hidden, (time.time() - days_old * 86_400,) * 2)
     hidden.rename(hidden.with_name(hidden.name.lstrip(".")))
     return str(folder)
 

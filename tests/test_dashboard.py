@@ -1,8 +1,23 @@
+import re
+
 import pytest
 
-from tests.support import INF, assert_same_rows, duckdb_over, frame, records, stored, tuples
+from tests.support import (
+    INF,
+    assert_same_rows,
+    deliver,
+    duckdb_over,
+    frame,
+    physical_plan,
+    records,
+    settings,
+    stored,
+    tuples,
+)
 from tickloom.catalog import expected_sql
-from tickloom.plans import dashboard
+from tickloom.operators.cleaning import timed_rows
+from tickloom.operators.temporal import trailing_window
+from tickloom.plans import dashboard, maintenance
 from tickloom.sources.tables import PREDICTIONS, open_store
 
 
@@ -24,6 +39,22 @@ def test_candles_are_ordered_by_instant_not_by_text(spark):
     assert tuples(dashboard.chart_candles(store, 60), "position", "pred_id") == [(1, 1), (2, 0)]
 
 
+def test_a_chart_reads_only_the_days_of_its_symbols_windows(spark, paths):
+    raw, typed = paths("raw", "typed")
+    midnight, daily = 14 * 60, [stored(n, -1440 * n) for n in range(1, 9)]
+    newest = [stored(10, midnight - 2), stored(11, midnight + 1), stored(12, -7200, symbol="QUIET")]
+    maintenance.migrate_store(spark, deliver(raw, PREDICTIONS, daily + newest), typed)
+    store = open_store(spark, typed)
+    assert tuples(dashboard.chart_candles(store), "pred_id") == [(10,), (11,), (12,)]
+    assert tuples(dashboard.chart_candles(store, symbols=["QUIET"]), "pred_id") == [(12,)]
+    assert tuples(dashboard.latest_insight(store, ["A", "a"]), "pred_id") == [(11,)]
+
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = physical_plan(trailing_window(timed_rows(store), 5))
+    (pruning,) = re.findall(r"PartitionFilters: \[[^]]*day[^]]*]", plan)
+    assert re.findall(r"\d{4}-\d\d-\d\d", pruning) == ["2025-10-29", "2025-11-03", "2025-11-04"]
+
+
 def test_an_unknown_time_frame_is_refused():
     with pytest.raises(ValueError, match="1 Hour"):
         dashboard.frame_minutes("1 Fortnight")

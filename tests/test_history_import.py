@@ -77,3 +77,19 @@ def test_a_key_missing_from_the_first_record_only_drops_that_record(run_import):
 def test_files_without_the_time_or_a_price_are_refused(run_import, name, line):
     with pytest.raises(ValueError, match="Datetime, Low$"):
         run_import(name, line)
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_each_new_file_is_judged_on_its_own_and_can_be_corrected(run_import, tmp_path, file_format):
+    def lines(record):
+        if file_format == "json":
+            return [json.dumps(record)]
+        return [",".join(record), ",".join(map(str, record.values()))]
+
+    no_close = {"Datetime": wire_time(at()), "Open": 1, "High": 1, "Low": 1, "Volume": 1}
+    run_import(f"a.{file_format}", *lines({"Id": 1, "Close": 2, **no_close}))
+    (tmp_path / "files" / "b").write_text("\n".join(lines({"Id": 2, "Close": 3, **no_close})))
+    with pytest.raises(ValueError, match=r"c \[1\]\.\w+ lacks required columns: Close$"):
+        run_import(f"c [1].{file_format}", *lines({"Id": 3, **no_close}))
+    bars = run_import(f"c [1].{file_format}", *lines({**no_close, "Close": 4, "Id": 3}))
+    assert tuples(bars, "bar_id", "close") == [(1, 2.0), (2, 3.0), (3, 4.0)]

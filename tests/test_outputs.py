@@ -1,4 +1,3 @@
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -70,9 +69,26 @@ def test_changes_are_folded_once_they_pile_up(spark, tmp_path):
     for n in range(4):
         table.upsert(pairs(spark, a=n, **{f"k{n}": n}), f"batch-{n}")
     assert tuples(table.read()) == [("a", 3), ("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3)]
-    assert [path.rpartition("_")[2] for path in table.superseded()] == ["batch-0", "batch-1"]
+    folded = [path.rpartition("_")[2] for path in table.superseded()]
+    assert folded == [f"batch-{n}/key=a" for n in range(3)]
+    assert [path.name for path in tmp_path.glob("*_compacted/key=*")] == ["key=a"]
     read = " ".join(table.read().inputFiles())
-    assert not any(Path(path).name in read for path in table.superseded())
+    assert not any(path in read for path in table.superseded())
+
+
+def test_any_reader_resolves_an_upserted_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS.columns, ["key"], partition_by="key")
+    table.upsert(pairs(spark, a=5, b=5, c=5), "first")
+    table.upsert(pairs(spark, a=1, b=0), "second", remove="n = 0")
+    assert tuples(PAIRS.read(spark, str(tmp_path))) == [("a", 1), ("c", 5)]
+    table.compact()
+    assert tuples(PAIRS.read(spark, str(tmp_path))) == [("a", 1), ("c", 5)]
+
+
+def test_a_table_without_a_required_column_is_refused(spark, tmp_path):
+    save_table(pairs(spark, a=1).drop("n"), str(tmp_path))
+    with pytest.raises(ValueError, match="lacks required columns: n$"):
+        PAIRS.read(spark, str(tmp_path))
 
 
 def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark):

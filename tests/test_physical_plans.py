@@ -49,3 +49,11 @@ def test_symbols_and_times_are_pushed_into_the_scan(spark, small_dir):
         plan = physical_plan(period.select("bar_id"))
     assert plan.count("In(symbol, [A,B])") == plan.count("GreaterThanOrEqual(ts,") == 2
     assert "close" not in plan
+
+
+@pytest.mark.parametrize("name", ["ema_macd", "rsi_and_atr", "predict_holdout_bars"])
+def test_a_large_series_is_built_once(spark, small_dir, as_if_huge, name):
+    result = QUERIES[name](spark, small_dir)
+    plan = physical_plan(result)
+    assert max(plan.count("Exchange "), plan.count("FileScan")) <= 2 and plan.count("Window ") <= 1
+    assert not any("bar_history" in path for path in result.inputFiles())

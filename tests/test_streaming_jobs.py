@@ -16,6 +16,7 @@ from tests.support import (
     frame,
     message,
     model,
+    poll,
     read_rows,
     records,
     settings,
@@ -52,15 +53,6 @@ from tickloom.streaming.replay import deliveries
 from tickloom.streaming.runner import sink_micro_batches, wait_for
 
 
-@pytest.fixture
-def paths(tmp_path):
-    return lambda *names: [str(tmp_path / name) for name in names]
-
-
-def poll(poll_id, *bars):
-    return {"poll_id": poll_id, "symbol": "A", "polled_at": at(poll_id), "bars": list(bars)}
-
-
 def published(data_dir):
     lasts = [(row, row["bars"][-1]) for row in read_rows(VENDOR_POLLS, data_dir) if row["bars"]]
     return [row | last for row, last in lasts if plain.is_complete(last) and last["ts"]]
@@ -90,13 +82,15 @@ def test_backfill_sends_every_complete_bar_in_order(spark, data_dir):
         assert list(json.loads(got["payload"]).items()) == wire_fields(sent)
 
 
-def test_backfilled_and_published_messages_can_share_a_folder(spark, paths):
+def test_backfilled_and_published_messages_share_a_folder_but_no_id(spark, paths):
     polls, topic, incomplete, checkpoint = paths("polls", "topic", "incomplete", "checkpoint")
-    publishing.backfill(frame(spark, BAR_HISTORY, [bar(1, 0)]), Folder(topic))
-    source = Folder(deliver(polls, VENDOR_POLLS, [poll(2, bar(0, 1))]), VENDOR_POLLS)
+    for _ in range(2):
+        publishing.backfill(frame(spark, BAR_HISTORY, [bar(1, 0), bar(2, 0.5)]), Folder(topic))
+    source = Folder(deliver(polls, VENDOR_POLLS, [poll(1, bar(0, 1))]), VENDOR_POLLS)
     job = publishing.start_publishing(spark, source, Folder(topic), incomplete, checkpoint, None)
     wait_for(job)
-    assert tuples(Folder(topic).read(spark), "msg_id") == [(1,), (2,)]
+    ids, times = zip(*tuples(Folder(topic).read(spark), "msg_id", "received_at"))
+    assert times == (at(0), at(0.5), at(1)) and len(set(ids)) == 3
 
 
 def test_the_scheduled_run_scores_narrowed_polls_with_the_fresh_model(spark, data_dir):
@@ -165,15 +159,40 @@ def test_a_live_stream_keeps_the_models_it_started_with(spark, paths):
     assert tuples(open_store(spark, store), "predicted_price") == [(10.0,), (10.0,)]
 
 
-def test_only_the_first_start_skips_the_backlog(spark, paths):
+@pytest.mark.parametrize("backlog", [[], [message(900, 0)]], ids=["empty", "filled"])
+def test_only_the_first_start_skips_the_backlog(spark, paths, backlog):
     topic, models, store, *others = paths("topic", "models", "store", "rejects", "checkpoint")
     deliver(models, SAVED_MODELS, [model(1)])
-    for msg_id in (1, 2):
-        source = Folder(deliver(topic, BAR_MESSAGES, [message(msg_id, 0)]))
-        wait_for(scoring.start_scoring(spark, source, models, store, *others, None, True))
+    Folder(topic).create(spark)
+    for arrived in (backlog, [message(2, 0)]):
+        if arrived:
+            deliver(topic, BAR_MESSAGES, arrived)
+        wait_for(scoring.start_scoring(spark, Folder(topic), models, store, *others, None, True))
     assert tuples(open_store(spark, store), "pred_id") == [(2,)]
 
 
+def test_a_file_dated_a_month_back_is_scored_after_a_restart(spark, paths):
+    topic, models, store, *others = paths("topic", "models", "store", "rejects", "checkpoint")
+    deliver(models, SAVED_MODELS, [model(1)])
+    for msg_id, days_old in [(1, 0), (2, 30)]:
+        source = Folder(deliver(topic, BAR_MESSAGES, [message(msg_id, 0)], days_old))
+        wait_for(scoring.start_scoring(spark, source, models, store, *others, None))
+    assert tuples(open_store(spark, store), "pred_id") == [(1,), (2,)]
+
+
+def test_ticks_before_1970_are_counted(spark, paths):
+    feed, bars, vwap, first, second = paths("feed", "bars", "vwap", "first", "second")
+    long_ago = -80 * 365 * 1440
+    source = Folder(deliver(feed, TICKS, [tick(1, long_ago), tick(2, long_ago + 11)]), TICKS)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        wait_for(trades.start_bar_building(spark, source, bars, first, None))
+        wait_for(trades.start_sliding_vwap(spark, source, vwap, second, None))
+    assert tuples(trades.LIVE_BARS.read(spark, f"{bars}/bars"), "ts") == [(at(long_ago),)]
+    assert tuples(trades.vwap_table(spark, vwap).read(), "window_start", "n_ticks") == [
+        (at(long_ago + minute), 1 + (minute == 0)) for minute in range(-10, 15, 5)
+    ]
+
+
 def test_closed_minutes_leave_no_state_and_late_ticks_are_set_aside(spark, paths):
     feed, target, checkpoint = paths("feed", "target", "checkpoint")
     arrivals = [[tick(1, 0, 5.0), tick(2, 10.9)], [tick(3, 0.9, 6.0, delay=10), tick(4, 11)]]
@@ -222,11 +241,20 @@ def test_training_can_read_the_merged_history(spark, paths):
     source = Folder(deliver(topic, BAR_MESSAGES, live))
     job = revisions.start_history_merge(spark, source, target, checkpoint, None, history=history)
     wait_for(job)
-    merged = revisions.merged_history_table(spark, target).compact()
-    fitted = training.train_pooled_model(spark, merged, saved)
+    fitted = training.train_pooled_model(spark, target, saved)
     assert tuples(fitted, "n_train", "n_test") == [(8, 2)]
 
 
+def test_one_message_upserts_one_candle_even_without_broadcasts(spark, paths, as_if_huge):
+    topic, target, checkpoint = paths("topic", "target", "checkpoint")
+    all_symbols = [message(n, 0, symbol=f"S{n}") for n in range(9)]
+    for arrived in (all_symbols, [message(9, 1, symbol="S0")]):
+        source = Folder(deliver(topic, BAR_MESSAGES, arrived))
+        wait_for(revisions.start_daily_candles(spark, source, target, checkpoint, None))
+    written = spark.read.parquet(f"{target}/candles").where("_commit = 2")
+    assert tuples(written, "symbol", "n_bars") == [("S0", 2)]
+
+
 def test_scoring_can_load_the_serving_table(spark, paths):
     loads, serving, checkpoint = paths("loads", "serving", "checkpoint")
     for saved in (model(2, intercept=2.0), model(1, intercept=1.0)):
@@ -266,3 +294,19 @@ def test_messages_survive_the_trip_through_kafka_records(spark):
     assert tuples(received, "symbol", "payload") == tuples(messages, "symbol", "payload")
     assert received.select("msg_id").distinct().count() == 2
     assert message_feed("kafka://a:9092,b:9092/bars") == Topic("a:9092,b:9092", "bars")
+
+
+def test_a_topic_is_read_in_bounded_batches_on_all_cores_unless_its_address_says_otherwise(spark):
+    with settings(spark, {session.BATCH_BYTES: "128000"}):
+        options = Topic("a:9092", "bars").read_options(spark)
+    assert options["maxOffsetsPerTrigger"] == "1000"
+    assert options["minPartitions"] == str(spark.sparkContext.defaultParallelism)
+    assert message_feed("kafka://a/b?minPartitions=3").read_options(spark)["minPartitions"] == "3"
+
+
+def test_the_scheduled_run_goes_through_the_given_feed(spark, paths):
+    polls, history, work, topic = paths("polls", "history", "work", "elsewhere")
+    deliver(polls, VENDOR_POLLS, [poll(1, bar(0, 0))])
+    deliver(history, BAR_HISTORY, [bar(i, i, 10.0 + i) for i in range(10)])
+    stored = scheduled_run.run_all(spark, polls, history, work, Folder(topic))
+    assert tuples(stored, "pred_id") == tuples(Folder(topic).read(spark), "msg_id") == [(1,)]

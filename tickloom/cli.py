@@ -10,7 +10,7 @@ from tickloom import catalog
 from tickloom.models.scoring import load_scorer
 from tickloom.operators.cleaning import with_parsed_time
 from tickloom.plans import answers, bars, dashboard, forecasts, maintenance, return_models, training
-from tickloom.session import build_session
+from tickloom.session import build_session, default_symbol
 from tickloom.sources.feeds import Folder, message_feed, message_target
 from tickloom.sources.outputs import save_table
 from tickloom.sources.tables import (
@@ -27,14 +27,18 @@ from tickloom.sources.vendor_files import FILE_FORMATS
 from tickloom.streaming import (
     alerts,
     history_import,
+    live_chart,
     live_views,
     model_updates,
     publishing,
+    repairs,
+    retraining,
     revisions,
     scheduled_run,
     scoring,
     sessions,
     trades,
+    upkeep,
 )
 from tickloom.streaming.runner import LIVE, wait_for
 
@@ -98,18 +102,34 @@ def _score(spark: SparkSession, args: Arguments) -> None:
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish, train and score whatever has arrived since the last run."""
-    return scheduled_run.run_all(spark, args.polls, args.history, args.work)
+    feed = args.feed and message_feed(args.feed)
+    return scheduled_run.run_all(spark, args.polls, args.history, args.work, feed)
 
 
 def _candles(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show each symbol's candles within a time frame."""
-    shown = dashboard.chart_candles(open_store(spark, args.store), args.time_frame)
+    shown = dashboard.chart_candles(open_store(spark, args.store), args.time_frame, args.symbol)
     return shown.orderBy("symbol", "position")
 
 
 def _insight(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show each symbol's latest close and prediction."""
-    return dashboard.latest_insight(open_store(spark, args.store)).orderBy("symbol")
+    return dashboard.latest_insight(open_store(spark, args.store), args.symbol).orderBy("symbol")
+
+
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Publish and score all polls, and show one symbol's chart at every refresh."""
+    charts = live_chart.serve_chart(
+        spark,
+        Folder(args.polls, VENDOR_POLLS),
+        message_feed(args.feed),
+        *(args.models, args.store, args.rejects, args.incomplete, args.checkpoint),
+        symbol=args.symbol or default_symbol(spark),
+        time_frame=args.time_frame,
+        refresh_seconds=args.refresh or None,
+    )
+    for chart in charts:
+        chart.orderBy("position").show(args.rows, truncate=False)
 
 
 def _ask(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -158,6 +178,29 @@ def _rescore(spark: SparkSession, args: Arguments) -> DataFrame:
     return forecasts.rescore_store(spark, args.store, args.models, args.target)
 
 
+def _maintain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a copy of the store with new messages added and each bar once, freshly scored."""
+    locations = (args.models, args.store, args.target, args.work)
+    return upkeep.maintain_store(spark, message_feed(args.source), *locations)
+
+
+def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge live bars into the history, refit each symbol's model and deploy it."""
+    locations = (args.history, args.models, args.work)
+    return retraining.retrain(spark, message_feed(args.source), *locations)
+
+
+def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Send and score the history's bars that the store lacks."""
+    locations = (args.models, args.store, args.rejects, args.checkpoint)
+    return repairs.repair_store(spark, args.history, message_feed(args.feed), *locations)
+
+
+def _replay_quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Score the quarantined messages that are complete but wrongly written."""
+    repairs.replay_quarantine(spark, args.quarantine, args.models, args.store, args.kept)
+
+
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Keep a live table current from its feed."""
     table, start_job = _LIVE_TABLES[args.table]
@@ -194,7 +237,8 @@ def _stream_arguments(args: Arguments) -> tuple:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
-        prog="tickloom", epilog="A feed of messages is a folder or kafka://servers/topic."
+        prog="tickloom",
+        epilog="A feed of messages is a folder or kafka://servers/topic?option=value.",
     )
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
     parser.add_argument("--output", help="save the whole result as a table at this path")
@@ -225,11 +269,17 @@ def build_parser() -> argparse.ArgumentParser:
     stream(_score, "source", "models", "store", "rejects").add_argument(
         "--skip-backlog", action="store_true", help="begin at the newest message"
     )
-    command(_run, "polls", "history", "work")
-    command(_candles, "store").add_argument(
-        "--time-frame", default=dashboard.DEFAULT_TIME_FRAME, help="minutes, or a label: '1 Hour'"
-    )
-    command(_insight, "store")
+    command(_run, "polls", "history", "work").add_argument("--feed", help="default: WORK/topic")
+    candles, insight = command(_candles, "store"), command(_insight, "store")
+    outputs = ("store", "rejects", "incomplete", "checkpoint")
+    watch = command(_watch, "polls", "feed", "models", *outputs)
+    watch.add_argument("--symbol", help="default: the default instrument")
+    watch.add_argument("--refresh", type=int, default=60, help="seconds; 0 catches up and stops")
+    for view in (candles, insight):
+        view.add_argument("--symbol", action="append", help="may be repeated (default: all)")
+    for view in (candles, watch):
+        default = dashboard.DEFAULT_TIME_FRAME
+        view.add_argument("--time-frame", default=default, help="minutes, or a label: '1 Hour'")
     command(_ask, "store").add_argument("question")
     command(_sql, "store").add_argument("statement")
     command(_query, "data").add_argument("name", choices=catalog.named_queries(), metavar="name")
@@ -241,6 +291,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(_migrate, "store", "target")
     command(_compact, "store", "target")
     command(_rescore, "store", "models", "target")
+    command(_maintain, "source", "models", "store", "target", "work")
+    command(_retrain, "source", "history", "models", "work")
+    command(_repair, "history", "feed", "models", "store", "rejects", "checkpoint")
+    command(_replay_quarantine, "quarantine", "models", "store", "kept")
     stream(_follow, "source", "target").add_argument("table", choices=_LIVE_TABLES)
     stream(_alerts, "source", "rules", "target")
     stream(_outcomes, "source", "models", "target")

@@ -23,6 +23,11 @@ def format_wire_time(ts: str) -> Column:
     return F.expr(f"concat(CAST({clock} AS STRING), '+00:00')")
 
 
+def whole_seconds(ts: str) -> Column:
+    """An instant with its fraction of a second cut."""
+    return F.expr(f"timestamp_micros(unix_micros({ts}) - pmod(unix_micros({ts}), 1000000))")
+
+
 def utc_date(ts: str) -> Column:
     """The UTC calendar date of an instant."""
     return F.expr(f"date_from_unix_date(CAST({_periods(ts, MINUTES_PER_DAY)} AS INT))")

@@ -42,6 +42,11 @@ def read_back(messages: DataFrame) -> DataFrame:
     )
 
 
+def is_live() -> Column:
+    """Whether a message's id follows its arrival. Those sent from the history have negative ids."""
+    return F.col("msg_id") >= 0
+
+
 def with_default_symbol(messages: DataFrame) -> DataFrame:
     """Assign messages without a key to the session's default instrument."""
     return messages.fillna({"symbol": default_symbol(messages.sparkSession)})

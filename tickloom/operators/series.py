@@ -84,7 +84,9 @@ class Series:
         hot = HotKeys.find(rows if sized_by is None else sized_by, keys)
         if not hot:
             return cls(keys, order, reduce(rows.repartition(*keys)))
-        ranged = reduce(rows.where(hot.condition)).repartitionByRange(hot.pieces, *keys, *order)
+        # Stored first, so that sampling for the range bounds does not scan the whole table again.
+        hot_rows = materialize(reduce(rows.where(hot.condition)))
+        ranged = hot_rows.repartitionByRange(hot.pieces, *keys, *order)
         # Range bounds come from a sample, so they have to be fixed before the slices are reused.
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
         return cls(keys, order, reduce(rows.where(~hot.condition).repartition(*keys)), sliced)

@@ -40,7 +40,7 @@ class HotKeys:
         """Count `rows` by key in one pass over the key columns, unless the input is small."""
         spark = rows.sparkSession
         floor, tasks = hot_key_rows(spark), shuffle_partitions(spark)
-        if scanned_bytes(rows) <= floor * _STORED_BYTES_PER_ROW:
+        if _is_small(rows):
             return cls()
         bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
         counts = dict(rows.groupBy(bucket).count().collect())
@@ -52,6 +52,15 @@ class HotKeys:
         return cls(bucket.isin(list(hot)), pieces)
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Materialize rows that are used again and again, unless their input is too small to matter."""
+    return rows if _is_small(rows) else materialize(rows)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return scanned_bytes(rows) <= hot_key_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+
+
 def use_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
     """Spread `rows` ahead of costly per-row work, if their scan is too small to use every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.skew import computed_once
+
 _MAX_BLOCK_ROWS = 1_024
 _MAX_SCALE = 1e100
 _SMALLEST_DOUBLE = math.ulp(0.0)
@@ -27,7 +29,7 @@ def decaying_sums(rows: DataFrame, keys: Sequence[str], decays: Mapping[str, flo
     def decayed(steps: str) -> dict:
         return {u: F.expr(f"{u} * pow({decay!r}D, {steps})") for u, decay in decays.items()}
 
-    blocks = rows.selectExpr(
+    blocks = computed_once(rows).selectExpr(
         "*", f"(position - 1) DIV {size} AS _block", f"(position - 1) % {size} AS _step"
     )
     handed_on = (

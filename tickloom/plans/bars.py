@@ -13,7 +13,7 @@ from tickloom.operators.ranking import top_per_group
 from tickloom.operators.skew import lookup, within_keys
 from tickloom.operators.symbols import newest_final_bars
 from tickloom.schemas import BAR_VALUES
-from tickloom.sources.outputs import save_table
+from tickloom.sources.outputs import save_by_day
 from tickloom.sources.tables import BAR_HISTORY, TICKS, VENDOR_POLLS
 from tickloom.storage import scratch_folder
 
@@ -22,8 +22,8 @@ CANDLE_MINUTES = (5, 15, 60, 1440)
 
 
 def write_bars(spark: SparkSession, ticks_path: str, bars_path: str, minutes: int = 1) -> DataFrame:
-    """Build bars from all trades, however late, and replace the table at `bars_path` with them."""
-    return save_table(build_bars(TICKS.read(spark, ticks_path), minutes), bars_path)
+    """Build bars from all trades, however late, and save them by UTC day at `bars_path`."""
+    return save_by_day(build_bars(TICKS.read(spark, ticks_path), minutes), bars_path).drop("day")
 
 
 def select_period(

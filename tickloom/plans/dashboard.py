@@ -4,6 +4,8 @@ A time frame looks back from each symbol's newest stored time, not from the cloc
 bound. It only filters: bars are not resampled, and a bar that was stored twice appears twice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from tickloom.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY
 from tickloom.models.scoring import current_models, score_by_symbol
 from tickloom.operators.candles import build_bars
 from tickloom.operators.cleaning import latest_versions, null_non_finite, timed_rows
-from tickloom.operators.series import Series
+from tickloom.operators.series import Running, Series
+from tickloom.operators.skew import computed_once
 from tickloom.operators.temporal import trailing_intervals, trailing_window, with_anchor
 from tickloom.schemas import BAR_VALUES, PRICES
 from tickloom.sources.tables import PREDICTIONS, SAVED_MODELS, TICKS, open_store
@@ -47,16 +50,45 @@ def frame_minutes(time_frame: int | str) -> int:
     return TIME_FRAMES[time_frame]
 
 
-def chart_candles(store: DataFrame, time_frame: int | str = DEFAULT_TIME_FRAME) -> DataFrame:
-    """Each symbol's stored candles within a time frame, with their `position` in time order."""
-    shown = trailing_window(timed_rows(store), frame_minutes(time_frame))
-    numbered = Series.of(shown, ["symbol"], ["ts", "pred_id"], sized_by=store).numbered().rows()
-    return numbered.select("pred_id", "symbol", "ts", "position", *PRICES)
+def chart_candles(
+    store: DataFrame,
+    time_frame: int | str = DEFAULT_TIME_FRAME,
+    symbols: Sequence[str] | None = None,
+) -> DataFrame:
+    """The stored candles of all or some symbols within a time frame, numbered in time order."""
+    candles = _chart(_only(store, symbols).drop("volume", "predicted_price"), time_frame).rows()
+    return candles.select("pred_id", "symbol", "ts", "position", *PRICES)
+
+
+def instrument_chart(
+    store: DataFrame, symbol: str, time_frame: int | str = DEFAULT_TIME_FRAME
+) -> DataFrame:
+    """One symbol's candles with their predictions, each beside the latest close and prediction.
+
+    The latest values are those of the chart's own last candle, so the two always agree.
+    """
+    newest = Running("max", "struct(ts, pred_id, close, predicted_price)", "all")
+    candles = _chart(_only(store, [symbol]), time_frame).running(newest=newest).rows()
+    return candles.selectExpr(
+        *("pred_id", "symbol", "ts", "position", *PRICES, "predicted_price"),
+        "newest.close AS latest_close",
+        "newest.predicted_price AS latest_predicted",
+    )
+
+
+def _only(store: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
+    return store if symbols is None else store.where(F.col("symbol").isin(list(symbols)))
+
+
+def _chart(store: DataFrame, time_frame: int | str) -> Series:
+    shown = computed_once(trailing_window(timed_rows(store), frame_minutes(time_frame)))
+    return Series.of(shown, ["symbol"], ["ts", "pred_id"]).numbered()
 
 
-def latest_insight(store: DataFrame) -> DataFrame:
-    """Each symbol's newest row, with a line of text that states its close and prediction."""
-    latest = null_non_finite(latest_versions(timed_rows(store), ["symbol"], "ts", "pred_id"))
+def latest_insight(store: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
+    """The newest row of all or some symbols, with a line that states its close and prediction."""
+    rows = timed_rows(_only(store, symbols))
+    latest = null_non_finite(latest_versions(rows, ["symbol"], "ts", "pred_id"))
     return latest.selectExpr(
         "symbol",
         "pred_id",

@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models.scoring import current_models, predicted_price, score_by_symbol
-from tickloom.operators.cleaning import drop_incomplete, null_non_finite
+from tickloom.operators.cleaning import drop_incomplete, null_non_finite, with_parsed_time
 from tickloom.operators.symbols import newest_final_bars
 from tickloom.operators.temporal import as_of_join
-from tickloom.sources.outputs import save_table
-from tickloom.sources.tables import BAR_HISTORY, PREDICTIONS, SAVED_MODELS
+from tickloom.sources.outputs import save_by_day
+from tickloom.sources.tables import BAR_HISTORY, PREDICTIONS, SAVED_MODELS, open_store
 from tickloom.storage import scratch_folder
 
 
 def rescore_store(
     spark: SparkSession, store_path: str, models_path: str, target_path: str
 ) -> DataFrame:
-    """Write a new store in which every row is scored by its symbol's current model.
+    """Write a new store, by UTC day, in which every row is scored by its symbol's current model.
 
     The earlier prediction is kept as `old_price`, and never stands in for a missing new one.
     """
-    store = null_non_finite(PREDICTIONS.read(spark, store_path))
+    store = null_non_finite(with_parsed_time(open_store(spark, store_path)))
     models = current_models(SAVED_MODELS.read(spark, models_path))
     rescored = score_by_symbol(store.withColumnRenamed("predicted_price", "old_price"), models)
-    return save_table(rescored, target_path)
+    return save_by_day(rescored, target_path)
 
 
 def score_without_look_ahead(history: DataFrame, models: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from tickloom.operators.cleaning import null_non_finite, timed_rows, with_parsed
 from tickloom.operators.series import Series
 from tickloom.operators.symbols import per_stored_symbol
 from tickloom.schemas import BAR_KEY, BAR_VALUES
-from tickloom.sources.outputs import save_table
-from tickloom.sources.tables import PREDICTIONS
+from tickloom.sources.outputs import save_by_day, save_table
+from tickloom.sources.tables import PREDICTIONS, open_store
 from tickloom.storage import scratch_folder
 
 _STORED_VALUES = (*BAR_VALUES, "predicted_price")
@@ -22,8 +22,8 @@ def migrate_store(spark: SparkSession, store_path: str, target_path: str) -> Dat
     `position` numbers each symbol's rows by instant, which the stored text does not sort by. Rows
     without a valid time go, unchanged, to the table `<target_path>/invalid_times`.
     """
-    store = PREDICTIONS.read(spark, store_path)
-    invalid = with_parsed_time(store).where("ts IS NULL").drop("ts")
+    store = open_store(spark, store_path)
+    invalid = with_parsed_time(store).where("ts IS NULL").drop("ts", "day")
     save_table(invalid, f"{target_path}/invalid_times")
     series = Series.of(timed_rows(store), ["symbol"], ["ts", "pred_id"], sized_by=store)
     typed = null_non_finite(series.numbered().rows()).select(
@@ -50,9 +50,9 @@ def collapse_versions(rows: DataFrame) -> DataFrame:
 
 
 def compact_store(spark: SparkSession, store_path: str, target_path: str) -> DataFrame:
-    """Replace `target_path` with one row for each bar of the store."""
-    compacted = per_stored_symbol(PREDICTIONS.read(spark, store_path), collapse_versions)
-    return save_table(compacted, target_path)
+    """Replace `target_path` with one row for each bar of the store, partitioned by UTC day."""
+    compacted = per_stored_symbol(open_store(spark, store_path), collapse_versions)
+    return save_by_day(compacted, target_path).drop("day")
 
 
 def migrate_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:

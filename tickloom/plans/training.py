@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.models import moments
 from tickloom.models.dataset import label, label_and_split
 from tickloom.models.scoring import predicted_price, save_models
-from tickloom.operators.skew import lookup
+from tickloom.operators.skew import computed_once, lookup
 from tickloom.schemas import BAR_VALUES, COEFFICIENTS
 from tickloom.sources.outputs import save_table
 from tickloom.sources.tables import BAR_HISTORY, SAVED_MODELS
@@ -107,7 +107,7 @@ def tune_symbol_models(
 
 def predict_holdout(history: DataFrame, min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
     """Predict each test row with a model of its symbol's training rows; null if too few."""
-    split = label_and_split(history)
+    split = computed_once(label_and_split(history))
     train = moments.summarize(split.where("subset = 'train'"), "symbol")
     models = moments.fit(train.where(f"moments.n >= {min_rows}"), "moments").drop("moments")
     return lookup(split.where("subset = 'test'"), models, ["symbol"]).select(

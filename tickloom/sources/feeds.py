@@ -3,33 +3,35 @@
 import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.schemas import LONG, schema
 from tickloom.session import batch_bytes
-from tickloom.sources.outputs import AppendTable, SnapshotTable
+from tickloom.sources.outputs import AppendTable
 from tickloom.sources.tables import BAR_MESSAGES, Table
 from tickloom.storage import Location
 
+# A file stream would otherwise skip files dated a week before the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _MAX_TOPIC_PARTITIONS = 2**16
+_MESSAGE_BYTES = 128
 
 
 @dataclass(frozen=True)
 class Folder:
     """Parquet files of one kind of table that arrive in a folder, or a single such file.
 
-    A backlog is read oldest file first, in micro-batches of bounded size, unless `at_once` is set.
+    A delivery of several files should be a subfolder that is renamed into place, as `send` does.
     """
 
     path: str
     table: Table = BAR_MESSAGES
-    at_once: bool = False
 
     @classmethod
     def recorded(cls, table: Table, data_dir: str) -> "Folder":
-        """A table of a data folder, for jobs whose result does not depend on the order."""
+        """A table of a data folder."""
         return cls(table.path(data_dir), table)
 
     def create(self, spark: SparkSession) -> None:
@@ -41,31 +43,43 @@ class Folder:
         return reader.parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """A stream of all rows, from the first."""
-        path = self.path
-        if Location(spark, path).is_file():
-            # A file stream accepts a folder or a glob, so a single file is spelled as a glob.
-            parent, name = posixpath.split(path)
-            path = posixpath.join(parent, "{" + name + "}")
-        reader = spark.readStream.schema(self.table.columns).option("recursiveFileLookup", True)
-        if not self.at_once:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
-        return reader.parquet(path)
+        """A stream of all rows, in micro-batches of bounded size that may split a delivery."""
+        return self._stream(spark, maxBytesPerTrigger=batch_bytes(spark))
+
+    def stream_in_order(self, spark: SparkSession) -> DataFrame:
+        """A stream in which no row overtakes one of its own or an earlier delivery.
+
+        File dates say nothing about the order of rows, so each micro-batch takes all the whole
+        deliveries that are waiting.
+        """
+        return self._stream(spark)
 
     def stream_new(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """A stream of the rows whose ids follow those present when `checkpoint` was first used."""
-        row_id = self.table.columns.names[0]
-        start = SnapshotTable(spark, f"{checkpoint}/start", schema(last_id=LONG))
-        if start.read().isEmpty():
-            start.replace(self.read(spark).select(F.max(row_id).alias("last_id")))
-        last_id = start.read().first().last_id
-        rows = self.stream(spark)
-        return rows if last_id is None else rows.where(F.col(row_id) > last_id)
+        """A stream without the files that were present when `checkpoint` was first used.
+
+        They are entered into the checkpoint as done, without being read.
+        """
+        progress = Location(spark, checkpoint)
+        if not (progress / "started").exists() and not progress.glob("commits/[0-9]*"):
+            backlog = self._stream(spark).writeStream.foreachBatch(lambda rows, number: None)
+            backlog = backlog.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+            backlog.start().awaitTermination()
+            (progress / "started").make_folder()
+        return self.stream(spark)
 
     def send(self, rows: DataFrame, batch: str) -> None:
         """Add a batch, all at once and exactly once."""
         AppendTable(rows.sparkSession, self.path, self.table.columns).append(rows, batch)
 
+    def _stream(self, spark: SparkSession, **limits: int) -> DataFrame:
+        path = self.path
+        if Location(spark, path).is_file():
+            # A file stream accepts a folder or a glob, so a single file is spelled as a glob.
+            parent, name = posixpath.split(path)
+            path = posixpath.join(parent, "{" + name + "}")
+        options = {"recursiveFileLookup": True, **FILES_OF_ANY_AGE, **limits}
+        return spark.readStream.schema(self.table.columns).options(**options).parquet(path)
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -75,10 +89,17 @@ class Topic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def create(self, spark: SparkSession) -> None:
+        """Leave it to the broker, which creates a topic when it is first used."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """A stream of all retained messages, from the first."""
         return self._subscribe(spark, "earliest")
 
+    def stream_in_order(self, spark: SparkSession) -> DataFrame:
+        """The same as `stream`: batches follow the offsets, so every key keeps its order."""
+        return self.stream(spark)
+
     def stream_new(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """A stream of the messages sent after the job's first start, which Spark records itself."""
         return self._subscribe(spark, "latest")
@@ -87,9 +108,17 @@ class Topic:
         """Send a batch at least once, which is all that the connector offers."""
         to_records(messages).write.format("kafka").options(**self._options("topic")).save()
 
+    def read_options(self, spark: SparkSession) -> dict[str, str]:
+        """The connector's options: batches are bounded, and all cores share a busy partition."""
+        return {
+            "maxOffsetsPerTrigger": str(max(1, batch_bytes(spark) // _MESSAGE_BYTES)),
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **self._options("subscribe"),
+        }
+
     def _subscribe(self, spark: SparkSession, offsets: str) -> DataFrame:
         reader = spark.readStream.format("kafka").option("startingOffsets", offsets)
-        return from_records(reader.options(**self._options("subscribe")).load())
+        return from_records(reader.options(**self.read_options(spark)).load())
 
     def _options(self, role: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, role: self.name, **self.options}
@@ -111,13 +140,14 @@ Target = Feed | Console
 
 
 def message_feed(address: str) -> Feed:
-    """The topic at `kafka://servers/name`, or the folder at any other address."""
+    """The topic at `kafka://servers/name?option=value&...`, or the folder at any other address."""
     if not address.startswith("kafka://"):
         return Folder(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
+    place, _, options = address.removeprefix("kafka://").partition("?")
+    servers, _, name = place.partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://servers/topic, got {address}")
-    return Topic(servers, name)
+    return Topic(servers, name, dict(parse_qsl(options)))
 
 
 def message_target(address: str) -> Target:
@@ -131,7 +161,10 @@ def to_records(messages: DataFrame) -> DataFrame:
 
 
 def from_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. A key stays in one partition, so its ids rise with arrival."""
+    """Kafka records as messages. A key stays in one partition, so its ids rise with arrival.
+
+    A producer that sends no key has to keep to one partition for the same to hold.
+    """
     return records.selectExpr(
         f"offset * {_MAX_TOPIC_PARTITIONS} + partition AS msg_id",
         "string(key) AS symbol",

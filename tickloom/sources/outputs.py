@@ -7,6 +7,7 @@ table already holds is not applied again, which makes replayed micro-batches har
 deletes data: `superseded` lists the folders that a retention job may expire.
 """
 
+import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -16,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.operators.cleaning import latest_versions
-from tickloom.operators.skew import fits_broadcast
+from tickloom.functions.times import utc_date
+from tickloom.operators.cleaning import latest_versions, with_day
+from tickloom.operators.skew import Transform, fits_broadcast, lookup
 from tickloom.schemas import BOOLEAN, LONG, extended
-from tickloom.storage import Location, empty_frame
+from tickloom.storage import Location, empty_frame, materialize
 
 
 class _Write(NamedTuple):
@@ -55,12 +57,20 @@ class _Output:
             return empty_frame(self.spark, self.columns)
         return self.spark.read.schema(self.columns).parquet(path).selectExpr(*self.columns.names)
 
+    def _scan(self, folders: Sequence[str], columns: StructType) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, columns)
+        return self.spark.read.schema(columns).option("basePath", self.root.path).parquet(*folders)
+
 
 class AppendTable(_Output):
     """A table that only grows. Any Parquet reader or file stream can read its folder."""
 
+    def holds(self, batch: str) -> bool:
+        return (self.root / f"batch={batch}").exists()
+
     def append(self, rows: DataFrame, batch: str) -> None:
-        if (self.root / f"batch={batch}").exists():
+        if self.holds(batch):
             _discard(rows)
         else:
             self._write(rows.selectExpr(*self.columns.names), f"batch={batch}")
@@ -68,6 +78,11 @@ class AppendTable(_Output):
     def read(self) -> DataFrame:
         return self._read(self.root.path if self.root.exists() else None)
 
+    def read_batches(self, prefix: str) -> DataFrame:
+        """The rows of the batches whose names start with `prefix`."""
+        batches = [f"{self.root.path}/{name}" for name in self.root.glob(f"batch={prefix}*")]
+        return self._scan(batches, self.columns).selectExpr(*self.columns.names)
+
 
 class SnapshotTable(_Output):
     """A table that every write replaces as a whole."""
@@ -90,8 +105,9 @@ class KeyedTable(_Output):
 
     Changes are appended, and reading keeps each key's newest: the one with the highest `version`
     column if the table has one, and among equals the one written last. After every
-    `compact_after` writes, the changes are folded into one folder if they outweigh the rest of the
-    table. A `partition_by` column must follow from the key.
+    `compact_after` writes, each partition whose changes outweigh the rest of it is folded into one
+    folder. Partitions must follow from the key: they are a `partition_by` column, or the UTC day of
+    the time column `day_of`.
     """
 
     _COMPACTED = "compacted"
@@ -105,86 +121,113 @@ class KeyedTable(_Output):
         *,
         version: str | None = None,
         partition_by: str | None = None,
+        day_of: str | None = None,
         compact_after: int = 30,
     ):
-        super().__init__(spark, path, columns, partition_by)
+        super().__init__(spark, path, columns, "day" if day_of else partition_by)
         self.key = list(key)
-        self.newest_by = [version, "_commit"] if version else ["_commit"]
+        self.version = version
+        self.day_of = day_of
         self.compact_after = compact_after
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str, stored: StructType) -> "KeyedTable | None":
+        """The table at `path` if its files, whose schema is `stored`, hold upserted changes."""
+        if "_commit" not in stored.names:
+            return None
+        own = [field for field in stored if field.name not in ("_commit", "_removed", "commit")]
+        return cls(spark, path, StructType(own), **json.loads(stored["_commit"].metadata["layout"]))
+
     def exists(self) -> bool:
         return bool(self._commits())
 
+    def holds(self, batch: str) -> bool:
+        return bool(self.root.glob(f"commit=*_{batch}"))
+
     def upsert(self, rows: DataFrame, batch: str, remove: str = "false") -> None:
         """Insert or replace `rows`, one per key. Those that pass `remove` delete their key."""
-        if batch in {commit.batch for commit in self._commits()}:
+        if self.holds(batch):
             _discard(rows)
-            return
-        self._commit(rows, batch, remove)
-        live = self._live()
-        if len(live) % self.compact_after == 0:
-            oldest, *later = [(self.root / commit.name).size() for commit in live]
-            if sum(later) >= oldest:
-                self.compact()
+        elif self._commit(rows, batch, remove).number % self.compact_after == 0:
+            self._fold([paths for paths in self._live_partitions() if self._is_outweighed(paths)])
 
     def read(self, where: Column | None = None, needed: DataFrame | None = None) -> DataFrame:
         """The current rows. Partitions that only one write has touched are not shuffled.
 
         `where` prunes the scan before versions are compared, so it must not fail a version of a key
-        while passing an older one. If `needed`, a table of key columns, is small enough to
-        broadcast, rows that match none of it are left out as well.
+        while passing an older one. With `needed`, a table of key columns, rows that match none of
+        it are left out as well.
         """
-        stored = extended(self.columns, _commit=LONG, _removed=BOOLEAN)
+        if needed is not None and not fits_broadcast(needed):
+            needed = materialize(needed.distinct())
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            rows = rows if where is None else rows.where(where)
+            return rows if needed is None else lookup(rows, needed, needed.columns, "left_semi")
+
+        return self._resolve(self._live_partitions(), narrow)
 
-        def scan(paths: list[str]) -> DataFrame:
-            if not paths:
-                return empty_frame(self.spark, stored)
-            rows = self.spark.read.schema(stored).option("basePath", self.root.path).parquet(*paths)
-            if where is not None:
-                rows = rows.where(where)
-            if needed is not None and fits_broadcast(needed):
-                rows = rows.join(F.broadcast(needed), needed.columns, "left_semi")
-            return rows
-
-        partitions = self._live_partitions()
-        settled = scan([paths[0] for paths in partitions if len(paths) == 1])
-        revised = scan([path for paths in partitions if len(paths) > 1 for path in paths])
-        current = settled.unionByName(
-            latest_versions(revised, self.key, *self.newest_by), allowMissingColumns=True
+    def compact(self) -> None:
+        """Fold the changes of every partition that has any. The others are not rewritten."""
+        self._fold([paths for paths in self._live_partitions() if len(paths) > 1])
+
+    def superseded(self) -> list[str]:
+        """The folded folders, except those of the last batch, by which a replay is recognised."""
+        live = {path for paths in self._live_partitions() for path in paths}
+        last = [commit.name for commit in self._commits() if commit.batch != self._COMPACTED][-1:]
+        folders = [name for name in self._folders() if name.partition("/")[0] not in last]
+        return [path for name in folders if (path := f"{self.root.path}/{name}") not in live]
+
+    def _resolve(
+        self, partitions: list[list[str]], narrow: Transform = lambda rows: rows
+    ) -> DataFrame:
+        stored = extended(self.columns, _commit=LONG, _removed=BOOLEAN)
+        settled = [paths[0] for paths in partitions if len(paths) == 1]
+        revised = [path for paths in partitions if len(paths) > 1 for path in paths]
+        newest_by = [self.version, "_commit"] if self.version else ["_commit"]
+        current = narrow(self._scan(settled, stored)).unionByName(
+            latest_versions(narrow(self._scan(revised, stored)), self.key, *newest_by),
+            allowMissingColumns=True,
         )
         return current.where("NOT _removed").selectExpr(*self.columns.names)
 
-    def compact(self) -> str:
-        """Fold all changes into one folder of plain Parquet, and return its path."""
-        return self._commit(self.read(), self._COMPACTED, remove="false")
+    def _is_outweighed(self, paths: list[str]) -> bool:
+        changes = sum(Location(self.spark, path).size() for path in paths[1:])
+        return changes > 0 and changes >= Location(self.spark, paths[0]).size()
 
-    def superseded(self) -> list[str]:
-        """The folded writes, except the last, by whose name a replay is still recognised."""
-        folded = self._commits()[: -len(self._live()) - 1]
-        return [f"{self.root.path}/{old.name}" for old in folded]
+    def _fold(self, partitions: list[list[str]]) -> None:
+        if partitions:
+            self._commit(self._resolve(partitions), self._COMPACTED, remove="false")
 
-    def _commit(self, rows: DataFrame, batch: str, remove: str) -> str:
+    def _commit(self, rows: DataFrame, batch: str, remove: str) -> _Write:
         commit = _next_write(self.root, "commit", batch)
-        bookkeeping = (f"{commit.number}L AS _commit", f"{remove} AS _removed")
-        return self._write(rows.selectExpr(*self.columns.names, *bookkeeping), commit.name)
+        # The files say how they are to be resolved, so that any reader can do so.
+        layout = {"key": self.key, "version": self.version, "partition_by": self.partition_by}
+        number = F.lit(commit.number).cast("long")
+        changes = rows.select(
+            *self.columns.names,
+            *([utc_date(self.day_of).alias("day")] if self.day_of else []),
+            number.alias("_commit", metadata={"layout": json.dumps(layout)}),
+            F.expr(remove).alias("_removed"),
+        )
+        self._write(changes, commit.name)
+        return commit
 
     def _commits(self) -> list[_Write]:
         return _list_writes(self.root, "commit")
 
-    def _live(self) -> list[_Write]:
-        commits = self._commits()
-        folded = [i for i, commit in enumerate(commits) if commit.batch == self._COMPACTED]
-        return commits[max(folded, default=0) :]
+    def _folders(self) -> list[str]:
+        partition = f"/{self.partition_by}=*" if self.partition_by else ""
+        return self.root.glob(f"commit=*{partition}")
 
     def _live_partitions(self) -> list[list[str]]:
-        """For each partition, the folders that hold its rows."""
-        live = {commit.name for commit in self._live()}
-        pattern = f"commit=*/{self.partition_by}=*" if self.partition_by else "commit=*"
+        """For each partition, the folders that hold its rows, from its last folding on."""
         folders = defaultdict(list)
-        for folder in self.root.glob(pattern):
+        for folder in self._folders():
             commit, _, partition = folder.partition("/")
-            if commit in live:
-                folders[partition].append(f"{self.root.path}/{folder}")
+            if commit.endswith(f"_{self._COMPACTED}"):
+                folders[partition].clear()
+            folders[partition].append(f"{self.root.path}/{folder}")
         return list(folders.values())
 
 
@@ -195,6 +238,11 @@ def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> D
     return table.read()
 
 
+def save_by_day(rows: DataFrame, path: str) -> DataFrame:
+    """`save_table`, partitioned by an added `day`, the UTC date of `ts`."""
+    return save_table(with_day(rows), path, partition_by="day")
+
+
 def save_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Replace what is at `path` with any folder that `write` fills, and return that folder."""
     root = Location(spark, path)

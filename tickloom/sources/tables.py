@@ -4,12 +4,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from tickloom.operators.cleaning import with_day, with_parsed_time
 from tickloom.schemas import (
     BINARY,
     COEFFICIENT_FIELDS,
+    DATE,
     DOUBLE,
     LONG,
     PRICES,
@@ -20,7 +22,7 @@ from tickloom.schemas import (
     schema,
 )
 from tickloom.session import default_symbol
-from tickloom.sources.outputs import current_path
+from tickloom.sources.outputs import KeyedTable, current_path
 from tickloom.storage import Location, empty_frame
 
 
@@ -30,14 +32,23 @@ class Table:
 
     name: str
     columns: StructType
+    optional: tuple[str, ...] = ()
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read a table of this kind from anywhere. Columns that it lacks read as null."""
-        rows = spark.read.schema(self.columns).parquet(current_path(spark, path))
-        return rows.selectExpr(*self.columns.names)
+        """The current rows of a plain, replaced or upserted table of this kind.
+
+        Optional columns that it lacks read as null; without any other it is refused.
+        """
+        path = current_path(spark, path)
+        stored = _stored_columns(spark.read, path) or self.columns
+        required = [name for name in self.columns.names if name not in self.optional]
+        require_columns(stored.names, required, f"the table at {path}")
+        if upserted := KeyedTable.found_at(spark, path, stored):
+            return upserted.read().to(self.columns)
+        return spark.read.schema(self.columns).parquet(path).selectExpr(*self.columns.names)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read this table from a data folder."""
@@ -59,7 +70,11 @@ VENDOR_POLLS = Table(
         bars=ArrayType(schema(ts=TIMESTAMP, **VALUE_FIELDS)),
     ),
 )
-BAR_HISTORY = Table("bar_history", schema(bar_id=LONG, symbol=STRING, ts=TIMESTAMP, **VALUE_FIELDS))
+BAR_HISTORY = Table(
+    "bar_history",
+    schema(bar_id=LONG, symbol=STRING, ts=TIMESTAMP, **VALUE_FIELDS),
+    optional=("bar_id",),
+)
 BAR_MESSAGES = Table(
     "bar_messages", schema(msg_id=LONG, symbol=STRING, received_at=TIMESTAMP, payload=BINARY)
 )
@@ -67,10 +82,11 @@ PREDICTIONS = Table(
     "predictions",
     schema(pred_id=LONG, symbol=STRING, ts_text=STRING, **VALUE_FIELDS, predicted_price=DOUBLE),
 )
-TYPED_PREDICTIONS = Table("predictions", extended(PREDICTIONS.columns, ts=TIMESTAMP))
+TYPED_PREDICTIONS = Table("predictions", extended(PREDICTIONS.columns, ts=TIMESTAMP, day=DATE))
 SAVED_MODELS = Table(
     "saved_models",
     schema(model_id=LONG, symbol=STRING, saved_at=TIMESTAMP, **COEFFICIENT_FIELDS, n_train=LONG),
+    optional=("model_id", "symbol", "saved_at", "n_train"),
 )
 ALERT_RULES = Table(
     "alert_rules",
@@ -115,22 +131,49 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
         raise ValueError(f"{source} lacks required columns: {', '.join(missing)}")
 
 
-def open_store(spark: SparkSession, path: str) -> DataFrame:
+def open_store(spark: SparkSession, path: str, **also_keep: DataType) -> DataFrame:
     """Read a prediction store that scoring may not have written to yet.
 
-    An absent or empty store has no rows. One without the time or a price column is refused; the
-    time may be `ts_text` or, as after migration, a typed `ts` that needs no parsing. The volume and
-    the prediction are optional and read as null, and a store without symbols holds the default one.
+    A store is what was saved at `path`, plus all batches that scoring has appended there. An absent
+    or empty one has no rows. One without the time or a price column is refused; the time may be
+    `ts_text` or a typed `ts` that needs no parsing. The volume and the prediction are optional and
+    read as null, and a store without symbols holds the default one. The partition column `day` and
+    the columns `also_keep` are there if the store has them.
     """
-    if not Location(spark, path).exists():
+    root = Location(spark, path)
+    if not root.exists():
         return empty_frame(spark, PREDICTIONS.columns)
+    saved, wanted = current_path(spark, path), extended(TYPED_PREDICTIONS.columns, **also_keep)
+    if saved == path and root.glob("*.parquet"):
+        saved = f"{path}/*.parquet"
+    if saved == path or not root.glob("batch=*"):
+        return _store_part(spark, saved, wanted)
+
+    def dated(part: DataFrame) -> DataFrame:
+        return part if "day" in part.columns else with_day(with_parsed_time(part))
+
+    appended = dated(_store_part(spark, f"{path}/batch=*", wanted, basePath=path))
+    return dated(_store_part(spark, saved, wanted)).unionByName(appended, allowMissingColumns=True)
+
+
+def _store_part(spark: SparkSession, path: str, wanted: StructType, **options: str) -> DataFrame:
+    stored = _stored_columns(spark.read.options(**options), path)
+    if stored is None:
+        return empty_frame(spark, PREDICTIONS.columns)
+    time = "ts" if "ts" in stored.names else "ts_text"
+    require_columns(stored.names, (time, *PRICES), f"the store at {path}")
+    names = {*PREDICTIONS.columns.names, *stored.names}
+    columns = StructType([column for column in wanted if column.name in names])
+    rows = spark.read.options(**options).schema(columns).parquet(path).selectExpr(*columns.names)
+    return rows if "symbol" in stored.names else rows.fillna({"symbol": default_symbol(spark)})
+
+
+def _stored_columns(reader: DataFrameReader, path: str) -> StructType | None:
+    """The schema of the Parquet files at `path`, or None if there are none."""
     try:
-        present = spark.read.parquet(current_path(spark, path)).columns
+        return reader.parquet(path).schema
     except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+        # The folder of a stream that has written nothing gives this message under another name.
+        if "Unable to infer schema" not in str(error):
             raise
-        return empty_frame(spark, PREDICTIONS.columns)
-    table, time = (TYPED_PREDICTIONS, "ts") if "ts" in present else (PREDICTIONS, "ts_text")
-    require_columns(present, (time, *PRICES), f"the store at {path}")
-    store = table.read(spark, path)
-    return store if "symbol" in present else store.fillna({"symbol": default_symbol(spark)})
+        return None

@@ -1,6 +1,11 @@
 """Reading a vendor's history downloads, as CSV or JSON lines, under our column names."""
 
-from collections.abc import Mapping
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import compress
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.schemas import PRICES, STRING, schema
 from tickloom.session import default_symbol
 from tickloom.sources.tables import BAR_HISTORY, require_columns
+from tickloom.storage import empty_frame
 
 # The vendor's column names, and ours.
 VENDOR_COLUMNS = {
@@ -22,47 +28,59 @@ VENDOR_COLUMNS = {
 }
 FILE_FORMATS = ("csv", "json")
 
-# A file stream would otherwise skip files dated a week before the newest one it has seen.
-_READ_OPTIONS = {"maxFileAge": "36500d", "timeZone": "UTC"}
+_READ_OPTIONS = {"header": "true", "timeZone": "UTC"}
 _TYPES = {theirs: BAR_HISTORY.columns[ours].dataType for theirs, ours in VENDOR_COLUMNS.items()}
 _REQUIRED = [theirs for theirs, ours in VENDOR_COLUMNS.items() if ours in ("ts", *PRICES)]
 
 
-def stream_vendor_files(
-    spark: SparkSession, path: str, file_format: str, options: Mapping[str, str] | None = None
+def read_vendor_files(
+    spark: SparkSession, paths: Sequence[str], file_format: str, options: Mapping[str, str]
 ) -> DataFrame:
-    """A stream of the bars in a folder of vendor files; values that do not parse are null.
+    """The bars in some vendor files; values that do not parse are null.
 
-    Files that lack the time or a price column are refused with a `ValueError`. Those without a
-    ticker column hold the default symbol.
+    Each file is judged by its own header or keys. One that lacks the time or a price column is
+    refused with a `ValueError` that names both. One without a ticker holds the default symbol.
     """
-    if file_format not in FILE_FORMATS:
-        raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FILE_FORMATS)}")
-    options = {**_READ_OPTIONS, **(options or {})}
-    if file_format == "csv":
-        # CSV columns are matched by position, so Spark has to check every file's header.
-        options = {"header": "true", "enforceSchema": "false", **options}
-        present = spark.read.options(**options).csv(path).columns
-    else:
-        present = _json_keys(spark, path)
-    if present:
-        require_columns(present, _REQUIRED, f"the {file_format} input at {path}")
+    options = {**_READ_OPTIONS, **options}
+    lines = spark.read.text(_literally(paths)).selectExpr("_metadata.file_path AS file", "value")
+    lines = lines.where("trim(value) != ''")
+    layouts = _csv_headers(lines, options) if file_format == "csv" else _json_keys(lines)
+    files_by_layout = defaultdict(list)
+    for file, names in sorted(layouts.items()):
+        require_columns(names, _REQUIRED, f"the file {unquote(file)}")
+        files_by_layout[names].append(unquote(file))
 
-    names = present if present and file_format == "csv" else list(VENDOR_COLUMNS)
-    declared = schema(**{name: _TYPES.get(name, STRING) for name in names})
-    rows = spark.readStream.format(file_format).schema(declared).options(**options).load(path)
-    absent = {name: F.lit(None).cast(kind) for name, kind in _TYPES.items() if name not in names}
-    bars = rows.withColumns(absent).select(*VENDOR_COLUMNS).toDF(*VENDOR_COLUMNS.values())
-    return bars.fillna({"symbol": "" if "Ticker" in present else default_symbol(spark)})
+    bars = empty_frame(spark, BAR_HISTORY.columns)
+    for names, files in files_by_layout.items():
+        declared = schema(**{name: _TYPES.get(name, STRING) for name in names})
+        rows = spark.read.load(_literally(files), file_format, declared, **options)
+        renamed = rows.to(schema(**_TYPES)).toDF(*VENDOR_COLUMNS.values())
+        symbol = "" if "Ticker" in names else default_symbol(spark)
+        bars = bars.union(renamed.fillna({"symbol": symbol}))
+    return bars
 
 
-def _json_keys(spark: SparkSession, path: str) -> list[str]:
-    """The vendor columns that occur in the records. The first record usually settles it."""
-    keys = spark.read.text(path).select(F.json_object_keys("value").alias("keys")).dropna()
-    first = keys.first()
-    if first is None:
-        return []
-    if set(VENDOR_COLUMNS) <= set(first["keys"]):
-        return first["keys"]
-    known = keys.select(F.explode("keys").alias("key")).where(F.col("key").isin(*VENDOR_COLUMNS))
-    return first["keys"] + known.select(F.collect_set("key")).first()[0]
+def _csv_headers(lines: DataFrame, options: Mapping[str, str]) -> dict[str, tuple[str, ...]]:
+    first_lines = (
+        lines.where("_metadata.file_block_start = 0")
+        .withColumn("place", F.monotonically_increasing_id())
+        .groupBy("file")
+        .agg(F.min_by("value", "place"))
+    )
+    separator = options.get("sep", options.get("delimiter", ","))
+    return {
+        file: tuple(next(csv.reader([header], delimiter=separator)))
+        for file, header in first_lines.collect()
+    }
+
+
+def _json_keys(lines: DataFrame) -> dict[str, tuple[str, ...]]:
+    """The vendor columns that occur in any record of each file."""
+    occur = [F.bool_or(F.array_contains("keys", name)) for name in VENDOR_COLUMNS]
+    files = lines.withColumn("keys", F.json_object_keys("value")).groupBy("file").agg(*occur)
+    return {file: tuple(compress(VENDOR_COLUMNS, found)) for file, *found in files.collect()}
+
+
+def _literally(paths: Sequence[str]) -> list[str]:
+    """Paths in a form that Spark does not take for globs."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]

@@ -105,9 +105,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def scanned_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that `rows` reads; huge where Spark does not know it."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
+    """The stored size of the distinct tables that `rows` reads; huge where it is not known."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = {scan.semanticHash(): scan for scan in map(leaves.apply, range(leaves.size()))}
+    return sum(int(scan.stats().sizeInBytes()) for scan in scans.values())
 
 
 def is_plain_scan(rows: DataFrame) -> bool:

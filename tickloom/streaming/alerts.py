@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.text import ascii_lower
 from tickloom.functions.times import floor_time
-from tickloom.operators.messages import usable_bars
+from tickloom.operators.messages import is_live, usable_bars
 from tickloom.operators.ranking import top_per_group
 from tickloom.operators.skew import lookup
 from tickloom.schemas import BAR_KEY_BY_TIME, DOUBLE, LONG, STRING, TIMESTAMP, schema
@@ -17,7 +17,7 @@ from tickloom.sources.outputs import AppendTable, save_table
 from tickloom.sources.tables import ALERT_RULES, BAR_MESSAGES
 from tickloom.storage import materialize
 from tickloom.streaming.replay import replay
-from tickloom.streaming.runner import LIVE, Job, sink_micro_batches
+from tickloom.streaming.runner import LIVE, Job, refuse_disorder, sink_micro_batches
 
 ALERTS = schema(
     rule_id=LONG, symbol=STRING, threshold=DOUBLE, msg_id=LONG, ts=TIMESTAMP, close=DOUBLE
@@ -102,18 +102,23 @@ def start_alerts(
 ) -> Job:
     """Append to `<target>/alerts` each rule that fires, unless that table already holds it.
 
-    The rules are read once, before the start. Invalid ones go to `<target>/invalid_rules`.
+    The rules are read once, before the start. Invalid ones go to `<target>/invalid_rules`. The job
+    fails if a live message comes after a later one of its symbol has fired a rule.
     """
     valid, invalid = split_rules(rules)
     save_table(invalid, f"{target}/invalid_rules")
     valid, alerts = materialize(valid), alerts_table(spark, target)
 
     def write(messages: DataFrame, batch: str) -> None:
-        pending = valid.join(alerts.read().select("rule_id"), "rule_id", "left_anti")
-        quotes = materialize(record_quotes(usable_bars(messages)))
+        if alerts.holds(batch):
+            return
+        fired, quotes = alerts.read(), materialize(record_quotes(usable_bars(messages)))
+        earliest = quotes.where(is_live()).groupBy("symbol").agg(F.min("msg_id").alias("first_id"))
+        refuse_disorder(earliest.join(fired, "symbol").where("first_id < msg_id"))
+        pending = valid.join(fired.select("rule_id"), "rule_id", "left_anti")
         alerts.append(first_matches(pending, quotes), batch)
 
-    return [sink_micro_batches(source.stream(spark), write, checkpoint, every)]
+    return [sink_micro_batches(source.stream_in_order(spark), write, checkpoint, every)]
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,24 @@
 """Importing vendor history files into a typed, date-partitioned bar table."""
 
-import hashlib
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import utc_date
-from tickloom.operators.cleaning import drop_incomplete
-from tickloom.schemas import DATE, STRING, extended
+from tickloom.operators.cleaning import drop_incomplete, with_day
+from tickloom.schemas import BINARY, DATE, LONG, STRING, TIMESTAMP, extended, schema
+from tickloom.sources.feeds import FILES_OF_ANY_AGE
 from tickloom.sources.outputs import AppendTable
 from tickloom.sources.tables import BAR_HISTORY
-from tickloom.sources.vendor_files import stream_vendor_files
-from tickloom.streaming.runner import sink_micro_batches, wait_for
+from tickloom.sources.vendor_files import FILE_FORMATS, read_vendor_files
+from tickloom.streaming.runner import checkpoint_within, sink_micro_batches, wait_for
 
 IMPORTED_BARS = extended(BAR_HISTORY.columns, file_format=STRING, day=DATE)
 
+_FILE_LISTING = schema(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
+_FILES_PER_BATCH = 10_000
+
 
 def imported_bars(spark: SparkSession, path: str) -> AppendTable:
     """The bar table that imports append to. Training can read its folder as history."""
@@ -31,13 +34,31 @@ def import_history(
 ) -> None:
     """Append the complete bars of the files in a folder that have not been imported before.
 
-    The table remembers the files of each source folder, so a rerun reads only new ones.
+    The table remembers the files of each source folder, so a rerun reads only new ones. A file that
+    lacks a required column raises a `ValueError` before anything of its batch counts as imported;
+    once it is corrected or taken away, a rerun carries on.
     """
-    bars = stream_vendor_files(spark, files_path, file_format, options).where("ts IS NOT NULL")
-    dated = drop_incomplete(bars).withColumns(
-        {"file_format": F.lit(file_format), "day": utc_date("ts")}
-    )
-    source = hashlib.sha256(files_path.rstrip("/").encode()).hexdigest()[:16]
-    checkpoint = f"{table_path}/_imports/{file_format}-{source}"
-    table = imported_bars(spark, table_path)
-    wait_for([sink_micro_batches(dated, table.append, checkpoint, every=None)])
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FILE_FORMATS)}")
+    table, options, refusals = imported_bars(spark, table_path), options or {}, []
+
+    def write(files: DataFrame, batch: str) -> None:
+        if table.holds(batch) or not (paths := [file.path for file in files.collect()]):
+            return
+        try:
+            bars = read_vendor_files(spark, paths, file_format, options)
+        except ValueError as refusal:
+            refusals.append(refusal)
+            raise
+        complete = with_day(drop_incomplete(bars).where("ts IS NOT NULL"))
+        table.append(complete.withColumn("file_format", F.lit(file_format)), batch)
+
+    limits = {**FILES_OF_ANY_AGE, "maxFilesPerTrigger": _FILES_PER_BATCH, **options}
+    new_files = spark.readStream.load(files_path, "binaryFile", _FILE_LISTING, **limits)
+    checkpoint = checkpoint_within(table_path, f"imports/{file_format}", files_path)
+    try:
+        wait_for([sink_micro_batches(new_files.select("path"), write, checkpoint, every=None)])
+    except StreamingQueryException:
+        if refusals:
+            raise refusals[0] from None
+        raise

@@ -14,7 +14,7 @@ from tickloom.sources.feeds import Folder
 from tickloom.sources.outputs import KeyedTable, SnapshotTable
 from tickloom.sources.tables import BAR_HISTORY, SAVED_MODELS
 from tickloom.streaming.replay import replay
-from tickloom.streaming.runner import LIVE, Job, sink_micro_batches
+from tickloom.streaming.runner import LIVE, Job, refuse_disorder, sink_micro_batches
 
 REFITTED_MODEL = schema(
     **COEFFICIENT_FIELDS,
@@ -49,18 +49,25 @@ def start_refitting(
 ) -> Job:
     """Save a refreshed pooled model to `<target>/model` after each batch of history.
 
-    Batches must arrive in time order, and none is read twice: the model carries the moments of its
-    rows, and each symbol's newest bar waits in `<target>/unlabelled` for its target.
+    No batch is read twice: the model carries the moments of its rows, and each symbol's newest bar
+    waits in `<target>/unlabelled` for its target. Deliveries must therefore arrive in time order,
+    and the job fails on a bar that precedes the waiting one.
     """
     model = refitted_model_table(spark, target)
     unlabelled = KeyedTable(spark, f"{target}/unlabelled", BAR_HISTORY.columns, ["symbol"])
 
     def write(bars: DataFrame, batch: str) -> None:
+        if unlabelled.holds(batch):
+            return
+        waiting = unlabelled.read()
+        earliest = bars.groupBy("symbol").agg(F.expr("min(struct(ts, bar_id)) AS first_bar"))
+        refuse_disorder(earliest.join(waiting, "symbol").where("first_bar < struct(ts, bar_id)"))
         # The model goes first, because it needs the waiting bars as they were before this batch.
-        model.replace(refit(model.read(), label(bars.unionByName(unlabelled.read()))), batch)
+        model.replace(refit(model.read(), label(bars.unionByName(waiting))), batch)
         unlabelled.upsert(latest_versions(bars, ["symbol"], "ts", "bar_id"), batch)
 
-    return [sink_micro_batches(drop_incomplete(source.stream(spark)), write, checkpoint, every)]
+    complete = drop_incomplete(source.stream_in_order(spark))
+    return [sink_micro_batches(complete, write, checkpoint, every)]
 
 
 def serving_table(spark: SparkSession, path: str) -> KeyedTable:

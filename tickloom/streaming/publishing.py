@@ -1,7 +1,5 @@
 """The producer side: publishing polled bars, and filling a topic from the history."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,16 @@ from tickloom.functions.numbers import is_finite
 from tickloom.models.dataset import in_load_order
 from tickloom.operators.cleaning import drop_incomplete
 from tickloom.operators.messages import encode_bars, read_back
-from tickloom.schemas import BAR_VALUES, LONG, STRING, TIMESTAMP, VALUE_FIELDS, extended, schema
+from tickloom.schemas import (
+    BAR_KEY,
+    BAR_VALUES,
+    LONG,
+    STRING,
+    TIMESTAMP,
+    VALUE_FIELDS,
+    extended,
+    schema,
+)
 from tickloom.sources.feeds import Folder, Target
 from tickloom.sources.outputs import AppendTable
 from tickloom.sources.tables import BAR_HISTORY, BAR_MESSAGES, VENDOR_POLLS, Table
@@ -21,6 +28,8 @@ INCOMPLETE_POLLS = schema(
 )
 BACKFILLED_MESSAGES = Table("backfilled_messages", extended(BAR_MESSAGES.columns, position=LONG))
 
+_SIGN_BIT = -(2**63)
+
 
 def newest_bars(polls: DataFrame) -> DataFrame:
     """The last element of every poll that has any, and whether it is a `complete` bar."""
@@ -53,10 +62,21 @@ def start_publishing(
     return [sink_micro_batches(polls.stream(spark), write, checkpoint, every)]
 
 
+def send_history(bars: DataFrame, target: Target, *also_keep: str) -> None:
+    """Send complete history bars as one batch, which a folder does not accept a second time.
+
+    A message's id is its `bar_id` with the sign bit flipped. Such ids keep their order, meet no
+    poll's id in a shared folder, and rank below every live message.
+    """
+    contents = F.xxhash64("bar_id", *BAR_KEY, *BAR_VALUES)
+    n_bars, digest = bars.select(F.count("*"), F.hex(F.bit_xor(contents))).first()
+    numbered = bars.withColumn("msg_id", F.col("bar_id").bitwiseXOR(_SIGN_BIT))
+    target.send(encode_bars(numbered, "msg_id", "ts", *also_keep), f"history-{n_bars}-{digest}")
+
+
 def backfill(history: DataFrame, target: Target) -> None:
     """Send every complete bar as a message. A folder also gets its `position` within its symbol."""
-    bars = in_load_order(drop_incomplete(history)).numbered().rows()
-    target.send(encode_bars(bars, "bar_id", "ts", "position"), f"backfill-{uuid.uuid4()}")
+    send_history(in_load_order(drop_incomplete(history)).numbered().rows(), target, "position")
 
 
 def publish_polled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +96,5 @@ def backfill_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Folder(scratch_folder(spark, "topic"), BACKFILLED_MESSAGES)
     backfill(BAR_HISTORY.load(spark, data_dir), topic)
     return read_back(topic.read(spark)).selectExpr(
-        "msg_id AS bar_id", "symbol", "position", "ts_text", "payload"
+        f"msg_id ^ {_SIGN_BIT}L AS bar_id", "symbol", "position", "ts_text", "payload"
     )

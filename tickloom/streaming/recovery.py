@@ -51,16 +51,17 @@ def tally_outputs(stored: DataFrame, rejected: DataFrame) -> DataFrame:
 def resume_scoring_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each symbol has in the outputs after scoring was interrupted and resumed.
 
-    The topic arrives in parts. The stream is stopped after writing the second one, the third
-    arrives during the stop, and the restart has to replay one batch before it catches up.
+    The topic arrives in parts. The stream is stopped after writing a batch of the second one, the
+    others arrive during the stop, and the restart has to replay that batch before it catches up.
     """
     work = scratch_folder(spark, "recovery")
     store, rejects = store_table(spark, f"{work}/store"), rejects_table(spark, f"{work}/rejects")
     write = scoring_writer(load_scorer(spark, SAVED_MODELS.path(data_dir)), store, rejects)
     arrivals = deliveries(spark, BAR_MESSAGES, BAR_MESSAGES.path(data_dir), "msg_id", min_parts=3)
-    for number, feed in enumerate(arrivals, start=1):
-        if number == 2:
-            interrupt_after_writing(feed.stream(spark), write, f"{work}/checkpoint")
-        else:
-            wait_for([sink_micro_batches(feed.stream(spark), write, f"{work}/checkpoint", None)])
+    messages, checkpoint = next(arrivals).stream(spark), f"{work}/checkpoint"
+    wait_for([sink_micro_batches(messages, write, checkpoint, every=None)])
+    next(arrivals)
+    interrupt_after_writing(messages, write, checkpoint)
+    list(arrivals)
+    wait_for([sink_micro_batches(messages, write, checkpoint, every=None)])
     return tally_outputs(store.read(), rejects.read())

@@ -4,10 +4,9 @@ No watermark can bound that, so these jobs keep what they have seen in day-parti
 than in streaming state, and read back only the stretch of time that a batch touches.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -15,8 +14,9 @@ from tickloom.functions.times import add_minutes, utc_date
 from tickloom.models.scoring import load_scorer
 from tickloom.operators.candles import bar_aggregates
 from tickloom.operators.cleaning import final_bars, latest_versions, with_day
-from tickloom.operators.messages import usable_bars
+from tickloom.operators.messages import is_live, usable_bars
 from tickloom.operators.skew import Transform, within_keys
+from tickloom.operators.temporal import Touched
 from tickloom.schemas import (
     BAR_KEY,
     BAR_KEY_BY_TIME,
@@ -33,7 +33,7 @@ from tickloom.sources.feeds import Feed
 from tickloom.sources.outputs import AppendTable, KeyedTable
 from tickloom.sources.tables import BAR_HISTORY, BAR_MESSAGES, SAVED_MODELS
 from tickloom.streaming.replay import replay
-from tickloom.streaming.runner import LIVE, Job, cached, sink_micro_batches
+from tickloom.streaming.runner import LIVE, Job, cached, refuse_disorder, sink_micro_batches
 
 _LIVE_BAR = {"msg_id": LONG, "symbol": STRING, "ts": TIMESTAMP, **VALUE_FIELDS, "day": DATE}
 DAILY_CANDLES = schema(symbol=STRING, day=DATE, **VALUE_FIELDS, n_bars=LONG)
@@ -42,25 +42,6 @@ OUTCOMES = schema(
 )
 
 
-@dataclass(frozen=True)
-class _Touched:
-    """Literal filters for the UTC days, and within them the span of time, of a batch of bars."""
-
-    days: Column
-    span: Column
-
-    @classmethod
-    def by(cls, bars: DataFrame) -> "_Touched":
-        days, first, last = bars.select(
-            F.collect_set(F.unix_date(utc_date("ts"))),
-            F.expr("unix_micros(min(ts))"),
-            F.expr("unix_micros(max(ts))"),
-        ).first()
-        on_days = F.col("day").isin([F.date_from_unix_date(F.lit(day)) for day in days])
-        start, end = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last))
-        return cls(on_days, on_days & F.col("ts").between(start, end))
-
-
 def _newest_bars(messages: DataFrame) -> DataFrame:
     bars = latest_versions(usable_bars(messages), BAR_KEY_BY_TIME, "msg_id")
     return with_day(bars)
@@ -80,21 +61,25 @@ def first_occurrences_table(spark: SparkSession, path: str) -> AppendTable:
 def start_dropping_repeats(
     spark: SparkSession, source: Feed, target: str, checkpoint: str, every: str | None = LIVE
 ) -> Job:
-    """Append each version of a bar the first time it is sent, and never again."""
+    """Append each version of a bar the first time it is sent, and never again.
+
+    The job fails if a live message comes after a later repeat of it has been appended.
+    """
     table = first_occurrences_table(spark, target)
     version = [*BAR_KEY, *BAR_VALUES]
 
     def write(messages: DataFrame, batch: str) -> None:
         earliest = usable_bars(messages).groupBy(version).agg(F.min("msg_id").alias("msg_id"))
         with cached(earliest) as bars:
-            unseen = bars.join(table.read().where(_Touched.by(bars).span), version, "left_anti")
-            table.append(with_day(unseen), batch)
+            seen = table.read().where(Touched.by(bars).span).withColumnRenamed("msg_id", "kept_id")
+            refuse_disorder(bars.where(is_live()).join(seen, version).where("msg_id < kept_id"))
+            table.append(with_day(bars.join(seen, version, "left_anti")), batch)
 
-    return [sink_micro_batches(source.stream(spark), write, checkpoint, every)]
+    return [sink_micro_batches(source.stream_in_order(spark), write, checkpoint, every)]
 
 
 def merged_history_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The history with live bars merged in. Training can read the folder that `compact` gives."""
+    """The history with live bars merged in. Training can read `path` as its history."""
     return _bar_table(spark, path, origin=STRING)
 
 
@@ -121,7 +106,7 @@ def start_history_merge(
 
     def write(messages: DataFrame, batch: str) -> None:
         with cached(_newest_bars(messages)) as bars:
-            known = table.read(_Touched.by(bars).span, needed=bars.select(*BAR_KEY))
+            known = table.read(Touched.by(bars).span, needed=bars.select(*BAR_KEY))
             matched = bars.join(known.select(*BAR_KEY, "origin"), list(BAR_KEY), "left")
             origin = F.expr("IF(origin IN ('history', 'updated'), 'updated', 'inserted')")
             table.upsert(matched.withColumn("origin", origin), batch)
@@ -131,7 +116,8 @@ def start_history_merge(
 
 def daily_candles_table(spark: SparkSession, target: str) -> KeyedTable:
     """One candle per symbol and UTC day."""
-    return KeyedTable(spark, f"{target}/candles", DAILY_CANDLES, ["symbol", "day"])
+    key = ["symbol", "day"]
+    return KeyedTable(spark, f"{target}/candles", DAILY_CANDLES, key, partition_by="day")
 
 
 def start_daily_candles(
@@ -146,7 +132,7 @@ def start_daily_candles(
     def write(messages: DataFrame, batch: str) -> None:
         with cached(_newest_bars(messages)) as bars:
             bar_table.upsert(bars, batch)
-            days = bar_table.read(_Touched.by(bars).days, needed=bars.select("symbol", "day"))
+            days = bar_table.read(Touched.by(bars).days, needed=bars.select("symbol", "day"))
             candles.upsert(days.groupBy("symbol", "day").agg(*bar_aggregates()), batch)
 
     return [sink_micro_batches(source.stream(spark), write, checkpoint, every)]
@@ -154,7 +140,7 @@ def start_daily_candles(
 
 def outcomes_table(spark: SparkSession, target: str) -> KeyedTable:
     """One row per live bar whose next minute has arrived."""
-    return KeyedTable(spark, f"{target}/outcomes", OUTCOMES, BAR_KEY)
+    return KeyedTable(spark, f"{target}/outcomes", OUTCOMES, BAR_KEY, day_of="ts")
 
 
 def pair_with_next_minute(scored: DataFrame) -> DataFrame:
@@ -181,7 +167,7 @@ def start_outcomes(
             bar_table.upsert(score(bars), batch)
             minutes = F.array(*[add_minutes("ts", step) for step in (-1, 0, 1)])
             around = bars.select("symbol", F.explode(minutes).alias("ts"))
-            neighbours = bar_table.read(_Touched.by(around).span, needed=around)
+            neighbours = bar_table.read(Touched.by(around).span, needed=around)
             outcomes.upsert(pair_with_next_minute(neighbours), batch)
 
     return [sink_micro_batches(source.stream(spark), write, checkpoint, every)]

@@ -4,6 +4,7 @@ Every job takes `every`: a trigger interval to run live, or `None` to process wh
 stop. Either way it resumes from its checkpoint.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -44,17 +45,44 @@ def sink_micro_batches(
     return _start(stream.writeStream.outputMode(mode).foreachBatch(write_named), checkpoint, every)
 
 
-def wait_for(job: Job) -> None:
-    """Block until all queries of a job have ended. If one fails, stop the others and raise."""
+def checkpoint_within(table_path: str, purpose: str, source_path: str) -> str:
+    """A hidden checkpoint in a table's own folder, by which it remembers what a source gave it."""
+    source = hashlib.sha256(source_path.rstrip("/").encode()).hexdigest()[:16]
+    return f"{table_path}/_{purpose}-{source}"
+
+
+@contextmanager
+def running(job: Job) -> Iterator[Job]:
+    """Stop whatever is left of a job when the block ends."""
     try:
-        while not all([query.awaitTermination(1) for query in job]):
-            continue
+        yield job
     finally:
         for query in job:
             if query.isActive:
                 query.stop()
 
 
+def wait_for(job: Job) -> None:
+    """Block until all queries of a job have ended. If one fails, stop the others and raise."""
+    with running(job):
+        while not all([query.awaitTermination(1) for query in job]):
+            continue
+
+
+def catch_up(job: Job) -> None:
+    """Block until a live job has processed all that arrived before this call."""
+    for query in job:
+        # The first call can be answered by a look at the source that began before the arrival.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+
+def refuse_disorder(overtaken: DataFrame) -> None:
+    """Fail if there are any of these rows, which came after rows that should have followed them."""
+    if (example := overtaken.first()) is not None:
+        raise ValueError(f"the feed is out of order: {example.asDict()} arrived too late")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch while it is used more than once. Lost blocks are recomputed."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans.training import train_pooled_model
-from tickloom.sources.feeds import Folder
+from tickloom.sources.feeds import Feed, Folder
 from tickloom.sources.tables import BAR_HISTORY, VENDOR_POLLS
 from tickloom.storage import Location, scratch_folder
 from tickloom.streaming.publishing import start_publishing
@@ -11,17 +11,19 @@ from tickloom.streaming.runner import wait_for
 from tickloom.streaming.scoring import start_scoring, store_table
 
 
-def run_all(spark: SparkSession, polls_path: str, history_path: str, work: str) -> DataFrame:
+def run_all(
+    spark: SparkSession, polls_path: str, history_path: str, work: str, feed: Feed | None = None
+) -> DataFrame:
     """Publish new polls, retrain the pooled model, score the new messages and return the store.
 
-    The folder `work` holds the `topic`, `incomplete` polls, the `model`, the `store`, its `rejects`
-    and the `checkpoints`. A stage that fails stops the later ones, and a rerun carries on from
-    where each stage stopped.
+    The folder `work` holds `incomplete` polls, the `model`, the `store`, its `rejects`, the
+    `checkpoints` and, unless messages go through another `feed`, the `topic`. A stage that fails
+    stops the later ones, and a rerun carries on from where each stage stopped.
     """
     missing = [path for path in (polls_path, history_path) if not Location(spark, path).exists()]
     if missing:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
-    polls, topic = Folder(polls_path, VENDOR_POLLS), Folder(f"{work}/topic")
+    polls, topic = Folder(polls_path, VENDOR_POLLS), feed or Folder(f"{work}/topic")
     model, store, checkpoints = f"{work}/model", f"{work}/store", f"{work}/checkpoints"
     topic.create(spark)
 

@@ -24,7 +24,7 @@ SESSIONS = schema(
 
 def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per stretch of a symbol's messages."""
-    return KeyedTable(spark, path, SESSIONS, ["symbol", "started_at"])
+    return KeyedTable(spark, path, SESSIONS, ["symbol", "started_at"], day_of="started_at")
 
 
 def session_changes(stored: DataFrame, messages: DataFrame, gap_minutes: int) -> DataFrame:

@@ -1,14 +1,13 @@
 """Event-time windows over the live trade feed, with state bounded by a watermark."""
 
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import add_minutes
+from tickloom.functions.times import MINUTES_PER_DAY, add_minutes
 from tickloom.operators.candles import trade_aggregates
 from tickloom.operators.cleaning import valid_trades
 from tickloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, VALUE_FIELDS, schema
@@ -19,6 +18,7 @@ from tickloom.streaming.replay import replay
 from tickloom.streaming.runner import LIVE, Job, sink_micro_batches, sink_to_folder
 
 LATENESS_MINUTES = 10
+_DAYS_BEFORE_1970 = 1970 * 366
 
 LIVE_BARS = Table("live_bars", schema(symbol=STRING, ts=TIMESTAMP, **VALUE_FIELDS, n_ticks=LONG))
 VWAP_WINDOWS = schema(symbol=STRING, window_start=TIMESTAMP, n_ticks=LONG, volume=LONG, vwap=DOUBLE)
@@ -43,21 +43,21 @@ def thin_out_copies(ticks: DataFrame) -> DataFrame:
     return ticks.mapInArrow(first_of_each, ticks.schema)
 
 
-def counted_trades(
-    ticks: DataFrame, minutes: int, lateness: int, arrival: str = "received_at"
-) -> DataFrame:
+def counted_trades(ticks: DataFrame, minutes: int, lateness: int) -> DataFrame:
     """Each valid trade of a stream once, unless it is late, in its `slot` of `minutes`.
 
     The slot takes over from `ts` as the event time, so a trade counts for as long as its slot is
-    open. It closes once both the counted trades and the feed's `arrival` time are `lateness` past
+    open. It closes once the counted trades' times and their arrival times are both `lateness` past
     its end. Without the second condition, one tick stamped in the future would close slots early.
+    Slots lie `_head_start(minutes)` after the times that they stand for.
     """
     delay = f"{lateness} minutes"
-    on_time = valid_trades(ticks).where(~is_late(lateness)).drop("received_at")
+    moved = {time: add_minutes(time, _head_start(minutes)) for time in ("ts", "received_at")}
+    on_time = valid_trades(ticks).where(~is_late(lateness)).withColumns(moved)
     # This adds no rows, only a second watermark, and Spark follows the lower of the two.
-    clock = ticks.selectExpr(f"{arrival} AS ts").withWatermark("ts", delay).where("ts IS NULL")
+    clock = on_time.selectExpr("received_at AS ts").withWatermark("ts", delay).where("ts IS NULL")
     return (
-        thin_out_copies(on_time)
+        thin_out_copies(on_time.drop("received_at"))
         .withWatermark("ts", delay)
         .unionByName(clock, allowMissingColumns=True)
         .withColumn("slot", F.window("ts", f"{minutes} minutes"))
@@ -66,6 +66,11 @@ def counted_trades(
     )
 
 
+def _head_start(minutes: int) -> int:
+    """Whole slots, in minutes, that move the year 1 past 1970, where Spark's watermark starts."""
+    return _DAYS_BEFORE_1970 * MINUTES_PER_DAY // minutes * minutes
+
+
 def start_bar_building(
     spark: SparkSession,
     source: Folder,
@@ -74,15 +79,15 @@ def start_bar_building(
     every: str | None = LIVE,
     minutes: int = 1,
     lateness: int = LATENESS_MINUTES,
-    arrival: str = "received_at",
 ) -> Job:
     """Append each bar to `<target>/bars` once it is final; late ticks go to `<target>/late`."""
-    ticks = source.stream(spark)
+    ticks = source.stream_in_order(spark)
     bars = (
-        counted_trades(ticks, minutes, lateness, arrival)
+        counted_trades(ticks, minutes, lateness)
         .groupBy("symbol", "slot")
         .agg(*trade_aggregates())
-        .selectExpr("symbol", "slot.start AS ts", "* EXCEPT (symbol, slot)")
+        .withColumn("ts", add_minutes("slot.start", -_head_start(minutes)))
+        .select(LIVE_BARS.columns.names)
     )
     late = ticks.where(is_late(lateness))
     return [
@@ -93,7 +98,8 @@ def start_bar_building(
 
 def vwap_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per symbol and window with a counted trade."""
-    return KeyedTable(spark, path, VWAP_WINDOWS, ["symbol", "window_start"])
+    key = ["symbol", "window_start"]
+    return KeyedTable(spark, path, VWAP_WINDOWS, key, day_of="window_start")
 
 
 def start_sliding_vwap(
@@ -110,25 +116,22 @@ def start_sliding_vwap(
     if minutes % step:
         raise ValueError(f"a window of {minutes} minutes is no multiple of its step of {step}")
     windows = (
-        counted_trades(source.stream(spark), step, lateness)
+        counted_trades(source.stream_in_order(spark), step, lateness)
         .groupBy("symbol", F.window("slot", f"{minutes} minutes", f"{step} minutes"))
         .agg(
             F.expr("count(*) AS n_ticks"),
             F.expr("sum(size) AS volume"),
             F.expr("sum(price * size) / sum(size) AS vwap"),
         )
-        .withColumn("window_start", F.col("window.start"))
+        .withColumn("window_start", add_minutes("window.start", -_head_start(step)))
     )
     upsert = vwap_table(spark, target).upsert
     return [sink_micro_batches(windows, upsert, checkpoint, every, mode="update")]
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute bars that end at least ten minutes before the newest counted trade."""
-    # A recording's clock stops at its end. Replaying each early tick at its own time lets the clock
-    # reach the newest trade, as it would live.
-    arrival = "greatest(received_at, ts)"
-    target = replay(spark, TICKS, data_dir, partial(start_bar_building, arrival=arrival), arrival)
+    """The one-minute bars that end ten minutes before the newest counted trade and arrival."""
+    target = replay(spark, TICKS, data_dir, start_bar_building, order="received_at")
     return LIVE_BARS.read(spark, f"{target}/bars")
 
 
