@@ -18,6 +18,7 @@ from tickloom.llm.language_id import identify_language, train_language_model
 from tickloom.llm.minhash import drop_near_duplicates
 from tickloom.llm.packing import pack
 from tickloom.llm.queries import read_table
+from tickloom.llm.staging import staged
 from tickloom.llm.suffix_dedup import remove_repeats
 from tickloom.operators.skew import use_all_cores
 from tickloom.session import build_session
@@ -40,7 +41,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the smallest id.
 
-    Texts without words are nobody's copy. Rows that share an id leave one, and null ids none.
+    Repeated rows leave one. Texts without words and rows without an id are nobody's near copy.
     """
     return drop_near_duplicates(docs)
 
@@ -77,11 +78,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents of a data folder. Only the last one's table is kept."""
+
+    def all_stages() -> DataFrame:
+        *earlier, last = (stage for _, stage in STAGES)
+        docs = read_table(spark, sf_dir, "documents")
+        for stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return staged(spark, all_stages)
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:

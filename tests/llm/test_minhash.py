@@ -62,7 +62,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "kept") == [(1, "mine"), (3, "mine"), (4, "mine")]
+    assert tuples(kept, "doc_id", "kept") == [(n, "mine") for n in (None, 1, 3, 4, 4)]
 
 
 def test_no_documents_give_no_rows(spark):

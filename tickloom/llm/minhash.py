@@ -115,13 +115,16 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows of `docs` that `near_duplicates` keeps, each once and with all its columns."""
+    """`docs` without the documents that `near_duplicates` does not keep, and with all its columns.
+
+    Of rows equal in id and text, one stays. Rows that were left out of the comparison all stay.
+    """
     key = ["doc_id", "text_hash"]
-    kept = _classify(docs, method, id_col, text_col).where("kept").select(*key)
+    copies = _classify(docs, method, id_col, text_col).where("NOT kept").select(*key)
     keyed = docs.select(
         F.col(id_col).cast("long"), F.xxhash64(text_or_empty(text_col)), F.struct("*")
     ).toDF(*key, "row")
-    return keyed.join(kept, key, "left_semi").dropDuplicates(key).select("row.*")
+    return keyed.join(copies, key, "left_anti").dropDuplicates(key).select("row.*")
 
 
 def _classify(docs: DataFrame, method: MinMaxHash, id_col: str, text_col: str) -> DataFrame:
