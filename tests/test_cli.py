@@ -81,3 +81,27 @@ def test_an_upserted_table_can_be_read_back(run, spark, tmp_path):
     run("--output {out}/copy read daily-candles --target {out}/days")
     expected = duckdb_over(sample_dir("sf0.001")).sql(expected_sql()["stream_daily_candles"])
     assert_same_rows(spark.read.parquet(current_path(spark, str(tmp_path / "copy"))), expected)
+
+
+def test_the_upkeep_commands_work_on_each_others_outputs(run):
+    history, models = "--history {data}/bar_history.parquet", "--models {out}/models"
+    run(f"train --kind by-symbol {history} --model {{out}}/models")
+    assert "latest_close" in run(
+        f"watch {models} --polls {{data}}/vendor_polls.parquet --refresh 0"
+        " --feed {out}/topic --store {out}/store --rejects {out}/rejects"
+        " --incomplete {out}/incomplete --checkpoint {out}/watched"
+    )
+    assert "2025-" in run(
+        f"repair {history} {models}"
+        " --feed {out}/resent --store {out}/store --rejects {out}/rejects --checkpoint {out}/sent"
+    )
+    run(
+        f"replay-quarantine {models}"
+        " --quarantine {out}/rejects --store {out}/store --kept {out}/kept"
+    )
+    assert "ZQX1" in run(f"retrain {history} {models} --source {{out}}/topic --work {{out}}/refit")
+    assert "n_versions" in run(
+        f"maintain {models} --source {{data}}/bar_messages.parquet"
+        " --store {out}/store --target {out}/tidy --work {out}/upkeep"
+    )
+    assert run("insight --store {out}/tidy --symbol ZQX1").count("Latest Close") == 1

@@ -55,6 +55,20 @@ def test_a_chart_reads_only_the_days_of_its_symbols_windows(spark, paths):
     assert re.findall(r"\d{4}-\d\d-\d\d", pruning) == ["2025-10-29", "2025-11-03", "2025-11-04"]
 
 
+def test_a_chart_reads_the_store_twice_even_with_a_hot_symbol(spark, paths, as_if_huge):
+    rows = [stored(n, n, symbol="A" if n % 2 else f"S{n}") for n in range(200)]
+    store = open_store(spark, deliver(*paths("store"), PREDICTIONS, rows))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert len(records(dashboard.chart_candles(store.mapInArrow(counting, store.schema)))) == 103
+    assert rows_read.value == 2 * len(rows)
+
+
 def test_an_unknown_time_frame_is_refused():
     with pytest.raises(ValueError, match="1 Hour"):
         dashboard.frame_minutes("1 Fortnight")

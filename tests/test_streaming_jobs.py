@@ -180,6 +180,13 @@ def test_a_file_dated_a_month_back_is_scored_after_a_restart(spark, paths):
     assert tuples(open_store(spark, store), "pred_id") == [(1,), (2,)]
 
 
+def test_a_feed_without_a_required_column_is_refused(spark, paths):
+    (topic,) = paths("topic")
+    frame(spark, BAR_MESSAGES, [message(1, 0)]).drop("payload").write.parquet(topic)
+    with pytest.raises(ValueError, match="lacks required columns: payload"):
+        Folder(topic).stream(spark)
+
+
 def test_ticks_before_1970_are_counted(spark, paths):
     feed, bars, vwap, first, second = paths("feed", "bars", "vwap", "first", "second")
     long_ago = -80 * 365 * 1440

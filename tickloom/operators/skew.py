@@ -36,14 +36,17 @@ class HotKeys:
         return self.condition is not None
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count `rows` by key in one pass over the key columns, unless the input is small."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], counts_in: str | None = None) -> "HotKeys":
+        """Count `rows` by key in one pass over the key columns, unless the input is small.
+
+        With `counts_in`, `rows` is a summary whose column of that name holds the counts.
+        """
         spark = rows.sparkSession
         floor, tasks = hot_key_rows(spark), shuffle_partitions(spark)
-        if _is_small(rows):
+        if counts_in is None and _is_small(rows):
             return cls()
         bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
-        counts = dict(rows.groupBy(bucket).count().collect())
+        counts = dict(rows.groupBy(bucket).agg(F.sum(counts_in or F.lit(1))).collect())
         fair_share = sum(counts.values()) / tasks
         hot = {number: n for number, n in counts.items() if n > max(floor, fair_share)}
         if not hot:
@@ -99,7 +102,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    counts_in: str | None = None,
+) -> DataFrame:
     """Join `rows` to a much smaller `table` that nevertheless grows with the data.
 
     The table is broadcast if it is within the session's broadcast limit. Where the estimate says
@@ -109,18 +118,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, counts_in)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    counts_in: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of `rows` over many tasks.
 
     Only the hot keys' rows of `table` are replicated. The salt is a hash of the row, so a retried
-    task sends every row where its first attempt did.
+    task sends every row where its first attempt did. If `table` already `counts_in` a column how
+    many rows each key has, `rows` are not read to find that out.
     """
-    hot = HotKeys.find(rows, keys)
+    hot = HotKeys.find(table if counts_in else rows, keys, counts_in)
     if not hot:
         return rows.join(table, list(keys), how)
     n_salts = F.when(hot.condition, hot.pieces).otherwise(1)

@@ -23,9 +23,6 @@ from tickloom.storage import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 HUBER_THRESHOLD_BP = 20.0
-# Trees average their labels. Holding those within these quantiles keeps one bad print from
-# shifting a whole leaf.
-_TREE_LABEL_RANGE = [0.001, 0.999]
 
 
 def train_direction_model(spark: SparkSession, history_path: str, model_path: str) -> DataFrame:
@@ -65,12 +62,16 @@ def train_forest(
     n_trees: int = 8,
     max_depth: int = 5,
     seed: int = 7,
+    label_quantiles: tuple[float, float] = (0.001, 0.999),
 ) -> DataFrame:
     """Fit and save a random forest of the next return, and predict the test rows with the copy.
 
     Its features are the bar's shape and its return since the previous bar. A forest grows all its
     trees in the same few passes, where boosting would need that many for each tree. Without
     training rows nothing is saved and the prediction is no change.
+
+    Trees average their labels, so those are held within `label_quantiles`, which keeps one bad
+    print from shifting a whole leaf. With (0, 1) they stay as they are.
     """
     history = BAR_HISTORY.read(spark, history_path)
     series = in_load_order(tradable_bars(history)).with_previous(previous_close="close")
@@ -87,7 +88,7 @@ def train_forest(
     ).withColumn("features", array_to_vector("features"))
     train, test = examples.where("subset = 'train'"), examples.where("subset = 'test'")
 
-    bounds = train.approxQuantile("actual_bp", _TREE_LABEL_RANGE, relativeError=2e-4)
+    bounds = train.approxQuantile("actual_bp", list(label_quantiles), relativeError=2e-4)
     if not bounds:
         predicted = test.withColumn("predicted_bp", F.lit(0.0))
     else:

@@ -73,6 +73,7 @@ class Folder:
 
     def _stream(self, spark: SparkSession, **limits: int) -> DataFrame:
         path = self.path
+        self.table.check(spark.read.option("recursiveFileLookup", True), path)
         if Location(spark, path).is_file():
             # A file stream accepts a folder or a glob, so a single file is spelled as a glob.
             parent, name = posixpath.split(path)

@@ -37,16 +37,20 @@ class Table:
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
+    def check(self, reader: DataFrameReader, path: str) -> StructType:
+        """The schema of the files at `path`, which must have all but the optional columns."""
+        stored = _stored_columns(reader, path) or self.columns
+        required = [name for name in self.columns.names if name not in self.optional]
+        require_columns(stored.names, required, f"the table at {path}")
+        return stored
+
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The current rows of a plain, replaced or upserted table of this kind.
 
         Optional columns that it lacks read as null; without any other it is refused.
         """
         path = current_path(spark, path)
-        stored = _stored_columns(spark.read, path) or self.columns
-        required = [name for name in self.columns.names if name not in self.optional]
-        require_columns(stored.names, required, f"the table at {path}")
-        if upserted := KeyedTable.found_at(spark, path, stored):
+        if upserted := KeyedTable.found_at(spark, path, self.check(spark.read, path)):
             return upserted.read().to(self.columns)
         return spark.read.schema(self.columns).parquet(path).selectExpr(*self.columns.names)
 
@@ -81,6 +85,7 @@ BAR_MESSAGES = Table(
 PREDICTIONS = Table(
     "predictions",
     schema(pred_id=LONG, symbol=STRING, ts_text=STRING, **VALUE_FIELDS, predicted_price=DOUBLE),
+    optional=("volume", "predicted_price"),
 )
 TYPED_PREDICTIONS = Table("predictions", extended(PREDICTIONS.columns, ts=TIMESTAMP, day=DATE))
 SAVED_MODELS = Table(

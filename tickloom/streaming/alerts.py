@@ -10,6 +10,7 @@ from tickloom.functions.text import ascii_lower
 from tickloom.functions.times import floor_time
 from tickloom.operators.messages import is_live, usable_bars
 from tickloom.operators.ranking import top_per_group
+from tickloom.operators.series import Running, Series
 from tickloom.operators.skew import lookup
 from tickloom.schemas import BAR_KEY_BY_TIME, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from tickloom.sources.feeds import Feed
@@ -40,15 +41,14 @@ def split_rules(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
 def record_quotes(bars: DataFrame) -> DataFrame:
     """The messages that gave their bar a new highest or lowest close.
 
-    No other message can be the first to reach a threshold. A bar's window holds each of its
-    closes once, however often the bar is sent.
+    No other message can be the first to reach a threshold. A bar's series holds each of its closes
+    once, however often the bar is sent.
     """
-    so_far = Window.partitionBy(*BAR_KEY_BY_TIME).orderBy("msg_id")
-    extremes = {"highest": F.max("close").over(so_far), "lowest": F.min("close").over(so_far)}
+    closes = bars.groupBy(*BAR_KEY_BY_TIME, "close").agg(F.min("msg_id").alias("msg_id"))
     return (
-        bars.groupBy(*BAR_KEY_BY_TIME, "close")
-        .agg(F.min("msg_id").alias("msg_id"))
-        .withColumns(extremes)
+        Series.of(materialize(closes), BAR_KEY_BY_TIME, ["msg_id"])
+        .running(highest=Running("max", "close"), lowest=Running("min", "close"))
+        .rows()
         .where("close IN (highest, lowest)")
         .select("symbol", floor_time("ts", 60).alias("hour"), "ts", "msg_id", "close")
     )
