@@ -106,7 +106,8 @@ def max_score(weights: np.ndarray, postings: np.ndarray, to_beat: np.ndarray) ->
     sorted_weights = np.take_along_axis(weights, weakest_first, axis=1)
     essential_weights = np.zeros_like(weights)
     np.put_along_axis(essential_weights, weakest_first, np.where(optional, 0, sorted_weights), 1)
-    partial_scores = essential_weights @ postings
+    traversed = np.flatnonzero(essential_weights.any(axis=0))
+    partial_scores = essential_weights[:, traversed] @ postings[traversed]
 
     # Column n: what a score must exceed while the n weakest terms are still to be probed.
     needed = to_beat[:, None] - np.hstack([np.zeros_like(headroom[:, :1]), headroom])
