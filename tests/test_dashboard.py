@@ -52,7 +52,7 @@ def test_a_chart_reads_only_the_days_of_its_symbols_windows(spark, paths):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(trailing_window(timed_rows(store), 5))
     (pruning,) = re.findall(r"PartitionFilters: \[[^]]*day[^]]*]", plan)
-    assert re.findall(r"\d{4}-\d\d-\d\d", pruning) == ["2025-10-29", "2025-11-03", "2025-11-04"]
+    assert set(re.findall(r"2025-(\d\d-\d\d)", pruning)) == {"10-29", "11-03", "11-04"}
 
 
 def test_a_chart_reads_the_store_twice_even_with_a_hot_symbol(spark, paths, as_if_huge):

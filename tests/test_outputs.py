@@ -85,6 +85,14 @@ def test_any_reader_resolves_an_upserted_table(spark, tmp_path):
     assert tuples(PAIRS.read(spark, str(tmp_path))) == [("a", 1), ("c", 5)]
 
 
+def test_a_write_whose_partitions_are_all_folded_expires_as_a_whole(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS.columns, ["key"], partition_by="key")
+    for batch in ("first", "second"):
+        table.upsert(pairs(spark, a=1, b=2), batch)
+    table.compact()
+    assert [path.rpartition("_")[2] for path in table.superseded()] == ["first"]
+
+
 def test_a_table_without_a_required_column_is_refused(spark, tmp_path):
     save_table(pairs(spark, a=1).drop("n"), str(tmp_path))
     with pytest.raises(ValueError, match="lacks required columns: n$"):

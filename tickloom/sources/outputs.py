@@ -175,8 +175,15 @@ class KeyedTable(_Output):
         """The folded folders, except those of the last batch, by which a replay is recognised."""
         live = {path for paths in self._live_partitions() for path in paths}
         last = [commit.name for commit in self._commits() if commit.batch != self._COMPACTED][-1:]
-        folders = [name for name in self._folders() if name.partition("/")[0] not in last]
-        return [path for name in folders if (path := f"{self.root.path}/{name}") not in live]
+        folders = {commit.name: [] for commit in self._commits()}
+        for folder in self._folders():
+            folders[folder.partition("/")[0]].append(f"{self.root.path}/{folder}")
+        expired = []
+        for commit, paths in folders.items():
+            if commit not in last:
+                whole = [f"{self.root.path}/{commit}"]
+                expired += whole if live.isdisjoint(paths) else sorted(set(paths) - live)
+        return expired
 
     def _resolve(
         self, partitions: list[list[str]], narrow: Transform = lambda rows: rows

@@ -149,10 +149,10 @@ def open_store(spark: SparkSession, path: str, **also_keep: DataType) -> DataFra
     if not root.exists():
         return empty_frame(spark, PREDICTIONS.columns)
     saved, wanted = current_path(spark, path), extended(TYPED_PREDICTIONS.columns, **also_keep)
-    if saved == path and root.glob("*.parquet"):
-        saved = f"{path}/*.parquet"
-    if saved == path or not root.glob("batch=*"):
+    if not root.glob("batch=*") or saved == path and not root.glob("*.parquet"):
         return _store_part(spark, saved, wanted)
+    if saved == path:
+        saved = f"{path}/*.parquet"
 
     def dated(part: DataFrame) -> DataFrame:
         return part if "day" in part.columns else with_day(with_parsed_time(part))
