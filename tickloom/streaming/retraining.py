@@ -10,6 +10,7 @@ from tickloom.operators.cleaning import drop_incomplete
 from tickloom.operators.skew import computed_once
 from tickloom.plans.bars import TRAINING_PERIOD_DAYS, select_period
 from tickloom.plans.training import MIN_TRAIN_ROWS, fit_and_evaluate
+from tickloom.session import partition_per_core
 from tickloom.sources.feeds import Feed, Folder
 from tickloom.sources.outputs import save_table
 from tickloom.sources.tables import BAR_HISTORY, BAR_MESSAGES, SAVED_MODELS
@@ -38,7 +39,8 @@ def retrain(
     history, merged = BAR_HISTORY.read(spark, history_path), f"{work}/history"
     current = current_models(SAVED_MODELS.read(spark, models_path))
     checkpoint = f"{work}/checkpoint"
-    wait_for(start_history_merge(spark, source, merged, checkpoint, every=None, history=history))
+    with partition_per_core(spark):
+        wait_for(start_history_merge(spark, source, merged, checkpoint, None, history=history))
 
     bars = computed_once(drop_incomplete(BAR_HISTORY.read(spark, merged)))
     split = label_and_split(select_period(bars, trading_days))
