@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import documents, prose, sample_rows
-from tests.support import records, sample_dir, tuples
+from tests.support import physical_plan, records, sample_dir, tuples
 from tickloom.llm import queries
 from tickloom.llm.anchors import find_segments
 from tickloom.llm.deep_shallow import sort_suffixes
@@ -78,6 +78,11 @@ def test_whole_characters_are_cut_on_request(spark):
     assert tuples(remove_repeats(docs, 8, whole_characters=True), "kept") == [(b"11",), (b"22",)]
 
 
+def test_filtering_the_result_does_not_cut_twice(spark):
+    remaining = remove_repeats(documents(spark, [(1, "ab" * 9)]), 4).where("length(kept) > 0")
+    assert physical_plan(remaining).count("ArrowEvalPython") == 1
+
+
 def test_periodic_text_gives_few_segments():
     (segments,) = find_segments(pa.array([b"ab" * 100_000]), 400, 128).to_pylist()
     assert len(segments) <= 3

@@ -6,11 +6,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 2**20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Arrow batches be about one slice, unless the session sets their size itself.
+
+    The JVM and the Python worker each hold several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, SLICE_BYTES)
+
 
 def text_or_empty(column: str) -> Column:
     """A column as valid UTF-8 text: null is empty, and broken bytes become U+FFFD."""
@@ -33,7 +44,11 @@ def map_slices(
         for values in batches:
             for start, stop in ranges_of_weight(value_bytes(values), SLICE_BYTES):
                 yield function(values[start:stop])
+        # Workers are kept for later tasks, and would otherwise stay at their largest.
+        del function
+        pa.default_memory_pool().release_unused()
 
+    prefer_small_batches(SparkSession.active())
     return over_slices(column)
 
 

@@ -78,7 +78,7 @@ def train_language_model(
     sample = _sample(docs, text_col, label_col, max_examples, max_features, seed)
     labels = sample["label"].to_pylist()
     languages = sorted(set(labels))
-    buckets = np.flatnonzero(np.bincount(pc.list_flatten(sample["buckets"]).to_numpy()))
+    buckets = np.sort(pc.list_flatten(sample["buckets"]).unique().to_numpy())
     row_of = np.zeros(_NO_GRAM, np.int32)
     row_of[buckets] = np.arange(len(buckets))
 
@@ -208,7 +208,7 @@ def _sample(
     docs: DataFrame, text_col: str, label_col: str, max_examples: int, max_features: int, seed: int
 ) -> pa.Table:
     labelled = docs.select(
-        F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text")
+        F.col(label_col).cast("string").alias("label"), text_or_empty(text_col).alias("text")
     ).where(F.col("label").isNotNull())
     sizes = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").take(max_examples)
     rates = F.map_from_arrays(
@@ -220,17 +220,16 @@ def _sample(
     def profiles(texts: pa.Array) -> pa.Array:
         return pa.array([_profile(texts[n : n + 1], max_features) for n in range(len(texts))])
 
-    chosen = (
+    return (
         labelled.withColumn("draw", draw / F.try_element_at(rates, "label"))
         .where((F.col("draw") < 1) & F.col("text").rlike(r"\p{L}"))
         .distinct()
-        .withColumn("profile", map_slices(text_or_empty("text"), lambda: profiles, _PROFILE))
+        .withColumn("profile", map_slices(F.col("text"), lambda: profiles, _PROFILE))
         .select("draw", "label", "profile.*")
         .orderBy("draw", "label")
         .limit(max_examples)
         .toArrow()
     )
-    return chosen.filter(pc.field("n_grams") > 0)
 
 
 def _descend(model: LanguageModel, example: _Example, rate: float) -> None:

@@ -23,7 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import SLICE_BYTES, ranges_of_weight, text_or_empty, value_bytes
+from tickloom.llm.batches import (
+    SLICE_BYTES,
+    prefer_small_batches,
+    ranges_of_weight,
+    text_or_empty,
+    value_bytes,
+)
 from tickloom.llm.bpe import TOKEN, Encoder, Vocabulary
 from tickloom.session import shuffle_partitions
 from tickloom.storage import scanned_bytes
@@ -111,6 +117,7 @@ def pack(
         sequences = _fill_windows(pieces_of(batches), window, pool_size, max_slack)
         yield from map(_as_batch, batched(enumerate(sequences, first_id), _SEQUENCES_PER_BATCH))
 
+    prefer_small_batches(docs.sparkSession)
     worthwhile = math.ceil(scanned_bytes(docs) / _LEAST_BYTES_PER_TASK)
     tasks = max(1, min(shuffle_partitions(docs.sparkSession), worthwhile))
     columns = F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text")

@@ -74,16 +74,18 @@ def remove_repeats(
         return pa.array(results, pa.struct({"spans": span_list, "kept": pa.binary()}))
 
     own_data = bytes_or_empty(f"row.{text_col}")
-    result = cut(F.when(F.col("spans").isNotNull(), own_data), "spans")
+    # Unmarked, it would be copied into any later filter, and run there by a second worker.
+    result = cut.asNondeterministic()(F.when(F.col("spans").isNotNull(), own_data), "spans")
     others = [F.col("row")[name].alias(name) for name in docs.drop("removed", "kept").columns]
     return (
         docs.select(*key, F.struct("*"))
         .toDF(*_DOC, "row")
         .join(staged(docs.sparkSession, spans_by_document), _DOC, "left")
+        .withColumn("cut", result)
         .select(
             *others,
-            F.coalesce(result.spans, F.array()).alias("removed"),
-            F.coalesce(result.kept, own_data).alias("kept"),
+            F.coalesce("cut.spans", F.array()).alias("removed"),
+            F.coalesce("cut.kept", own_data).alias("kept"),
         )
     )
 
