@@ -6,6 +6,7 @@ The second fetches the full payload of just those, confirms their pairs, and rep
 linked member.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import expand_ranges, ranges_of_weight, run_starts, whole_groups
 from tickloom.llm.components import unite
 from tickloom.operators.skew import lookup
+from tickloom.session import shuffle_partitions
 from tickloom.storage import materialize
 
 # Given rows, a test that says for pairs of their indexes which pass.
@@ -26,13 +28,16 @@ _PAIRS_AT_ONCE = 8192
 
 
 def link_within_buckets(
-    members: DataFrame, payloads: DataFrame, screen: PairTest, confirm: PairTest
+    members: DataFrame, payloads: DataFrame, screen: PairTest, confirm: PairTest, block_rows: int
 ) -> DataFrame:
     """Link the members of a bucket that pass `screen` and then `confirm`.
 
-    `members` has `bucket`, `id`, a binary `code`, a `weight`, the share `load` of a block that the
-    member fills, and `settled`: two settled members are not compared. Further columns reach both
-    tests; `confirm` also sees the `payload` that `payloads` holds for the id.
+    `members` has `bucket`, `id`, a binary `code`, a `weight`, the share `load` of a block's memory
+    that the member fills, and `settled`: two settled members are not compared. Further columns
+    reach both tests; `confirm` also sees the `payload` that `payloads` holds for the id.
+
+    Blocks have `block_rows` members. A member is copied once per block of its bucket, so once a
+    bucket has a tile for every task, its blocks grow instead, as far as their memory allows.
 
     The result has rows of `id`, `other` and `n_links`. As edges they connect what the links
     connect, and an id's `n_links` add up to the weight of the members linked with it.
@@ -56,18 +61,23 @@ def link_within_buckets(
             linked = pa.record_batch({"id": ids, "other": ids[roots], "n_links": n_links})
             yield linked.filter(n_links > 0)
 
-    tiled = _tiled(members)
-    plausible = materialize(_by_tile(tiled).mapInArrow(plausible_members, tiled.schema))
-    loaded = lookup(plausible, payloads, ["id"], "inner")
-    return _by_tile(loaded).mapInArrow(linked_members, "id long, other long, n_links long")
+    tiled = _tiled(members, block_rows)
+    screened = _sorted(tiled.repartition(*_TILE)).mapInArrow(plausible_members, tiled.schema)
+    loaded = lookup(materialize(screened), payloads, ["id"], "inner")
+    # Few tiles are left, costly and of very unequal size, which ranges balance better than hashes.
+    balanced = _sorted(loaded.repartitionByRange(*_TILE))
+    return balanced.mapInArrow(linked_members, "id long, other long, n_links long")
 
 
-def _tiled(members: DataFrame) -> DataFrame:
+def _tiled(members: DataFrame, block_rows: int) -> DataFrame:
     """Each member once per tile of its block. Settled blocks come last and meet only open ones."""
+    enough_blocks = math.sqrt(2 * shuffle_partitions(members.sparkSession))
+    rows_per_block = F.greatest(F.lit(block_rows), F.count("*") / enough_blocks)
 
     def blocks(settled: bool) -> Column:
-        load = F.when(F.col("settled") == settled, F.col("load")).otherwise(0)
-        return F.ceil(F.sum(load)).cast("int")
+        chosen = F.col("settled") == settled
+        by_memory = F.sum(F.when(chosen, F.least("load", F.lit(1))))
+        return F.ceil(F.greatest(by_memory, F.count_if(chosen) / rows_per_block)).cast("int")
 
     sizes = (
         members.groupBy("bucket")
@@ -92,8 +102,8 @@ def _tiled(members: DataFrame) -> DataFrame:
     )
 
 
-def _by_tile(tiled: DataFrame) -> DataFrame:
-    return tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "id")
+def _sorted(tiled: DataFrame) -> DataFrame:
+    return tiled.sortWithinPartitions(*_TILE, "block", "id")
 
 
 def _passing_pairs(

@@ -18,6 +18,7 @@ from tickloom.storage import materialize
 
 _CONTENT = ["content_high", "content_low"]
 _KEY = np.dtype(np.uint32)
+_BLOCK_VALUES = 2**20
 
 
 def near_duplicate_vectors(
@@ -26,7 +27,7 @@ def near_duplicate_vectors(
     *,
     recall: float = 0.998,
     sample_rows: int = 8192,
-    block_rows: int = 256,
+    block_rows: int = 128,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -56,10 +57,11 @@ def near_duplicate_vectors(
         units = unit_rows(as_matrix(sample["payload"], width))
         index = HammingIndex.fit(units, n_rows, min_cosine, recall, seed)
         return link_within_buckets(
-            _table_entries(classes, index, block_rows),
+            _table_entries(classes, index),
             classes.select("id", "payload"),
             partial(_within_radius, index.radius),
             partial(_within_angle, min_cosine),
+            block_rows,
         )
 
     def steps() -> DataFrame:
@@ -98,18 +100,19 @@ def near_duplicate_vectors(
     return staged(embeddings.sparkSession, steps)
 
 
-def _table_entries(classes: DataFrame, index: HammingIndex, block_rows: int) -> DataFrame:
+def _table_entries(classes: DataFrame, index: HammingIndex) -> DataFrame:
     def encode(vectors: pa.Array) -> pa.Array:
         keys = index.keys(unit_rows(as_matrix(vectors, len(index.centre))))
         return rows_as_bytes(keys.astype(_KEY))
 
+    load = (len(index.centre) + index.tables) / _BLOCK_VALUES
     code = map_slices(F.col("payload"), lambda: encode, "binary")
     key = F.substring("code", F.col("table") * _KEY.itemsize + 1, _KEY.itemsize)
     return (
         materialize(classes.select("id", "weight", code.alias("code")))
         .withColumn("table", F.explode(F.lit(list(range(index.tables)))))
         .withColumn("bucket", F.xxhash64("table", key))
-        .withColumns({"load": F.lit(1 / block_rows), "settled": F.lit(False)})
+        .withColumns({"load": F.lit(load), "settled": F.lit(False)})
     )
 
 

@@ -175,10 +175,9 @@ def _link_classes(classes: DataFrame, texts: DataFrame, method: MinMaxHash) -> D
     around_hubs = connected_components(_hub_links(postings, payloads, method))
 
     members = _undecided_members(postings, around_hubs).join(classes.drop(*_SET), "id")
-    by_size = F.least(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1))
-    load = F.greatest(by_size, F.lit(1 / _BLOCK_ROWS))
+    load = (F.col("n_shingles") + F.length("code") / 8) / _BLOCK_SHINGLES
     members = materialize(members.withColumns({"load": load, "weight": F.lit(1)}))
-    other_links = link_within_buckets(members, payloads, method.screen, method.confirm)
+    other_links = link_within_buckets(members, payloads, method.screen, method.confirm, _BLOCK_ROWS)
     return connected_components(other_links.select("id", "other").union(around_hubs))
 
 
