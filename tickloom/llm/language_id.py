@@ -6,7 +6,8 @@ layers are trained by stochastic gradient descent on a bounded sample. Examples
 not seen then fix a temperature, so that scores are probabilities by which texts can be rejected.
 """
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import product
@@ -71,36 +72,20 @@ def train_language_model(
     """Fit a model on at most `max_examples` labelled texts, shared evenly among the languages.
 
     Executors reduce each sampled whole text to its `max_features` most frequent buckets, so the
-    sample takes at most `8 * max_examples * max_features` bytes. It is drawn by a hash of the
-    text: copies count once, and neither ids nor row order matter. Rows without a label or a letter
-    teach nothing; if there are no others, the model knows no language.
+    task that trains holds at most `8 * max_examples * max_features` bytes of them. The sample is
+    drawn by a hash of the text: copies count once, and neither ids nor row order matter. Rows
+    without a label or a letter teach nothing; if there are no others, the model knows no language.
     """
     sample = _sample(docs, text_col, label_col, max_examples, max_features, seed)
-    labels = sample["label"].to_pylist()
-    languages = sorted(set(labels))
-    buckets = np.sort(pc.list_flatten(sample["buckets"]).unique().to_numpy())
-    row_of = np.zeros(_NO_GRAM, np.int32)
-    row_of[buckets] = np.arange(len(buckets))
 
-    fitting, calibration, met = [], [], dict.fromkeys(languages, 0)
-    profiles = zip(sample["buckets"], sample["shares"], sample["n_grams"])
-    for label, (own, shares, n) in zip(labels, profiles):
-        met[label] += 1
-        rows = row_of[own.values.to_numpy()]
-        example = _Example(languages.index(label), rows, shares.values.to_numpy(), n.as_py())
-        (fitting if met[label] % _CALIBRATE_ON_EVERY else calibration).append(example)
+    def fit_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            model = _fit(pa.Table.from_batches(parts), dimensions, epochs, learning_rate, seed)
+            yield pa.record_batch({"fields": [pickle.dumps(vars(model))]})
 
-    random = np.random.default_rng(seed)
-    model = LanguageModel(
-        languages,
-        buckets,
-        np.zeros((len(buckets), dimensions), np.float32),
-        random.normal(0, dimensions**-0.5, (dimensions, len(languages))).astype(np.float32),
-    )
-    order = np.concatenate([random.permutation(len(fitting)) for _ in range(epochs)])
-    for step, number in enumerate(order):
-        _descend(model, fitting[number], learning_rate * (1 - step / len(order)))
-    return _calibrated(model, calibration) if calibration else model
+    if fitted := sample.mapInArrow(fit_in_task, "fields binary").collect():
+        return LanguageModel(**pickle.loads(fitted[0].fields))
+    return LanguageModel([], np.zeros(0, int), np.zeros((0, dimensions)), np.zeros((dimensions, 0)))
 
 
 def identify_language(
@@ -206,7 +191,7 @@ def _profile(text: pa.Array, max_features: int) -> dict:
 
 def _sample(
     docs: DataFrame, text_col: str, label_col: str, max_examples: int, max_features: int, seed: int
-) -> pa.Table:
+) -> DataFrame:
     labelled = docs.select(
         F.col(label_col).cast("string").alias("label"), text_or_empty(text_col).alias("text")
     ).where(F.col("label").isNotNull())
@@ -228,10 +213,39 @@ def _sample(
         .select("draw", "label", "profile.*")
         .orderBy("draw", "label")
         .limit(max_examples)
-        .toArrow()
     )
 
 
+def _fit(
+    sample: pa.Table, dimensions: int, epochs: int, learning_rate: float, seed: int
+) -> LanguageModel:
+    labels = sample["label"].to_pylist()
+    languages = sorted(set(labels))
+    buckets = np.sort(pc.list_flatten(sample["buckets"]).unique().to_numpy())
+    row_of = np.zeros(_NO_GRAM, np.int32)
+    row_of[buckets] = np.arange(len(buckets))
+
+    fitting, calibration, met = [], [], dict.fromkeys(languages, 0)
+    profiles = zip(sample["buckets"], sample["shares"], sample["n_grams"])
+    for label, (own, shares, n) in zip(labels, profiles):
+        met[label] += 1
+        rows = row_of[own.values.to_numpy()]
+        example = _Example(languages.index(label), rows, shares.values.to_numpy(), n.as_py())
+        (fitting if met[label] % _CALIBRATE_ON_EVERY else calibration).append(example)
+
+    random = np.random.default_rng(seed)
+    model = LanguageModel(
+        languages,
+        buckets,
+        np.zeros((len(buckets), dimensions), np.float32),
+        random.normal(0, dimensions**-0.5, (dimensions, len(languages))).astype(np.float32),
+    )
+    order = np.concatenate([random.permutation(len(fitting)) for _ in range(epochs)])
+    for step, number in enumerate(order):
+        _descend(model, fitting[number], learning_rate * (1 - step / len(order)))
+    return _calibrated(model, calibration) if calibration else model
+
+
 def _descend(model: LanguageModel, example: _Example, rate: float) -> None:
     """One gradient step on the cross-entropy of one example."""
     embeddings = model.embeddings.take(example.rows, axis=0)
