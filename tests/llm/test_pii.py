@@ -87,6 +87,20 @@ def test_the_classifier_adds_spans_and_leaves_look_alikes(spark):
     assert [row["text"] for row in redacted] == [*masked.values(), *clean] * 2
 
 
+def test_numbers_that_fail_the_checksum_stay_among_many_real_cards(spark):
+    random = np.random.default_rng(0)
+    numbers = [str(number) for number in random.integers(10**15, 10**16, 200)]
+    look_alikes = [f"see {number} there" for number in numbers if not plain_spans(number)]
+    issued = map(str, random.integers(4 * 10**15, 5 * 10**15, 3000))
+    cards = [f"see {number} there" for number in issued if plain_spans(number)]
+    # The valid ones show that layout and context can be trusted, so these outvote one wrong digit.
+    announced = [*["my card 4012 8888 8888 1881"] * 50, "my card 4111 1111 1111 1112"]
+    docs = documents(spark, enumerate([*look_alikes, *cards, *announced]))
+    redacted = records(pii.redact(docs, pii.train_span_classifier(docs)).orderBy("doc_id"))
+    masked = ["see [CARD] there"] * len(cards) + ["my card [CARD]"] * len(announced)
+    assert [row["text"] for row in redacted] == [*look_alikes, *masked]
+
+
 def test_very_long_texts_take_linear_time(spark):
     runs = [unit * 100_000 for unit in ("a", "7", "a@", "1 ", "+1", "a-", "Ab", "a.")]
     docs = documents(spark, enumerate(f"{run} (at) , jo@example.org" for run in runs))

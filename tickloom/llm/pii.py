@@ -131,10 +131,12 @@ def estimate_labels(
     """Each labeler's accuracy, and each pattern's probability of being personal data.
 
     Labelers are taken to err independently. Certain spans are known to be personal data, and spans
-    for which no labeler speaks are labelled as not being so.
+    for which no labeler speaks are labelled as not being so. Each kind's prevalence is that among
+    its other spans: many valid cards say nothing in favour of the numbers that are not valid.
     """
     votes_for, votes_against = votes == FOR, votes == AGAINST
     counts = counts * (votes != 0).any(axis=1)
+    proposed = counts * ~certain
     accuracies, prevalence = np.full(votes.shape[1], _PRIOR_ACCURACY), np.full(len(KINDS), 0.5)
     for _ in range(_EM_STEPS):
         odds = _logit(prevalence)[kinds] + votes @ _logit(accuracies)
@@ -143,7 +145,7 @@ def estimate_labels(
         cast = counts @ (votes_for | votes_against)
         accuracies = (right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (cast + _PRIOR_VOTES)
         accuracies = accuracies.clip(*_ACCURACY_RANGE)
-        personal, seen = (np.bincount(kinds, n, len(KINDS)) for n in (counts * labels, counts))
+        personal, seen = (np.bincount(kinds, n, len(KINDS)) for n in (proposed * labels, proposed))
         prevalence = ((personal + 1) / (seen + 2)).clip(*_PREVALENCE_RANGE)
     return accuracies, np.where(certain | votes_for.any(axis=1), labels, 0)
 

@@ -64,7 +64,7 @@ _KNOWN_FORMS = {
 }
 _USUAL_LAYOUTS = {
     "email": rf"[\w.%+-]{{2,64}}{_AT}.+[A-Za-z]{{2}}",
-    "card": r"\d{15,16}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}",
+    "card": r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}",
     "phone": r"\+.+|\(\d{3}\) ?\d{3}-\d{4}|\d{3}([.-])\d{3}\1\d{4}",
     "ssn": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
     "secret": r"(?=.*[a-z])(?=.*[A-Z]).{20,200}",
