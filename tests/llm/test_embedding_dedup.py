@@ -5,7 +5,7 @@ from tests.llm.support import embeddings, sample_rows, smallest_reachable
 from tests.support import INF, NAN, sample_dir, tuples
 from tickloom.llm import queries
 from tickloom.llm.binary_codes import HammingIndex, learn_rotation
-from tickloom.llm.embedding_dedup import near_duplicate_vectors
+from tickloom.llm.embedding_dedup import audit_recall, near_duplicate_vectors
 from tickloom.llm.vectors import unit_rows
 
 
@@ -75,3 +75,17 @@ def test_no_vectors_give_no_rows(spark):
 def test_the_query_equals_brute_force(spark):
     vectors = np.array([row["embedding"] for row in sample_rows("embeddings")])
     assert tuples(queries.vector_components(spark, sample_dir("sf0.001"))) == brute_force(vectors)
+
+
+def test_the_audit_counts_links_by_brute_force_and_notices_lost_ones(spark):
+    cluster = [(n, [1.0, n / 1000]) for n in range(21)]
+    unlinked = [(30, [0.0, 0.0, 1.0]), (40, None), (50, [0.0]), (None, [1.0, 0.0])]
+    vectors = embeddings(spark, [*cluster, cluster[0], *unlinked])
+    found = near_duplicate_vectors(vectors)
+
+    def audit(vectors, found):
+        return tuple(audit_recall(vectors, found, every=10, values_per_task=6).first())
+
+    assert audit(vectors, found) == (4, 60, 60, 1.0)
+    assert audit(vectors, found.where("vec_id != 10")) == (4, 60, 40, 2 / 3)
+    assert audit(embeddings(spark, []), found) == (0, 0, 0, 1.0)

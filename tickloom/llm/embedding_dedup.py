@@ -12,13 +12,14 @@ from tickloom.llm.binary_codes import HammingIndex
 from tickloom.llm.buckets import link_within_buckets
 from tickloom.llm.components import connected_components
 from tickloom.llm.staging import staged
-from tickloom.llm.vectors import as_matrix, is_finite_vector, rescaled, unit_rows
+from tickloom.llm.vectors import as_matrix, blocks_by_shards, is_finite_vector, rescaled, unit_rows
 from tickloom.operators.skew import lookup
 from tickloom.storage import materialize
 
 _CONTENT = ["content_high", "content_low"]
 _KEY = np.dtype(np.uint32)
 _BLOCK_VALUES = 2**20
+_LINK_COUNTS = pa.schema({"vec_id": pa.int64(), "exact": pa.int64()})
 
 
 def near_duplicate_vectors(
@@ -45,8 +46,6 @@ def near_duplicate_vectors(
     """
     if not 0 < min_cosine <= 1 or not 0 < recall < 1:
         raise ValueError("min_cosine and recall must lie between 0 and 1")
-    vector = F.col(vector_col).cast("array<double>")
-    usable = is_finite_vector(vector) & F.exists(vector, lambda x: x != 0)
 
     def link(classes: DataFrame) -> DataFrame:
         n_rows, width = classes.agg(F.count("*"), F.max(F.size("payload"))).first()
@@ -66,9 +65,7 @@ def near_duplicate_vectors(
 
     def steps() -> DataFrame:
         vectors = materialize(
-            embeddings.select(F.col(id_col).cast("long"), F.when(usable, vector))
-            .toDF("id", "payload")
-            .where(F.col("id").isNotNull())
+            _payloads(embeddings, id_col, vector_col)
             .groupBy("id")
             .agg(F.max("payload").alias("payload"))
             .withColumns({name: F.xxhash64(F.lit(name), "payload") for name in _CONTENT})
@@ -100,6 +97,59 @@ def near_duplicate_vectors(
     return staged(embeddings.sparkSession, steps)
 
 
+def audit_recall(
+    embeddings: DataFrame,
+    found: DataFrame,
+    min_cosine: float = 0.95,
+    *,
+    every: int = 100,
+    values_per_task: int = 2**22,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> DataFrame:
+    """Hold what `near_duplicate_vectors` has `found` against brute force on the same table.
+
+    Each vector whose id is divisible by `every` is compared with all others. The one row has
+    `n_queries`, their `exact_links` and `found_links`, and the `recall`, which is 1 where there is
+    nothing to find. Vectors that can link with nothing are no queries.
+    """
+    if every < 1:
+        raise ValueError("every must be positive")
+
+    def count_links(block: pa.Table, shard: pa.Table, width: int) -> pa.Table:
+        queries, others = (unit_rows(as_matrix(side["vector"], width)) for side in (block, shard))
+        own_ids, other_ids = block["id"].to_numpy(), shard["id"].to_numpy()
+        counts, at_once = np.zeros(len(block), np.int64), max(1, values_per_task // len(shard))
+        for first in range(0, len(block), at_once):
+            some = slice(first, first + at_once)
+            linked = (queries[some] @ others.T >= min_cosine) & (own_ids[some, None] != other_ids)
+            counts[some] = linked.sum(axis=1)
+        return pa.table([own_ids, counts], _LINK_COUNTS)
+
+    vectors = _payloads(embeddings, id_col, vector_col).toDF("id", "vector").dropna()
+    asked = vectors.where(F.col("id") % every == 0)
+    return (
+        blocks_by_shards(asked, vectors, count_links, _LINK_COUNTS, values_per_task)
+        .groupBy("vec_id")
+        .agg(F.sum("exact").alias("exact"))
+        .join(found.select("vec_id", "n_links"), "vec_id", "left")
+        .agg(F.count("*"), F.zeroifnull(F.sum("exact")), F.zeroifnull(F.sum("n_links")))
+        .toDF("n_queries", "exact_links", "found_links")
+        .withColumn("recall", F.coalesce(F.try_divide("found_links", "exact_links"), F.lit(1.0)))
+    )
+
+
+def _payloads(embeddings: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """The rows that have an `id`, with their vector as `payload` if it has a direction."""
+    vector = F.col(vector_col).cast("array<double>")
+    usable = is_finite_vector(vector) & F.exists(vector, lambda x: x != 0)
+    return (
+        embeddings.select(F.col(id_col).cast("long"), F.when(usable, vector))
+        .toDF("id", "payload")
+        .where(F.col("id").isNotNull())
+    )
+
+
 def _table_entries(classes: DataFrame, index: HammingIndex) -> DataFrame:
     def encode(vectors: pa.Array) -> pa.Array:
         keys = index.keys(unit_rows(as_matrix(vectors, len(index.centre))))

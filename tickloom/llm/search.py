@@ -9,7 +9,7 @@ Candidates are split into shards and queries into blocks. A task searches one sh
 so neither side is broadcast, and the shards' results are merged.
 """
 
-import math
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import offsets_of
-from tickloom.llm.vectors import as_matrix, is_finite_vector
+from tickloom.llm.vectors import as_matrix, blocks_by_shards, is_finite_vector
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _QUERIES_AT_ONCE = 128
@@ -58,36 +58,10 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    (n_queries, query_width), (n_candidates, candidate_width) = (
-        side.agg(F.count("*"), F.max(F.size("terms"))).first() for side in (queries, candidates)
-    )
-    width = max(query_width or 1, candidate_width or 1)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, math.ceil(n_queries * width / values_per_task))
-    shards = max(cores, math.ceil(n_candidates * width / values_per_task))
-
-    def spread(side: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        return (
-            side.groupBy("vec_id")
-            .agg(F.max("terms").alias("terms"))
-            .select(
-                F.col("vec_id").alias("id"),
-                "terms",
-                F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int").alias(own),
-                F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
-            )
-            .repartition(4 * min(blocks * shards, 16 * cores), "block", "shard")
-            .groupBy("block", "shard")
-        )
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard.sort_by("id"), width, k)
-
+    sides = (side.selectExpr("vec_id AS id", "terms AS vector") for side in (queries, candidates))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        spread(queries, "block", blocks, "shard", shards)
-        .cogroup(spread(candidates, "shard", shards, "block", blocks))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
+        blocks_by_shards(*sides, partial(_search_shard, k=k), _HITS, values_per_task)
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -125,9 +99,8 @@ def max_score(weights: np.ndarray, postings: np.ndarray, to_beat: np.ndarray) ->
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, width: int, k: int) -> pa.Table:
-    if not len(block) or not len(shard):
-        return _HITS.empty_table()
-    weights, postings = as_matrix(block["terms"], width), as_matrix(shard["terms"], width).T
+    shard = shard.sort_by("id")
+    weights, postings = as_matrix(block["vector"], width), as_matrix(shard["vector"], width).T
     # Doubles are fast, and exact while sums stay below 2**53; Python's integers always are.
     reach = 2 * width * int(np.abs(weights).max()) * int(np.abs(postings).max())
     exact = np.float64 if reach < 2**53 else object

@@ -1,10 +1,14 @@
-"""Embedding columns, and their conversion to matrices inside tasks."""
+"""Embedding columns, how they are dealt to tasks, and their conversion to matrices there."""
+
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 
 def is_finite_vector(vector: Column) -> Column:
@@ -13,6 +17,47 @@ def is_finite_vector(vector: Column) -> Column:
     return F.coalesce(all_finite, F.lit(False))
 
 
+def blocks_by_shards(
+    queries: DataFrame,
+    candidates: DataFrame,
+    visit: Callable[[pa.Table, pa.Table, int], pa.Table],
+    schema: pa.Schema,
+    values_per_task: int,
+) -> DataFrame:
+    """The rows of `visit(block, shard, width)` for each block of queries and shard of candidates.
+
+    Both sides have an `id` and a `vector`, and `width` is the length of the longest. A task holds
+    about `values_per_task` numbers of each side, so neither is broadcast. Of rows that share an
+    id, the greatest vector stands for it. Empty blocks and shards are not visited.
+    """
+    (n_queries, query_width), (n_candidates, candidate_width) = (
+        side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)
+    )
+    width = max(query_width or 1, candidate_width or 1)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, math.ceil(n_queries * width / values_per_task))
+    shards = max(cores, math.ceil(n_candidates * width / values_per_task))
+
+    def spread(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+        return (
+            side.groupBy("id")
+            .agg(F.max("vector").alias("vector"))
+            .withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+            .repartition(4 * min(blocks * shards, 16 * cores), "block", "shard")
+            .groupBy("block", "shard")
+        )
+
+    def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return visit(block, shard, width) if len(block) and len(shard) else schema.empty_table()
+
+    return (
+        spread(queries, "block", blocks, "shard", shards)
+        .cogroup(spread(candidates, "shard", shards, "block", blocks))
+        .applyInArrow(meet, from_arrow_schema(schema))
+    )
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """One row per vector; short vectors are continued with zeros."""
     lengths = pc.list_value_length(vectors).to_numpy()
