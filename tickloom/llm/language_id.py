@@ -9,8 +9,8 @@ not seen then fix a temperature, so that scores are probabilities by which texts
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import product
+from functools import cached_property, partial
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import byte_view, map_slices, text_or_empty
+from tickloom.llm.batches import byte_view, expand_ranges, map_slices, text_or_empty
 
 UNDETERMINED = "und"
 
@@ -175,12 +175,22 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.array(buckets), offsets
 
 
-def _profile(text: pa.Array, max_features: int) -> dict:
-    words = pc.ascii_split_whitespace(text).flatten().value_counts()
-    grams, offsets = _subwords(words.field("values"))
-    uses = np.broadcast_to(np.repeat(words.field("counts"), np.diff(offsets)), grams.shape)
+def _profiles(texts: pa.Array, max_features: int) -> pa.Array:
+    """Each text's most frequent buckets. A word is hashed once, however many texts use it."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    grams, offsets = _subwords(words.dictionary)
+    numbers, lengths, profiles = words.indices.to_numpy(), np.diff(offsets), []
+    for start, stop in pairwise(split.offsets.to_pylist()):
+        own, uses = np.unique(numbers[start:stop], return_counts=True)
+        own_grams = grams[:, expand_ranges(offsets[own], lengths[own])]
+        profiles.append(_profile(own_grams, np.repeat(uses, lengths[own]), max_features))
+    return pa.array(profiles)
+
+
+def _profile(grams: np.ndarray, uses: np.ndarray, max_features: int) -> dict:
     buckets, places = np.unique(grams[grams != _NO_GRAM], return_inverse=True)
-    counts = np.bincount(places, uses[grams != _NO_GRAM])
+    counts = np.bincount(places, np.broadcast_to(uses, grams.shape)[grams != _NO_GRAM])
     top = np.argsort(-counts, kind="stable")[:max_features]
     return {
         "buckets": buckets[top].astype(np.int32),
@@ -201,10 +211,7 @@ def _sample(
         F.lit([min(1.0, max_examples / len(sizes) / n) for _, n in sizes]).cast("array<double>"),
     )
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(2**53)) / 2**53
-
-    def profiles(texts: pa.Array) -> pa.Array:
-        return pa.array([_profile(texts[n : n + 1], max_features) for n in range(len(texts))])
-
+    profiles = partial(_profiles, max_features=max_features)
     return (
         labelled.withColumn("draw", draw / F.try_element_at(rates, "label"))
         .where((F.col("draw") < 1) & F.col("text").rlike(r"\p{L}"))
