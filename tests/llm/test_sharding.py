@@ -2,6 +2,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.llm.support import by_id, documents, sample_rows
 from tests.support import records, sample_dir, tuples
@@ -36,6 +37,16 @@ def test_rebalancing_moves_little_more_than_it_must():
         assert sizes[edited != ten].sum() < 1.02 * must_move * sizes.sum()
 
 
+@pytest.mark.parametrize("n_shards", [40, 100, 1000])
+def test_one_more_shard_is_filled_when_all_slots_are_alike(n_shards):
+    sizes = np.random.default_rng(0).integers(9990, 10_010, 8192)
+    before = rebalance(np.full(len(sizes), -1), sizes, n_shards)
+    after = rebalance(before, sizes, n_shards + 1)
+    assert np.ptp(np.bincount(after, sizes, n_shards + 1)) < 2 * sizes.max()
+    assert set(after[after != before]) == {n_shards}
+    assert (rebalance(after, sizes, n_shards + 1) == after).all()
+
+
 def test_each_edit_is_stored_as_a_version(spark, tmp_path):
     docs, path = documents(spark, [(n, "x" * n) for n in range(300)]), str(tmp_path / "map")
     first, second = update_slot_map(docs, path, 3, n_slots=64), update_slot_map(docs, path, 4)

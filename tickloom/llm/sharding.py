@@ -126,8 +126,8 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, path: str, id_col: str = "d
 def rebalance(shards: np.ndarray, sizes: np.ndarray, n_shards: int) -> np.ndarray:
     """The shard of each slot after overfull and closed shards have given up their excess.
 
-    Freed and new slots go, largest first, to the lightest shard. Empty ones are dealt out evenly,
-    for the records still to come.
+    Freed and new slots go, largest first, to the lightest shard, and shards that are still short
+    are topped up. Empty slots are dealt out evenly, for the records still to come.
     """
     shards = np.where(shards < n_shards, shards, _UNASSIGNED)
     placed = shards != _UNASSIGNED
@@ -145,8 +145,25 @@ def rebalance(shards: np.ndarray, sizes: np.ndarray, n_shards: int) -> np.ndarra
         heapq.heapreplace(lightest, (load + int(sizes[slot]), int(shards[slot])))
     empty = np.flatnonzero(shards == _UNASSIGNED)
     shards[empty] = np.arange(len(empty)) % n_shards
+    _top_up(shards, sizes, largest_first, n_shards)
     return shards
 
 
+def _top_up(shards: np.ndarray, sizes: np.ndarray, largest_first: np.ndarray, n_shards: int):
+    """Have each shard, heaviest first, hand its smallest slot to one that stays the lighter.
+
+    In a large table all slots are alike, so every old shard can be less than one slot too full,
+    and have no excess to give up, while a new one is still empty.
+    """
+    loads = np.bincount(shards, sizes, n_shards)
+    smallest = dict(zip(shards[largest_first].tolist(), largest_first.tolist()))
+    taker = loads.argmin()
+    for giver, slot in sorted(smallest.items(), key=lambda held: -loads[held[0]]):
+        if loads[taker] + sizes[slot] <= loads[giver] - sizes[slot]:
+            shards[slot] = taker
+            loads[[giver, taker]] += -sizes[slot], sizes[slot]
+            taker = loads.argmin()
+
+
 def _slot(id_col: str, n_slots: int) -> Column:
     return F.pmod(F.xxhash64(id_col), F.lit(n_slots)).cast("int")
