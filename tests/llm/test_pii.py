@@ -87,6 +87,18 @@ def test_the_classifier_adds_spans_and_leaves_look_alikes(spark):
     assert [row["text"] for row in redacted] == [*masked.values(), *clean] * 2
 
 
+def test_a_rejected_proposal_does_not_hide_personal_data_within_it(spark):
+    masked = {
+        "see customer-ssn-219-09-9999 here": "see customer-ssn-[SSN] here",
+        "token = Ab-ssn-219-09-9999-x7Kq": "token = [SECRET]",
+    }
+    docs = documents(spark, enumerate(masked))
+    classifier = pii.train_span_classifier(docs)
+    assert [row["text"] for row in records(pii.redact(docs, classifier))] == [*masked.values()]
+    found = records(pii.find_personal_data(docs, classifier))
+    assert [[span["kind"] for span in row["spans"]] for row in found] == [["ssn"], ["secret"]]
+
+
 def test_numbers_that_fail_the_checksum_stay_among_many_real_cards(spark):
     random = np.random.default_rng(0)
     numbers = [str(number) for number in random.integers(10**15, 10**16, 200)]

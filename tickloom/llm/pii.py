@@ -24,6 +24,7 @@ from tickloom.llm.pii_candidates import (
     Evidence,
     Span,
     find_candidates,
+    without_covered,
 )
 
 _SPANS = "array<struct<kind: string, start: int, end: int, certain: boolean>>"
@@ -189,7 +190,8 @@ def _span_filter(classifier: SpanClassifier, min_probability: float):
     probability = cache(classifier.probability)
 
     def accepted(text: str, spans: list[Span]) -> list[Span]:
-        return [s for s in spans if s.certain or probability(_pattern(text, s)) > min_probability]
+        likely = [s for s in spans if s.certain or probability(_pattern(text, s)) > min_probability]
+        return without_covered(likely, by_proposals=True)
 
     return accepted
 

@@ -129,7 +129,7 @@ def find_candidates(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
                 span = Span(start + shift, KINDS.index(kind), end + shift, certain)
                 found.setdefault(int(owners[at]), []).append(span)
     for owner, spans in found.items():
-        yield owner, texts[owner].as_py(), _without_covered(spans)
+        yield owner, texts[owner].as_py(), without_covered(spans, by_proposals=False)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -182,13 +182,17 @@ _SEARCHES = (
 )
 
 
-def _without_covered(spans: list[Span]) -> list[Span]:
-    """Drop the proposals that lie within a certain span or a longer proposal."""
+def without_covered(spans: list[Span], *, by_proposals: bool) -> list[Span]:
+    """Drop the proposals that lie within a certain span or, if `by_proposals`, any longer one.
+
+    Only accepted proposals should cover others, or a rejected one would hide what lies inside it.
+    """
     kept, covered_to = [], 0
     for span in sorted(spans, key=lambda span: (span.start, -span.end, not span.certain)):
         if span.certain or span.end > covered_to:
             kept.append(span)
-        covered_to = max(covered_to, span.end)
+        if span.certain or by_proposals:
+            covered_to = max(covered_to, span.end)
     return sorted(kept)
 
 
