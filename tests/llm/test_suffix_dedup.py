@@ -100,3 +100,14 @@ def test_the_query_equals_brute_force(spark):
         size, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
         expected.append((doc["doc_id"], size, size - len(kept), len(runs), digest))
     assert tuples(queries.repeated_passages(spark, sample_dir("sf0.001"))) == sorted(expected)
+
+
+def test_texts_that_share_an_id_and_a_short_hash_are_told_apart(spark):
+    repeated, clean = spark.sql(
+        """SELECT min(text), max(text)
+        FROM (SELECT sha2(string(id), 256) AS text FROM range(300000))
+        GROUP BY hash(binary(text)) HAVING count(*) > 1 ORDER BY 1"""
+    ).first()
+    rows = [(doc_id, text) for doc_id in (None, 1) for text in (repeated, clean)]
+    assert_exact(spark, rows[:3], 32)
+    assert_exact(spark, rows[1:], 32)

@@ -29,7 +29,8 @@ from tickloom.operators.skew import lookup
 from tickloom.session import shuffle_partitions
 from tickloom.storage import materialize
 
-_DOC = ["id", "text_hash"]
+_DOC = ["row_hash", "text_hash"]
+_SPANS = "row_hash long, text_hash int, start int, end int"
 _RESULT = "struct<spans: array<struct<start: int, end: int>>, kept: binary>"
 _ANCHOR_SHARE_OF_WINDOW = 0.32
 # Each time an anchor is split, a window has this many times fewer anchors to choose from.
@@ -53,13 +54,14 @@ def remove_repeats(
     and those within one document, and no match crosses documents. With `whole_characters`, runs
     are widened so that `kept` is valid UTF-8. No task sorts more than `max_group` equal anchors.
 
-    A null text counts as empty. Every row is a document of its own, whatever its integer id, so
-    repeated rows remove each other like any copies. An empty table stays empty.
+    A null text counts as empty. Every row is a document of its own, whatever its id, so repeated
+    rows remove each other like any copies. An empty table stays empty.
     """
     if min_bytes < 1 or not 1 <= max_group <= _LARGEST_GROUP_LIMIT:
         raise ValueError(f"min_bytes must be positive, and max_group up to {_LARGEST_GROUP_LIMIT}")
     data = bytes_or_empty(text_col)
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(-1)), F.hash(data)
+    # Any number of texts may share an id or lack one, so both parts of the key depend on the text.
+    key = F.xxhash64(id_col, data), F.hash(data)
     texts = docs.select(*key, data).toDF(*_DOC, "data")
 
     def spans_by_document() -> DataFrame:
@@ -121,7 +123,7 @@ def _repeated_spans(texts: DataFrame, window: int, max_group: int) -> Iterator[D
         .select(*_DOC, "anchor", "start", "lead", "data")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_match, window=window), "id long, text_hash int, start int, end int")
+        .mapInArrow(partial(_match, window=window), _SPANS)
     )
 
 
