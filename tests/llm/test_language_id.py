@@ -50,6 +50,16 @@ def test_the_model_ignores_ids_order_and_copies(spark, model):
     assert (train_language_model(documents(spark, shuffled)).embeddings == model.embeddings).all()
 
 
+def test_copies_and_letterless_texts_do_not_crowd_a_language_out_of_the_sample(spark):
+    rows = training_rows()
+    flood = [rows[0]] * 5000 + [(n, str(n), "bb") for n in range(5000)]
+    plain, flooded = (
+        train_language_model(documents(spark, own), max_examples=60) for own in (rows, rows + flood)
+    )
+    assert flooded.languages == ["aa", "bb"]
+    assert (flooded.embeddings == plain.embeddings).all()
+
+
 def test_a_model_without_examples_rejects_only_texts_without_letters(spark):
     empty = train_language_model(documents(spark, []))
     expected = [UNDETERMINED | {"rejected": False}, UNDETERMINED]

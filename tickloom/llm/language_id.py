@@ -204,8 +204,10 @@ def _sample(
 ) -> DataFrame:
     labelled = docs.select(
         F.col(label_col).cast("string").alias("label"), text_or_empty(text_col).alias("text")
-    ).where(F.col("label").isNotNull())
-    sizes = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").take(max_examples)
+    ).where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # Counting rows instead would let a flood of copies thin its language out of the sample.
+    texts = labelled.groupBy("label").agg(F.approx_count_distinct("text").alias("n"))
+    sizes = texts.orderBy(F.desc("n"), "label").take(max_examples)
     rates = F.map_from_arrays(
         F.lit([label for label, _ in sizes]).cast("array<string>"),
         F.lit([min(1.0, max_examples / len(sizes) / n) for _, n in sizes]).cast("array<double>"),
@@ -214,7 +216,7 @@ def _sample(
     profiles = partial(_profiles, max_features=max_features)
     return (
         labelled.withColumn("draw", draw / F.try_element_at(rates, "label"))
-        .where((F.col("draw") < 1) & F.col("text").rlike(r"\p{L}"))
+        .where(F.col("draw") < 1)
         .distinct()
         .withColumn("profile", map_slices(F.col("text"), lambda: profiles, _PROFILE))
         .select("draw", "label", "profile.*")
