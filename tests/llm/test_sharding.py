@@ -1,3 +1,4 @@
+import re
 import zlib
 from collections import Counter
 
@@ -5,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import by_id, documents, sample_rows
-from tests.support import records, sample_dir, tuples
+from tests.support import physical_plan, records, sample_dir, tuples
 from tickloom.llm import queries
 from tickloom.llm.sharding import SlotMap, assign_shards, rebalance, update_slot_map, write_shards
 
@@ -71,6 +72,19 @@ def test_odd_rows_all_get_a_place(spark, tmp_path):
     assert_gapless(placed, "position")
 
 
+def test_rows_without_an_id_are_spread_by_their_text(spark, tmp_path):
+    docs = documents(spark, [(n if n % 3 else None, f"{n:04d}") for n in range(1200)])
+    placed = records(assign_shards(docs, update_slot_map(docs, str(tmp_path), 12)))
+    assert max(Counter(row["shard"] for row in placed).values()) <= 101
+    assert_gapless(placed, "position")
+
+
+def test_the_query_shuffles_no_text(spark):
+    plan = physical_plan(queries.shard_assignments(spark, sample_dir("sf0.001")))
+    (shuffled,) = re.findall(r"Exchange hashpartitioning.*\n.*Project \[(.*)\]", plan)
+    assert not any(re.fullmatch(r"text#\d+", column) for column in shuffled.split(", "))
+
+
 def test_an_empty_table_still_gets_a_full_map(spark, tmp_path):
     slot_map = update_slot_map(documents(spark, []), str(tmp_path), 4)
     assert np.bincount(slot_map.shards).tolist() == [2048] * 4

@@ -92,13 +92,10 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents")
     slot_map = sharding.update_slot_map(docs, scratch_folder(spark, "slot-map"), SHARDS)
-    records = docs.select(
+    measures = {"size": sharding.record_size(), "text_crc32": F.crc32(bytes_or_empty("text"))}
+    return sharding.assign_shards(docs.withColumns(measures), slot_map).select(
         "doc_id",
-        sharding.record_size().alias("size"),
-        F.crc32(bytes_or_empty("text")).alias("text_crc32"),
-    )
-    return sharding.assign_shards(records, slot_map).select(
-        *records.columns,
+        *measures,
         F.lit("bytes").alias("law"),
         "shard",
         F.col("position").alias("slot"),

@@ -80,7 +80,7 @@ def update_slot_map(
     if not 1 <= n_shards <= len(shards) <= MOST_SLOTS:
         raise ValueError(f"need 1 <= shards <= slots <= {MOST_SLOTS}")
     measured = (
-        docs.select(_slot(id_col, len(shards)), record_size(text_col))
+        docs.select(_slot(id_col, text_col, len(shards)), record_size(text_col))
         .toDF("slot", "size")
         .groupBy("slot")
         .agg(F.sum("size"), F.count("*"))
@@ -95,29 +95,35 @@ def update_slot_map(
 
 
 def assign_shards(
-    docs: DataFrame, slot_map: SlotMap, *, numbered: bool = True, id_col: str = "doc_id"
+    docs: DataFrame,
+    slot_map: SlotMap,
+    *,
+    numbered: bool = True,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Add `virtual_slot`, `shard` and, if `numbered`, the row's `position` in its shard.
 
     Columns of those names are replaced. Routing needs no shuffle, and numbering sorts only within
-    slots. Positions run from 0 without gaps for the rows that the map was made from. Null ids
-    share a slot, as do repeated ids, whose rows get neighbouring positions. No rows give no rows.
+    slots. Positions run from 0 without gaps for the rows that the map was made from. Rows of one id
+    share a slot and get neighbouring positions; those without an id are spread by their text. No
+    rows give no rows.
     """
     added = ["virtual_slot", "shard", *["position"] * numbered]
-    routes = slot_map.to_frame(docs.sparkSession).select("virtual_slot", "shard", "first_position")
-    within_slot = Window.partitionBy("virtual_slot").orderBy("id")
-    return (
-        docs.select(F.struct("*"), F.col(id_col), _slot(id_col, len(slot_map.shards)))
-        .toDF("row", "id", "virtual_slot")
-        .join(F.broadcast(routes), "virtual_slot")
-        .withColumn("position", F.col("first_position") + F.row_number().over(within_slot) - 1)
-        .select(*(F.col("row")[name].alias(name) for name in docs.drop(*added).columns), *added)
-    )
-
-
-def write_shards(docs: DataFrame, slot_map: SlotMap, path: str, id_col: str = "doc_id") -> None:
+    routes = slot_map.to_frame(docs.sparkSession).withColumnRenamed("first_position", "position")
+    in_slot = _slot(id_col, text_col, len(slot_map.shards)) == F.col("virtual_slot")
+    routed = docs.drop(*added).join(F.broadcast(routes.select(added)), in_slot)
+    if not numbered:
+        return routed
+    within_slot = Window.partitionBy("virtual_slot").orderBy(id_col)
+    return routed.withColumn("position", F.col("position") + F.row_number().over(within_slot) - 1)
+
+
+def write_shards(
+    docs: DataFrame, slot_map: SlotMap, path: str, id_col: str = "doc_id", text_col: str = "text"
+) -> None:
     """Write one Parquet folder per shard. Many tasks share a shard, each with a range of slots."""
-    routed = assign_shards(docs, slot_map, numbered=False, id_col=id_col)
+    routed = assign_shards(docs, slot_map, numbered=False, id_col=id_col, text_col=text_col)
     order = ("shard", "virtual_slot", id_col)
     in_order = routed.repartitionByRange(*order).sortWithinPartitions(*order)
     in_order.write.parquet(path, partitionBy="shard")
@@ -165,5 +171,6 @@ def _top_up(shards: np.ndarray, sizes: np.ndarray, largest_first: np.ndarray, n_
             taker = loads.argmin()
 
 
-def _slot(id_col: str, n_slots: int) -> Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(n_slots)).cast("int")
+def _slot(id_col: str, text_col: str, n_slots: int) -> Column:
+    hashed = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.xxhash64(id_col))
+    return F.pmod(hashed, F.lit(n_slots)).cast("int")
