@@ -20,6 +20,7 @@ from tickloom.operators.series import Running, Series
 from tickloom.operators.skew import HotKeys, lookup, salted_join
 from tickloom.operators.smoothing import decaying_sums
 from tickloom.schemas import DOUBLE, LONG, STRING, schema
+from tickloom.session import HOT_KEY_ROWS
 from tickloom.sources.tables import Table
 
 POINTS = Table("points", schema(key=STRING, time=LONG, position=LONG, value=DOUBLE))
@@ -81,6 +82,13 @@ def test_no_slice_holds_much_of_a_hot_key_even_where_times_are_equal(spark, as_i
     assert max(n for _, n in tuples(series.sliced.groupBy("_slice").count())) < 1500 / 8
 
 
+def test_a_hot_key_is_not_cut_into_many_tiny_slices(spark):
+    with settings(spark, {HOT_KEY_ROWS: "400", "spark.sql.shuffle.partitions": "200"}):
+        series = Series.of(points(spark, 1500), ["key"], ["time", "position"])
+    n_slices = series.sliced.select("_slice").distinct().count()
+    assert 2 <= n_slices <= max(3, spark.sparkContext.defaultParallelism)
+
+
 def test_evenly_spread_keys_are_not_hot(spark, as_if_huge):
     assert not HotKeys.find(spark.range(10_000).selectExpr("id % 1000 AS key"), ["key"])
 
