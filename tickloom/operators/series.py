@@ -74,23 +74,26 @@ class Series:
         *,
         reduce: Transform = lambda rows: rows,
         sized_by: DataFrame | None = None,
+        tasks: int | None = None,
     ) -> "Series":
         """Arrange `rows` as series.
 
         `reduce` first deduplicates, aggregates or filters within each key. For ordinary keys it
         shares the windows' shuffle, and for hot keys it runs before they are sliced. Hot keys are
         looked for in `sized_by` if given, which saves recomputing `rows` just to count them.
+        Ordinary keys are spread over `tasks` if given, or else over as many as Spark chooses.
         """
         keys, order = tuple(keys), tuple(order)
-        hot = HotKeys.find(rows if sized_by is None else sized_by, keys)
+        spread = keys if tasks is None else (tasks, *keys)
+        hot = HotKeys.find(rows if sized_by is None else sized_by, keys, tasks=tasks)
         if not hot:
-            return cls(keys, order, reduce(rows.repartition(*keys)))
+            return cls(keys, order, reduce(rows.repartition(*spread)))
         # Stored first, so that sampling for the range bounds does not scan the whole table again.
         hot_rows = materialize(reduce(rows.where(hot.condition)))
         ranged = hot_rows.repartitionByRange(_n_slices(hot_rows, hot), *keys, *order)
         # Range bounds come from a sample, so they have to be fixed before the slices are reused.
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, reduce(rows.where(~hot.condition).repartition(*keys)), sliced)
+        return cls(keys, order, reduce(rows.where(~hot.condition).repartition(*spread)), sliced)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""

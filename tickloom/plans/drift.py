@@ -7,7 +7,7 @@ from tickloom.functions.numbers import narrow_price
 from tickloom.operators.cleaning import final_bars, latest_versions
 from tickloom.operators.messages import usable_bars
 from tickloom.operators.series import Running, Series
-from tickloom.operators.skew import computed_once
+from tickloom.operators.skew import computed_once, small_tasks
 from tickloom.schemas import BAR_KEY_BY_TIME, BAR_VALUES, PRICES
 from tickloom.sources.tables import BAR_HISTORY, BAR_MESSAGES
 
@@ -34,8 +34,10 @@ def measure_drift(history: DataFrame, messages: DataFrame) -> DataFrame:
         return rows.groupBy(*_GROUP, "value").agg(*sides)
 
     outside = "history_so_far = 0 OR history_so_far - history = n_history"
+    # Values take many times their shuffled size once they are counted and sorted.
+    tasks = small_tasks(values)
     return (
-        Series.of(values, _GROUP, ["value"], reduce=count_values)
+        Series.of(values, _GROUP, ["value"], reduce=count_values, tasks=tasks)
         .running(
             history_so_far=Running("sum", "history"),
             live_so_far=Running("sum", "live"),
