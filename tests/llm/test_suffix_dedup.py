@@ -30,6 +30,30 @@ def brute_force(texts, length):
         yield tuple(run.span() for run in re.finditer(b"\0+", stays)), bytes(compress(data, stays))
 
 
+def brute_force_passages(texts, length):
+    """The byte offsets of each text's runs of words that lie in a repeat of `length` words."""
+    contents = [(text or "").encode().lower() for text in texts]
+    split = [tuple(data.split()) for data in contents]
+    seen = Counter(words[at : at + length] for words in split for at in range(len(words)))
+    for data, words in zip(contents, split):
+        repeated = bytearray(len(words))
+        for at in range(len(words) - length + 1):
+            if seen[words[at : at + length]] > 1:
+                repeated[at : at + length] = b"\1" * length
+        places = list(re.finditer(rb"\S+", data))
+        runs = (run.span() for run in re.finditer(b"\1+", repeated))
+        yield tuple((places[first].start(), places[stop - 1].end()) for first, stop in runs)
+
+
+def assert_exact_passages(spark, rows, length, **options):
+    found = records(remove_repeats(documents(spark, rows), passage_words=length, **options))
+    expected = brute_force_passages([text for _, text in rows], length)
+    assert Counter(
+        (row["doc_id"], tuple((run["start"], run["end"]) for run in row["passages"]))
+        for row in found
+    ) == Counter((doc_id, runs) for (doc_id, _), runs in zip(rows, expected))
+
+
 def assert_exact(spark, rows, length, **options):
     found = records(remove_repeats(documents(spark, rows), length, **options))
     expected = brute_force([text for _, text in rows], length)
@@ -95,10 +119,13 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_query_equals_brute_force(spark):
     docs = sample_rows("documents")
+    texts = [doc["text"] for doc in docs]
+    outcomes = zip(docs, brute_force(texts, 400), brute_force_passages(texts, 51))
     expected = []
-    for doc, (runs, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 400)):
+    for doc, (runs, kept), passages in outcomes:
         size, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
-        expected.append((doc["doc_id"], size, size - len(kept), len(runs), digest))
+        in_passages = sum(end - start for start, end in passages)
+        expected.append((doc["doc_id"], size, size - len(kept), len(runs), digest, in_passages))
     assert tuples(queries.repeated_passages(spark, sample_dir("sf0.001"))) == sorted(expected)
 
 
@@ -111,3 +138,35 @@ def test_texts_that_share_an_id_and_a_short_hash_are_told_apart(spark):
     rows = [(doc_id, text) for doc_id in (None, 1) for text in (repeated, clean)]
     assert_exact(spark, rows[:3], 32)
     assert_exact(spark, rows[1:], 32)
+
+
+def test_the_query_reports_passages_of_over_50_words_that_are_too_short_to_cut(spark, tmp_path):
+    over, just = prose(0, 51), prose(1, 50)
+    texts = [f"{n} {text} {n}" for n, text in enumerate([over, over, just, just, prose(2, 500)])]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert tuples(found, "doc_id", "n_removed", "n_passage_bytes") == [
+        (doc_id, 0, size) for doc_id, size in enumerate([len(over), len(over), 0, 0, 0])
+    ]
+
+
+def test_passages_are_found_whatever_their_spacing_case_and_ids(spark):
+    passage, other, twice = prose(0, 51, "añb語"), prose(1, 60).split(), prose(2, 51)
+    respelt = [passage, f"\n é {passage.replace(' ', '\t\r\n')}\f", passage.replace("a", "A")]
+    across_documents = [" ".join(words) for words in (other[:30], other[30:], other)]
+    within_one = [f"{twice} {twice} | {twice}", "z " * 52, "y " * 51]
+    texts = [*respelt, *across_documents, *within_one, None, "", " \n", "x" * 900]
+    repeated_ids = [(None, passage), (None, prose(3, 60)), (0, "short"), *[(50, prose(4, 60))] * 2]
+    assert_exact_passages(spark, [*enumerate(texts), *repeated_ids], 51)
+
+
+@pytest.mark.parametrize("length, max_group", [(1, 20_000), (12, 20_000), (12, 3)])
+def test_a_common_passage_takes_no_neighbouring_word_along(spark, length, max_group):
+    common = [prose(0, 12), prose(1, 11)]
+    texts = [f"<{n} {common[n % 2]} |{n} {common[0]} >{n}" for n in range(600)]
+    assert_exact_passages(spark, list(enumerate(texts)), length, max_group=max_group)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
+def test_no_words_give_no_passages(spark, rows):
+    assert_exact_passages(spark, rows, 51)

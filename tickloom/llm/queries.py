@@ -110,14 +110,20 @@ def text_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeats of 400 bytes, and a digest of the rest.
+
+    `n_passage_bytes` is how much lies in repeats of over 50 words, whether they are cut or not.
+    """
+    docs = _documents(spark, data_dir).select("doc_id", "text")
     n_bytes = F.length(bytes_or_empty("text")).cast("long")
-    return remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), 400).select(
+    in_passages = F.aggregate("passages", F.lit(0), lambda n, run: n + (run.end - run.start))
+    return remove_repeats(docs, 400, passage_words=51).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_passages.cast("long").alias("n_passage_bytes"),
     )
 
 

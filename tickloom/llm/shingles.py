@@ -27,7 +27,7 @@ class ShingleSets(NamedTuple):
 
         A text with fewer words than a shingle has its whole sequence as its only one.
         """
-        words, n_words = _word_hashes(texts)
+        words, n_words = word_hashes(texts)
         spaced = offsets_of(n_words + shingle_words - 1)
         padded = np.zeros(spaced[-1] + shingle_words, np.uint64)
         padded[expand_ranges(spaced[:-1], n_words)] = words
@@ -84,7 +84,7 @@ class ShingleSets(NamedTuple):
         return 100 * shared >= percent * (sizes[left] + sizes[right] - shared)
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and how many each text has."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words = split.flatten().cast(pa.binary()).dictionary_encode()

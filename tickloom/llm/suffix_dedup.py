@@ -11,9 +11,13 @@ one, over the anchors that `anchors` picks:
 
 An anchor with too many segments for one task is split without loss: identical segments are folded
 into one, and the others choose longer anchors, which tell their contexts apart.
+
+Repeats of a number of words are found by the same steps, with each word written as a 48-bit hash.
+Two words with one hash can only be confused where all other words of a window agree.
 """
 
-from collections.abc import Iterable, Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -22,8 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.anchors import SEGMENTS, find_segments
-from tickloom.llm.batches import bytes_or_empty, map_slices, whole_groups
+from tickloom.llm.batches import byte_strings, bytes_or_empty, map_slices, offsets_of, whole_groups
 from tickloom.llm.deep_shallow import SuffixArray, sort_suffixes
+from tickloom.llm.shingles import word_hashes
 from tickloom.llm.staging import staged
 from tickloom.operators.skew import lookup
 from tickloom.session import shuffle_partitions
@@ -31,7 +36,12 @@ from tickloom.storage import materialize
 
 _DOC = ["row_hash", "text_hash"]
 _SPANS = "row_hash long, text_hash int, start int, end int"
-_RESULT = "struct<spans: array<struct<start: int, end: int>>, kept: binary>"
+_RUNS = "array<struct<start: int, end: int>>"
+_ARROW_RUNS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+_RESULT = f"struct<spans: {_RUNS}, kept: binary>"
+# About the length of a word, so that the hashes take no more room than the text.
+_HASH_BYTES = 6
+_IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
 _ANCHOR_SHARE_OF_WINDOW = 0.32
 # Each time an anchor is split, a window has this many times fewer anchors to choose from.
 _NARROWING = 20
@@ -43,6 +53,7 @@ def remove_repeats(
     min_bytes: int = 400,
     *,
     whole_characters: bool = False,
+    passage_words: int | None = None,
     max_group: int = 20_000,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -54,44 +65,69 @@ def remove_repeats(
     and those within one document, and no match crosses documents. With `whole_characters`, runs
     are widened so that `kept` is valid UTF-8. No task sorts more than `max_group` equal anchors.
 
+    Many short words can repeat without reaching `min_bytes`. With `passage_words`, the column
+    `passages` lists, as byte offsets too, the maximal runs of words that lie in a repeat of that
+    many words. Words lie between ASCII white space, with A-Z in lower case. This cuts nothing more.
+
     A null text counts as empty. Every row is a document of its own, whatever its id, so repeated
     rows remove each other like any copies. An empty table stays empty.
     """
     if min_bytes < 1 or not 1 <= max_group <= _LARGEST_GROUP_LIMIT:
         raise ValueError(f"min_bytes must be positive, and max_group up to {_LARGEST_GROUP_LIMIT}")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive")
     data = bytes_or_empty(text_col)
     # Any number of texts may share an id or lack one, so both parts of the key depend on the text.
     key = F.xxhash64(id_col, data), F.hash(data)
     texts = docs.select(*key, data).toDF(*_DOC, "data")
 
-    def spans_by_document() -> DataFrame:
-        spans = reduce(DataFrame.unionByName, _repeated_spans(texts, min_bytes, max_group))
-        return spans.groupBy(*_DOC).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-
     @F.arrow_udf(_RESULT)
     def cut(contents: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(contents.to_pylist(), spans.to_pylist())
-        span_list = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
         results = (found and _cut(content, found, whole_characters) for content, found in rows)
-        return pa.array(results, pa.struct({"spans": span_list, "kept": pa.binary()}))
+        return pa.array(results, pa.struct({"spans": _ARROW_RUNS, "kept": pa.binary()}))
+
+    @F.arrow_udf(_RUNS)
+    def locate(contents: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(contents.to_pylist(), spans.to_pylist())
+        results = (found and _locate(content, found, passage_words) for content, found in rows)
+        return pa.array(results, _ARROW_RUNS)
 
     own_data = bytes_or_empty(f"row.{text_col}")
-    # Unmarked, it would be copied into any later filter, and run there by a second worker.
-    result = cut.asNondeterministic()(F.when(F.col("spans").isNotNull(), own_data), "spans")
-    others = [F.col("row")[name].alias(name) for name in docs.drop("removed", "kept").columns]
-    return (
-        docs.select(*key, F.struct("*"))
-        .toDF(*_DOC, "row")
-        .join(staged(docs.sparkSession, spans_by_document), _DOC, "left")
-        .withColumn("cut", result)
-        .select(
-            *others,
-            F.coalesce("cut.spans", F.array()).alias("removed"),
-            F.coalesce("cut.kept", own_data).alias("kept"),
-        )
+
+    def where_found(udf: Callable, spans: str) -> Column:
+        # Unmarked, it would be copied into any later filter, and run there by a second worker.
+        return udf.asNondeterministic()(F.when(F.col(spans).isNotNull(), own_data), spans)
+
+    rows = docs.select(*key, F.struct("*")).toDF(*_DOC, "row")
+    rows = rows.join(_spans_by_document(texts, min_bytes, max_group), _DOC, "left")
+    results = {"cut": where_found(cut, "spans")}
+    added = {
+        "removed": F.coalesce("cut.spans", F.array()),
+        "kept": F.coalesce("cut.kept", own_data),
+    }
+    if passage_words:
+        hashed = texts.withColumn("data", map_slices(F.col("data"), lambda: _hash_words, "binary"))
+        hash_spans = _spans_by_document(hashed, passage_words * _HASH_BYTES, max_group)
+        rows = rows.join(hash_spans.toDF(*_DOC, "hash_spans"), _DOC, "left")
+        results["located"] = where_found(locate, "hash_spans")
+        added["passages"] = F.coalesce("located", F.array())
+    return rows.withColumns(results).select(
+        *(F.col("row")[name].alias(name) for name in docs.drop(*added).columns),
+        *(column.alias(name) for name, column in added.items()),
     )
 
 
+def _spans_by_document(texts: DataFrame, window: int, max_group: int) -> DataFrame:
+    """The `spans` of each text that has a repeated window."""
+
+    def steps() -> DataFrame:
+        spans = reduce(DataFrame.unionByName, _repeated_spans(texts, window, max_group))
+        return spans.groupBy(*_DOC).agg(F.collect_set(F.array("start", "end")).alias("spans"))
+
+    return staged(texts.sparkSession, steps)
+
+
 def _repeated_spans(texts: DataFrame, window: int, max_group: int) -> Iterator[DataFrame]:
     """Tables of spans, which may overlap, that together cover all repeated windows."""
     choices = window - max(1, round(window * _ANCHOR_SHARE_OF_WINDOW)) + 1
@@ -213,15 +249,38 @@ def _cut(data: bytes, spans: list[list[int]], whole_characters: bool) -> tuple[l
     def splits_character(at: int) -> bool:
         return whole_characters and 0 < at < len(data) and data[at] >> 6 == 0b10
 
-    runs: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
+    def widened(start: int, end: int) -> tuple[int, int]:
         while splits_character(start):
             start -= 1
         while splits_character(end):
             end += 1
+        return start, end
+
+    runs = _merged(widened(*span) for span in spans)
+    edges = [0, *(edge for run in runs for edge in run), len(data)]
+    return runs, b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
+def _hash_words(contents: pa.Array) -> pa.Array:
+    """Each text as the hashes of its words, end to end. Broken UTF-8 is taken as it is."""
+    hashes, n_words = word_hashes(contents.cast(pa.string(), safe=False))
+    shortened = hashes.view(np.uint8).reshape(-1, hashes.itemsize)[:, :_HASH_BYTES]
+    return byte_strings(shortened.ravel(), offsets_of(n_words) * _HASH_BYTES)
+
+
+def _locate(data: bytes, hash_spans: list[list[int]], min_words: int) -> list[tuple[int, int]]:
+    """Where the words lie whose hashes are wholly in a span. Parts of a hash match by chance."""
+    runs = _merged((-(-start // _HASH_BYTES), end // _HASH_BYTES) for start, end in hash_spans)
+    is_space = _IS_SPACE[np.frombuffer(data, np.uint8)]
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True, append=True)).reshape(-1, 2).T
+    return [(starts[first], ends[stop - 1]) for first, stop in runs if stop - first >= min_words]
+
+
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    runs: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
         if runs and start <= runs[-1][1]:
             runs[-1] = runs[-1][0], max(end, runs[-1][1])
         else:
             runs.append((start, end))
-    edges = [0, *(edge for run in runs for edge in run), len(data)]
-    return runs, b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    return runs
